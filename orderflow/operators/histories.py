@@ -112,7 +112,7 @@ def _next_expected(state):
     order = F.array(*[F.lit(s) for s in LIFECYCLE_ORDER])
     idx = F.array_position(order, state)  # 0 when not found
     n = len(LIFECYCLE_ORDER)
-    return F.when(idx == 0, F.lit(None)).otherwise(F.element_at(order, (idx % n) + 1))
+    return F.when(idx == 0, F.lit(None)).otherwise(F.element_at(order, ((idx % n) + 1).cast("int")))
 
 
 def out_of_order_histories(docs: DataFrame) -> DataFrame:

@@ -112,6 +112,7 @@ def annotate(
     clock: Column,
     entry: int | Column = 0,
     last: int = LAST,
+    single: bool = False,
 ) -> DataFrame:
     """Run rows from stage ``entry`` through stage ``last`` in one projection.
 
@@ -119,12 +120,16 @@ def annotate(
     reason (null when the row passed stage ``last``), and the history after
     all passed stages.  Checks of a stage apply only to rows that reach it;
     since stages only append, checking them on the input row is equivalent.
+    With ``single`` and a column ``entry``, each row runs only its own stage.
     """
     entry_col = entry if isinstance(entry, Column) else F.lit(entry)
     first = entry if isinstance(entry, int) else 0
     outcome = None
     for stage in STAGES[first : last + 1]:
-        reached = F.lit(True) if isinstance(entry, int) else (entry_col <= stage.seq)
+        if isinstance(entry, int):
+            reached = F.lit(True)
+        else:
+            reached = (entry_col == stage.seq) if single else (entry_col <= stage.seq)
         for fails, reason in stage_checks(stage):
             value = F.struct(F.lit(stage.seq).alias("seq"), F.lit(stage.name).alias("stage"), F.lit(reason).alias("reason"))
             cond = reached & fails
@@ -134,7 +139,8 @@ def annotate(
         appended = F.array(*entries[entry : last + 1])
     else:
         all_entries = F.array(*entries[: last + 1])
-        appended = F.slice(all_entries, entry_col + 1, F.greatest(F.lit(last) - entry_col + 1, F.lit(0)))
+        count = F.lit(1) if single else F.greatest(F.lit(last) - entry_col + 1, F.lit(0))
+        appended = F.slice(all_entries, entry_col + 1, count)
     return (
         df.withColumn(ENTRY, entry_col.cast("int"))
         .withColumn("_lc_outcome", outcome)
@@ -168,15 +174,20 @@ def rejected(annotated: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
-def trace(annotated: DataFrame, last: int = LAST, extra: list[str] | None = None) -> DataFrame:
+def trace(
+    annotated: DataFrame, last: int = LAST, extra: list[str] | None = None, single: bool = False
+) -> DataFrame:
     """One row per (input row, stage that emitted it): label, key, id, entries, state.
 
     ``entries`` is the history length after that stage.
     """
     extra = extra or []
     entry = F.col(ENTRY)
-    stop = F.when(F.col(REASON).isNull(), F.lit(last + 1)).otherwise(F.col(REJECT_SEQ))
-    count = stop - entry
+    if single:
+        count = F.when(F.col(REASON).isNull(), F.lit(1)).otherwise(F.lit(0))
+    else:
+        stop = F.when(F.col(REASON).isNull(), F.lit(last + 1)).otherwise(F.col(REJECT_SEQ))
+        count = stop - entry
     steps = F.when(count > 0, F.sequence(F.lit(0), count - 1))
     labels = F.array(*[F.lit(s.label) for s in STAGES])
     states = F.array(*[F.lit(s.state) for s in STAGES])

@@ -4,6 +4,8 @@
 * A JSON object that repeats a key keeps its last value, as the wire format
   defines; Spark's variant parser needs ``spark.sql.variant.allowDuplicateKeys``
   for that.
+* Amounts are ``DECIMAL(38,18)``; sums and differences must keep all 18
+  decimals, so decimal arithmetic may not trade scale for precision.
 * Stages stamp appended history entries with a *clock*.  It defaults to the
   processing time; a fixed clock makes a run reproducible.  A run can also be
   pinned session-wide with the ``orderflow.clock`` setting.
@@ -25,9 +27,10 @@ ClockLike = Column | _dt.datetime | str | None
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Apply the two session settings the wire format depends on."""
+    """Apply the session settings the order data depends on."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.decimalOperations.allowPrecisionLoss", "false")
     return spark
 
 
