@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.wire_dates import format_wire_date
-from orderflow.operators import histories, payments
+from orderflow.operators import components, histories, payments
 from orderflow.session import configure_session
 from orderflow.sources.tables import read_table
 
@@ -96,3 +96,8 @@ def format_wire_dates(spark: SparkSession, folder: str) -> DataFrame:
     )
     distinct = docs.select(F.explode(times).alias("ts")).where(F.col("ts").isNotNull()).distinct()
     return distinct.select("ts", format_wire_date(F.col("ts")).alias("text"))
+
+
+def payment_link_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of orders linked by payments naming other orders."""
+    return components.payment_link_components(_docs(spark, folder))
