@@ -21,8 +21,7 @@ from orderflow.schema import WIRE_DATE_PATTERN
 WIRE_DATE_REGEX = r"^(\d{1,4})-(\d{1,4})-(\d{1,4}) (\d{1,4}):(\d{1,4}):(\d{1,4})"
 
 
-def parse_wire_date(text: Column) -> Column:
-    """Parse wire date text to a UTC timestamp; null when it does not match."""
+def _lenient(text: Column) -> Column:
     fields = [F.regexp_extract(text, WIRE_DATE_REGEX, i).cast("int") for i in range(1, 7)]
     day, month, year, hour12, minute, second = fields
     hour = F.when(hour12 == 12, F.lit(0)).otherwise(hour12)
@@ -38,6 +37,20 @@ def parse_wire_date(text: Column) -> Column:
     return F.when(text.rlike(WIRE_DATE_REGEX) & (year >= 1), F.timestamp_seconds(seconds))
 
 
+def parse_wire_date(text: Column) -> Column:
+    """Parse wire date text to a UTC timestamp; null when it does not match.
+
+    Fast path: a 19-character text that Spark's strict parser accepts with
+    the wire pattern has two-digit fields in range (hour 01-12, read with 12
+    as 0), where the strict and the lenient reading agree.  Everything else
+    (hour 00 or above 12, rolled-over dates, unpadded fields, suffixes) takes
+    the lenient arithmetic.  The strict parser reads in the session time
+    zone, which :func:`orderflow.session.configure_session` pins to UTC.
+    """
+    strict = F.when(F.length(text) == 19, F.try_to_timestamp(text, F.lit(WIRE_DATE_PATTERN)))
+    return F.coalesce(strict, _lenient(text))
+
+
 def format_wire_date(ts: Column) -> Column:
     """Format a timestamp as wire text (UTC session, sub-seconds dropped)."""
     return F.date_format(ts, WIRE_DATE_PATTERN)

@@ -18,8 +18,27 @@ from orderflow.schema import ORDER_FIELDS
 DECODED = "decoded"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch over the cluster's cores before CPU-heavy work.
+
+    A scan yields one partition per file split, and a Parquet row group is
+    never split, so a table stored as a few large row groups is read by a
+    few tasks.  When the input has fewer partitions than the default
+    parallelism its rows are dealt round-robin over that many partitions;
+    inputs that already have enough partitions (any large table) are left
+    alone, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the ``decoded`` struct (order, problem flags, reason) to every record."""
+    records = spread(records)
     cols = records.columns
     raw = F.col(value)
     parsed = records.select(*cols, F.explode(F.array(F.try_parse_json(raw))).alias("_v"))
