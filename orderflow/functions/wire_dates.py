@@ -1,6 +1,6 @@
 """Wire-format dates: ``dd-MM-yyyy hh:mm:ss`` on a 12-hour clock, no marker.
 
-Parsing follows the lenient reading of the original service: each field has
+Parsing is lenient, as the wire format has always been read: each field has
 1 to 4 digits, anything after the seconds is ignored, hour 12 means 0 (there
 is no AM/PM marker, so afternoon times are lost) and out-of-range fields roll
 over, so ``31-02-2024`` is 2 March 2024.  The result is 1 January of the year

@@ -6,7 +6,7 @@ they read back."""
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """DuckDB SQL stating the result of job ``name`` over the tables as views.
 
     The statements use the fixed clock ``2024-10-05 15:04:05`` UTC wherever a
@@ -15,7 +15,7 @@ def reference_sql(name: str) -> str:
     return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def result_sql_names() -> list[str]:
+    """Names of the jobs whose result has SQL."""
     folder = resources.files(__name__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -163,8 +163,9 @@ def lifecycle_batch_from_feed(
 def lifecycle_channels_from_feed(
     spark: SparkSession, folder: str, clock: ClockLike = None, out: str | None = None
 ) -> DataFrame:
-    """Each stage run on the records of its own channel, as the deployed
-    service does; each result is written to the next channel as keyed JSON.
+    """Each stage run on the records of its own channel, as a deployment with
+    one consumer per channel does; each result is written to the next
+    channel as keyed JSON.
 
     Returns one row per emitted record: the channel written, the source
     position and the typed order.

@@ -59,7 +59,7 @@ def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lifecycle_fail_fast(spark: SparkSession, folder: str, clock: ClockLike = None) -> DataFrame:
-    """Completed orders, failing the job on any row the service could not process.
+    """Completed orders, failing the job on any row the stages cannot process.
 
     Fatal rows: a missing first history entry, or null payments on a row that
     passes the validate gate.  Rows dropped by a gate are never fatal.  The

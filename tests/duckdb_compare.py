@@ -1,4 +1,4 @@
-"""Running DuckDB reference SQL over the same tables and comparing results
+"""Running DuckDB SQL over the same tables and comparing results
 with Spark as multisets of normalised rows."""
 
 from __future__ import annotations

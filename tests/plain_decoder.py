@@ -1,5 +1,5 @@
 """A plain-Python decoder of the wire format, written independently of the
-Spark code, used as a brute-force reference on whole tables."""
+Spark code, used as a brute-force check on whole tables."""
 
 from __future__ import annotations
 

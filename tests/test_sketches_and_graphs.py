@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderflow.plans import assembly, feed, reports, status
-from tests import wire_reference as ref
-from tests.reference import normalise
+from tests import plain_decoder as ref
+from tests.duckdb_compare import normalise
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -108,7 +108,7 @@ def test_payment_link_components_match_union_find(spark, folder):
     assert got == expected
 
 
-def test_order_status_matches_reference(spark, folder):
+def test_order_status_matches_plain_decoder(spark, folder):
     best = {}
     rank = {c: i for i, c in enumerate(["orders", "frauds", "payments", "shipments", "transports", "deliveries", "completed"], 1)}
     for r in table(folder, "order_wire"):

@@ -15,7 +15,7 @@ from orderflow.sources.channels import read_channel_folder, read_channel_folder_
 from orderflow.sources.tables import channel_docs, read_table
 from orderflow.streaming import lifecycle as stream_lifecycle
 from orderflow.streaming.runner import finish
-from tests.reference import normalise
+from tests.duckdb_compare import normalise
 
 
 def bag(df, cols=None):

@@ -1,5 +1,5 @@
 """Decoding jobs over whole order_wire tables against the plain-Python
-reference decoder."""
+plain-Python decoder."""
 
 import collections
 import os
@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderflow.plans import feed
-from tests import wire_reference as ref
-from tests.reference import normalise
+from tests import plain_decoder as ref
+from tests.duckdb_compare import normalise
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -25,7 +25,7 @@ def multiset(rows):
     return collections.Counter(normalise(tuple(r)) for r in rows)
 
 
-def test_ingest_orders_matches_reference(spark, wire):
+def test_ingest_orders_matches_plain_decoder(spark, wire):
     folder, table = wire
     expected = []
     for r in table:
@@ -38,7 +38,7 @@ def test_ingest_orders_matches_reference(spark, wire):
     assert multiset(got) == multiset(expected)
 
 
-def test_quarantine_reasons_match_reference(spark, wire):
+def test_quarantine_reasons_match_plain_decoder(spark, wire):
     folder, table = wire
     expected = collections.Counter()
     for r in table:
@@ -50,7 +50,7 @@ def test_quarantine_reasons_match_reference(spark, wire):
     assert got == expected
 
 
-def test_conservation_matches_reference(spark, wire):
+def test_conservation_matches_plain_decoder(spark, wire):
     folder, table = wire
     expected = collections.Counter()
     for r in table:
@@ -74,14 +74,14 @@ def distinct_positions(table):
     return seen
 
 
-def test_wire_field_audit_matches_reference(spark, wire):
+def test_wire_field_audit_matches_plain_decoder(spark, wire):
     folder, table = wire
     expected = {pos: ref.audit(r["key"], r["value"]) for pos, r in distinct_positions(table).items()}
     got = {(r["topic"], r["topic_part"], r["record_offset"]): list(r["problems"]) for r in feed.wire_field_audit(spark, folder).collect()}
     assert got == expected
 
 
-def test_key_mismatch_matches_reference(spark, wire):
+def test_key_mismatch_matches_plain_decoder(spark, wire):
     folder, table = wire
     expected = set()
     for pos, r in distinct_positions(table).items():
@@ -92,7 +92,7 @@ def test_key_mismatch_matches_reference(spark, wire):
     assert got == expected
 
 
-def test_parse_wire_dates_matches_reference(spark, wire):
+def test_parse_wire_dates_matches_plain_decoder(spark, wire):
     folder, table = wire
     texts = set()
     for r in table:
@@ -114,7 +114,7 @@ def test_parse_wire_dates_matches_reference(spark, wire):
     assert got == expected
 
 
-def test_unknown_field_census_matches_reference(spark, wire):
+def test_unknown_field_census_matches_plain_decoder(spark, wire):
     folder, table = wire
     expected = collections.Counter()
     for r in distinct_positions(table).values():
