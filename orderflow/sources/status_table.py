@@ -1,32 +1,66 @@
-"""The status table on storage: versioned folders of ``(id, _current)`` rows."""
+"""The status table on storage, kept as a base plus deltas.
+
+Merging into the status table takes a maximum per order id, which is
+associative, commutative and idempotent.  So a merge only writes its own
+reduced rows as a *delta* (``delta=<n>``), costing the size of the batch,
+not of the table; reading reduces the latest *base* (``base=<n>``) and the
+deltas after it in one aggregation.  Every ``compact_every`` deltas the
+merge also writes a new base.  Rewriting version ``n`` (a replayed batch)
+writes the same rows again, so replays change nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import status
-from orderflow.sources.versions import latest_version, read_latest, version_path, write_version
+from orderflow.sources.versions import complete_versions, version_path, write_version
+
+BASE = "base"
+DELTA = "delta"
+
 
+def _stored(spark: SparkSession, table: str, upto: int | None = None, base_below: int | None = None) -> DataFrame:
+    """The latest base (below ``base_below`` when given) plus the deltas after
+    it up to ``upto``, unreduced."""
+    bases = [
+        b
+        for b in complete_versions(spark, table, BASE)
+        if (upto is None or b <= upto) and (base_below is None or b < base_below)
+    ]
+    base = bases[-1] if bases else None
+    paths = [version_path(table, base, BASE)] if base is not None else []
+    paths += [
+        version_path(table, d, DELTA)
+        for d in complete_versions(spark, table, DELTA)
+        if (base is None or d > base) and (upto is None or d <= upto)
+    ]
+    if not paths:
+        return spark.createDataFrame([], status.STORED_SCHEMA)
+    return spark.read.schema(status.STORED_SCHEMA).parquet(*paths)
 
-def merge_into_status_table(spark: SparkSession, table: str, candidates: DataFrame, version: int | None = None) -> int:
-    """Merge candidates into the versioned status table at ``table``.
 
-    Writes version ``version`` (default: one past the latest) from the latest
-    complete version below it; rewriting a version replaces it, so replaying
-    a batch changes nothing.  Returns the version written.
-    """
+def merge_into_status_table(
+    spark: SparkSession,
+    table: str,
+    candidates: DataFrame,
+    version: int | None = None,
+    compact_every: int = 16,
+) -> int:
+    """Merge status candidates into ``table`` as delta ``version`` (default:
+    one past the latest) and return the version written."""
     if version is None:
-        latest = latest_version(spark, table)
-        version = 0 if latest is None else latest + 1
-    base = latest_version(spark, table, below=version)
-    if base is None:
-        stored = spark.createDataFrame([], status.STORED_SCHEMA)
-    else:
-        stored = spark.read.schema(status.STORED_SCHEMA).parquet(version_path(table, base))
-    write_version(status.merge_status(stored, candidates), table, version)
+        known = complete_versions(spark, table, DELTA) + complete_versions(spark, table, BASE)
+        version = max(known) + 1 if known else 0
+    write_version(status.reduce_status(candidates.select("id", status.CURRENT)), table, version, DELTA)
+    bases = [b for b in complete_versions(spark, table, BASE) if b < version]
+    pending = [d for d in complete_versions(spark, table, DELTA) if d <= version and (not bases or d > bases[-1])]
+    if len(pending) >= compact_every:
+        compacted = status.reduce_status(_stored(spark, table, upto=version, base_below=version))
+        write_version(compacted, table, version, BASE)
     return version
 
 
 def read_status_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current status rows (latest complete version)."""
-    return status.status_rows(read_latest(spark, table, status.STORED_SCHEMA))
+    """The current status rows: one per order id."""
+    return status.status_rows(status.reduce_status(_stored(spark, table)))

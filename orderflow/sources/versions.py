@@ -1,55 +1,44 @@
-"""Versioned folders: a table whose every version is a complete folder.
+"""Versioned folders on storage.
 
-A folder ``<path>/version=<n>`` is a full copy of the table written by one
-Spark job; it counts once its ``_SUCCESS`` marker exists (Spark's file
-commit writes it last).  Readers take the greatest complete version, so a
-rewrite in progress or a failed one is never seen, and rewriting version
-``n`` again (a replayed micro-batch) replaces it in place.
+A folder ``<path>/<kind>=<n>`` is one version written by one Spark job; it
+counts once its ``_SUCCESS`` marker exists (Spark's file commit writes it
+last), so a write in progress or a failed one is never read, and writing
+version ``n`` again (a replayed micro-batch) replaces it in place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+
+def _jvm_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = _jvm_path(spark, path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/version={version:012d}"
+def version_path(path: str, version: int, kind: str = "version") -> str:
+    return f"{path.rstrip('/')}/{kind}={version:012d}"
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of ``path`` whose write has committed, ascending."""
+def complete_versions(spark: SparkSession, path: str, kind: str = "version") -> list[int]:
+    """Committed versions of ``kind`` under ``path``, ascending."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
     versions = []
+    prefix = f"{kind}="
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith(prefix):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                versions.append(int(name.split("=", 1)[1]))
+                versions.append(int(name[len(prefix):]))
     return sorted(versions)
 
 
-def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    versions = [v for v in complete_versions(spark, path) if below is None or v < below]
-    return versions[-1] if versions else None
-
-
-def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The latest complete version (an empty table when there is none)."""
-    version = latest_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(path, version))
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(path, version))
+def write_version(df: DataFrame, path: str, version: int, kind: str = "version") -> None:
+    df.write.mode("overwrite").parquet(version_path(path, version, kind))

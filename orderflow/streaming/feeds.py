@@ -122,14 +122,13 @@ def read_hourly_arrivals(spark: SparkSession, out: str) -> DataFrame:
 def start_status(records: DataFrame, table: str, checkpoint: str, available_now=True) -> StreamingQuery:
     """Keep the status table current from a record stream.
 
-    A streaming aggregation keeps the greatest record per id in its state;
-    in update mode each micro-batch merges the changed ids into the status
-    table as version ``batch_id``.
+    Each micro-batch decodes its records and merges them into the status
+    table as delta ``batch_id``.  The merge is a per-id maximum, so the
+    query needs no state store, and a replayed batch rewrites the same delta.
     """
-    reduced = status.reduce_status(status.decoded_status_candidates(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into_status_table(batch.sparkSession, table, batch, version=batch_id)
+        merge_into_status_table(batch.sparkSession, table, status.decoded_status_candidates(batch), version=batch_id)
 
-    writer = reduced.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()

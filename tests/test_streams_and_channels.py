@@ -171,3 +171,17 @@ def test_channels_from_feed_runs_one_stage_per_record(spark, small):
     )
     bad = joined.where(F.size("o.trackings") != F.size("d.t") + 1)
     assert bad.count() == 0
+
+
+def test_status_table_compaction_keeps_the_merge(spark, small, scratch):
+    from orderflow.operators.status import decoded_status_candidates
+    from orderflow.sources.status_table import merge_into_status_table, read_status_table
+
+    records = read_table(spark, small, "order_wire")
+    expected = bag(status.order_status_upsert(spark, small))
+    table = f"{scratch}/compacting"
+    parts = [records.where(F.col("topic_part") == p) for p in range(6)]
+    for version, part in enumerate(parts):
+        merge_into_status_table(spark, table, decoded_status_candidates(part), version=version, compact_every=2)
+    merge_into_status_table(spark, table, decoded_status_candidates(parts[3]), version=3, compact_every=2)
+    assert bag(read_status_table(spark, table)) == expected
