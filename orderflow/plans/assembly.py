@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import assemble, codec, payments
-from orderflow.schema import ORDER_WIRE
+from orderflow.schema import KEYED_RECORD
 from orderflow.session import configure_session, new_run_folder
 from orderflow.sources.channels import append_channel, read_channel_folder
 from orderflow.sources.tables import read_table
@@ -27,9 +27,7 @@ def publish_orders(spark: SparkSession, folder: str, out: str | None = None) ->
     headers, lines = _flat(spark, folder)
     channel = out or f"{new_run_folder(spark, 'publish')}/channels/orders"
     append_channel(codec.export_orders(assemble.assemble_orders(headers, lines)), channel)
-    wire = ORDER_WIRE
-    keyed = type(wire)([wire["key"], wire["value"]])
-    return read_channel_folder(spark, channel, keyed)
+    return read_channel_folder(spark, channel, KEYED_RECORD)
 
 
 def daily_order_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,9 @@ ORDER_WIRE = StructType(
 )
 WIRE_POSITION = ["topic", "topic_part", "record_offset"]
 
+# A keyed wire record as written to a channel folder.
+KEYED_RECORD = StructType([StructField("key", StringType()), StructField("value", StringType())])
+
 ORDER_HEADERS = StructType(
     [
         StructField("order_id", StringType()),

@@ -185,3 +185,11 @@ def test_status_table_compaction_keeps_the_merge(spark, small, scratch):
         merge_into_status_table(spark, table, decoded_status_candidates(part), version=version, compact_every=2)
     merge_into_status_table(spark, table, decoded_status_candidates(parts[3]), version=3, compact_every=2)
     assert bag(read_status_table(spark, table)) == expected
+
+
+def test_kafka_options_name_the_channel():
+    from orderflow.sources.kafka import kafka_options
+
+    options = kafka_options("broker:9092", "orders", {"maxOffsetsPerTrigger": "1000"})
+    assert options["subscribe"] == "orders" and options["kafka.bootstrap.servers"] == "broker:9092"
+    assert options["maxOffsetsPerTrigger"] == "1000" and options["startingOffsets"] == "earliest"
