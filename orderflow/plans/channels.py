@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from orderflow.operators import feed, stages
 from orderflow.schema import KEYED_ORDER, KEYED_ORDER_COLUMNS, ORDER_WIRE
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
 from orderflow.sources.channels import append_channel, read_channel_folder
 from orderflow.sources.tables import channel_docs, read_table
+from orderflow.sources.versions import complete_versions, version_path, write_version
 
 
 def write_channel(spark: SparkSession, folder: str, channel: str = "orders", out: str | None = None) -> DataFrame:
@@ -64,24 +65,47 @@ def compact_folder(spark: SparkSession, source: str, target: str, target_file_by
     return spark.read.schema(ORDER_WIRE).parquet(target)
 
 
-def resume_feed(spark: SparkSession, folder: str, committed: DataFrame, out: str, commits: str) -> DataFrame:
+COMMITTED = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("topic_part", IntegerType()),
+        StructField("offset", LongType()),
+    ]
+)
+
+
+def read_committed(spark: SparkSession, commits: str) -> DataFrame:
+    """The latest committed positions (one row per channel partition)."""
+    versions = complete_versions(spark, commits, "commit")
+    if not versions:
+        return spark.createDataFrame([], COMMITTED)
+    return spark.read.schema(COMMITTED).parquet(version_path(commits, versions[-1], "commit"))
+
+
+def commit_positions(positions: DataFrame, commits: str, version: int) -> None:
+    """Record committed positions as commit ``version`` of the log ``commits``."""
+    write_version(positions.select("topic", "topic_part", "offset"), commits, version, "commit")
+
+
+def resume_feed(spark: SparkSession, folder: str, commits: str, out: str) -> DataFrame:
     """Process the records beyond the committed positions, then commit.
 
-    Writes the selected records to ``out`` and afterwards the new committed
-    position of every partition (the greatest offset seen, or the old one)
-    to ``commits``; returns the records written.
+    Reads the latest committed positions from the commit log ``commits``,
+    writes every record beyond them (all records of partitions without a
+    position, redeliveries included) to ``out``, and only then commits, as
+    the next version of the log, the greatest offset reached per partition.
+    A failure before the commit leaves the old positions, so the next run
+    reads the same records again.  Returns the records written.
     """
     configure_session(spark)
+    committed = read_committed(spark, commits)
     records = read_table(spark, folder, "order_wire")
-    fresh = feed.records_after(records, committed)
-    fresh.write.mode("overwrite").parquet(out)
+    feed.records_after(records, committed).write.mode("overwrite").parquet(out)
     written = spark.read.schema(ORDER_WIRE).parquet(out)
     reached = written.groupBy("topic", "topic_part").agg(F.max("record_offset").alias("offset"))
     new_positions = (
-        committed.select("topic", "topic_part", "offset")
-        .unionByName(reached)
-        .groupBy("topic", "topic_part")
-        .agg(F.max("offset").alias("offset"))
+        committed.unionByName(reached).groupBy("topic", "topic_part").agg(F.max("offset").alias("offset"))
     )
-    new_positions.write.mode("overwrite").parquet(commits)
+    versions = complete_versions(spark, commits, "commit")
+    commit_positions(new_positions, commits, versions[-1] + 1 if versions else 0)
     return written

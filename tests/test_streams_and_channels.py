@@ -193,3 +193,35 @@ def test_kafka_options_name_the_channel():
     options = kafka_options("broker:9092", "orders", {"maxOffsetsPerTrigger": "1000"})
     assert options["subscribe"] == "orders" and options["kafka.bootstrap.servers"] == "broker:9092"
     assert options["maxOffsetsPerTrigger"] == "1000" and options["startingOffsets"] == "earliest"
+
+
+def test_resume_feed_reads_commits_and_commits_after_writing(spark, small, scratch):
+    from orderflow.plans.channels import commit_positions, read_committed, resume_feed
+
+    wire = read_table(spark, small, "order_wire")
+    total = wire.count()
+    commits = f"{scratch}/commits"
+    first = resume_feed(spark, small, commits, f"{scratch}/out1")
+    assert first.count() == total
+    positions = read_committed(spark, commits)
+    assert positions.count() == wire.select("topic", "topic_part").distinct().count()
+    second = resume_feed(spark, small, commits, f"{scratch}/out2")
+    assert second.count() == 0
+    half = wire.groupBy("topic", "topic_part").agg((F.max("record_offset") / 2).cast("bigint").alias("offset"))
+    commit_positions(half, commits, 5)
+    third = resume_feed(spark, small, commits, f"{scratch}/out3")
+    joined = wire.join(half, ["topic", "topic_part"]).where(F.col("record_offset") > F.col("offset"))
+    assert third.count() == joined.count()
+
+
+def test_batch_and_streaming_channel_reads_agree(spark, small, scratch):
+    from orderflow.operators import feed as feed_ops
+    from orderflow.sources.tables import read_table_stream
+
+    batch = feed.read_channel(spark, small, "orders")
+    stream = feed_ops.read_channel(read_table_stream(spark, small, "order_wire"), "orders")
+    query = stream.writeStream.format("parquet").option("path", f"{scratch}/rc").option(
+        "checkpointLocation", f"{scratch}/rc_ckpt"
+    ).trigger(availableNow=True).start()
+    finish(query)
+    assert bag(spark.read.parquet(f"{scratch}/rc")) == bag(batch)
