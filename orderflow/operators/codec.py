@@ -9,6 +9,7 @@ quarantined ones is a cheap filter on its ``reason``.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,22 @@ from orderflow.schema import ORDER_FIELDS
 
 DECODED = "decoded"
 
+# Built decode expressions, per Spark context and value column.  The
+# expressions are large; building them costs hundreds of JVM calls, and an
+# unresolved expression can be shared by any number of DataFrames.
+_BUILT: dict = {}
+
+
+def _decode_expressions(value: str):
+    context = SparkContext._active_spark_context
+    key = (id(context), value)
+    if key not in _BUILT:
+        raw = F.col(value)
+        lists = decode_lists(F.col("_v"), raw).alias("_lists")
+        order = decode_order(F.col("_v"), raw, F.col("_lists")).alias("_d")
+        _BUILT[key] = (lists, order)
+    return _BUILT[key]
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch over the cluster's cores before CPU-heavy work.
@@ -40,10 +57,10 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the ``decoded`` struct (order, problem flags, reason) to every record."""
     records = spread(records)
     cols = records.columns
-    raw = F.col(value)
-    parsed = records.select(*cols, F.explode(F.array(F.try_parse_json(raw))).alias("_v"))
-    listed = parsed.select(*cols, "_v", decode_lists(F.col("_v"), raw).alias("_lists"))
-    decoded = listed.select(*cols, decode_order(F.col("_v"), raw, F.col("_lists")).alias("_d"))
+    lists, order = _decode_expressions(value)
+    parsed = records.select(*cols, F.explode(F.array(F.try_parse_json(F.col(value)))).alias("_v"))
+    listed = parsed.select(*cols, "_v", lists)
+    decoded = listed.select(*cols, order)
     return decoded.select(*cols, F.explode(F.array("_d")).alias(DECODED))
 
 

@@ -38,17 +38,16 @@ def feed_outcomes(
     )
     annotated = stages.annotate(flat, clock, entry, last, single)
     failed = F.col("_ingest_reason").isNotNull()
-    return (
-        annotated.withColumn(stages.STAGE, F.when(failed, F.lit(INGEST)).otherwise(F.col(stages.STAGE)))
-        .withColumn(stages.REASON, F.coalesce(F.col("_ingest_reason"), F.col(stages.REASON)))
-        .withColumn(stages.REJECT_SEQ, F.when(failed, F.lit(-1)).otherwise(F.col(stages.REJECT_SEQ)))
-        .withColumn(
-            OUTCOME,
-            F.when(F.col(stages.REASON).isNull(), F.lit("completed")).otherwise(
-                F.concat(F.col(stages.STAGE), F.lit(":"), F.col(stages.REASON))
-            ),
-        )
-        .drop("_ingest_reason")
+    stage = F.when(failed, F.lit(INGEST)).otherwise(F.col(stages.STAGE))
+    reason = F.coalesce(F.col("_ingest_reason"), F.col(stages.REASON))
+    outcome = F.when(reason.isNull(), F.lit("completed")).otherwise(F.concat(stage, F.lit(":"), reason))
+    keep = [c for c in annotated.columns if c not in (stages.STAGE, stages.REASON, stages.REJECT_SEQ, "_ingest_reason")]
+    return annotated.select(
+        *keep,
+        F.when(failed, F.lit(-1)).otherwise(F.col(stages.REJECT_SEQ)).alias(stages.REJECT_SEQ),
+        stage.alias(stages.STAGE),
+        reason.alias(stages.REASON),
+        outcome.alias(OUTCOME),
     )
 
 

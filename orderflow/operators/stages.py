@@ -141,14 +141,20 @@ def annotate(
         all_entries = F.array(*entries[: last + 1])
         count = F.lit(1) if single else F.greatest(F.lit(last) - entry_col + 1, F.lit(0))
         appended = F.slice(all_entries, entry_col + 1, count)
-    return (
-        df.withColumn(ENTRY, entry_col.cast("int"))
-        .withColumn("_lc_outcome", outcome)
-        .withColumn(REJECT_SEQ, F.col("_lc_outcome.seq"))
-        .withColumn(STAGE, F.col("_lc_outcome.stage"))
-        .withColumn(REASON, F.col("_lc_outcome.reason"))
-        .withColumn(NEW_TRACKINGS, F.concat(F.col("trackings"), appended))
-        .drop("_lc_outcome")
+    outcome = outcome if outcome is not None else F.lit(None).cast("struct<seq:int,stage:string,reason:string>")
+    annotated = df.select(
+        "*",
+        entry_col.cast("int").alias(ENTRY),
+        outcome.alias("_lc_outcome"),
+        F.concat(F.col("trackings"), appended).alias(NEW_TRACKINGS),
+    )
+    return annotated.select(
+        *df.columns,
+        ENTRY,
+        F.col("_lc_outcome.seq").alias(REJECT_SEQ),
+        F.col("_lc_outcome.stage").alias(STAGE),
+        F.col("_lc_outcome.reason").alias(REASON),
+        NEW_TRACKINGS,
     )
 
 
