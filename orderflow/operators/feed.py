@@ -62,28 +62,30 @@ def hourly_arrivals(records: DataFrame) -> DataFrame:
 def hot_keys_top(records: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` keys with the most rows, their count and share of all rows.
 
-    One aggregation gives both the per-key counts and the grand total (a
-    rollup); the top keys are taken per partition and merged, so only
-    ``top`` + 1 rows ever meet in one task.
+    One scan and one aggregation: a rollup gives the per-key counts and the
+    grand total, and the total (never smaller than any key's count) sorts
+    first, so taking the first ``top`` + 1 rows (each partition keeps its
+    own best before the merge) yields the total and the top keys together.
     """
     counted = records.rollup("key").agg(
         F.count(F.lit(1)).alias("records"), F.grouping("key").alias("_total")
     )
-    per_key = counted.where((F.col("_total") == 0) & F.col("key").isNotNull())
-    best = per_key.orderBy(F.col("records").desc(), F.col("key").asc()).limit(top)
-    total = counted.where(F.col("_total") == 1)
-    both = best.unionByName(total)
+    ranked_rows = (
+        counted.where((F.col("_total") == 1) | F.col("key").isNotNull())
+        .orderBy(F.col("records").desc(), F.col("_total").desc(), F.col("key").asc())
+        .limit(top + 1)
+    )
     everything = Window.partitionBy()
-    ranked = both.withColumn(
+    with_total = ranked_rows.withColumn(
         "_all", F.max(F.when(F.col("_total") == 1, F.col("records"))).over(everything)
     ).where(F.col("_total") == 0)
     order = Window.orderBy(F.col("records").desc(), F.col("key").asc())
-    return ranked.select(
+    return with_total.select(
         F.row_number().over(order).cast("int").alias("rank"),
         "key",
         "records",
         (F.col("records") / F.col("_all")).alias("share"),
-    )
+    ).where(F.col("rank") <= top)
 
 
 def late_arrivals(records: DataFrame, lag_seconds: int = 3600, block: int = 100_000) -> DataFrame:
