@@ -192,3 +192,12 @@ def lifecycle_channels_from_feed(
     ).parquet(f"{run}/rejected")
     feed_lifecycle.feed_trace(written, single=True).write.mode("overwrite").parquet(f"{run}/trace")
     return emitted
+
+
+def stage_trace_from_feed(spark: SparkSession, folder: str, clock: ClockLike = None) -> DataFrame:
+    """The per-stage trace of a lifecycle run over the ``orders`` channel
+    records: one row per (decoded record, stage that passed it on), with the
+    record's position for tracing it back to the feed."""
+    configure_session(spark)
+    outcomes = feed_lifecycle.feed_outcomes(channel_records(spark, folder, "orders"), clock_column(clock, spark))
+    return feed_lifecycle.feed_trace(outcomes, extra=["topic_part", "record_offset"])

@@ -138,3 +138,23 @@ def test_unknown_field_census_matches_plain_decoder(spark, wire):
 def test_export_round_trip_is_empty(spark, wire):
     folder, _ = wire
     assert feed.wire_roundtrip_check(spark, folder).count() == 0
+
+
+def test_stage_trace_from_feed_matches_plain_decoder(spark, wire):
+    folder, table = wire
+    expected = collections.Counter()
+    for r in table:
+        if r["topic"] != "orders":
+            continue
+        order, reason, _ = ref.decode(r["value"])
+        if reason is not None:
+            continue
+        outcome = ref.lifecycle_reason(order)
+        passed = 6 if outcome is None else (0 if outcome[0] == "validate" else 2)
+        labels = ["orderValidate", "orderFraud", "orderPayment", "orderPrepare", "orderTransport", "orderDelivery"]
+        for k in range(passed):
+            expected[(r["topic_part"], r["record_offset"], labels[k], len(order[3]) + k + 1)] += 1
+    got = collections.Counter(
+        (x["topic_part"], x["record_offset"], x["label"], x["entries"]) for x in feed.stage_trace_from_feed(spark, folder).collect()
+    )
+    assert got == expected
