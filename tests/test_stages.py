@@ -161,3 +161,19 @@ def test_fail_fast_raises_on_fatal_rows_only(spark, tmp_path):
     fatal.write.parquet(str(folder / "order_docs.parquet"))
     with pytest.raises(Exception, match="MISSING_PAYMENTS"):
         lifecycle.lifecycle_fail_fast(spark, str(folder)).collect()
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    import os
+
+    from orderflow.__main__ import main
+
+    out = str(tmp_path / "completed")
+    main(["lifecycle.run_lifecycle", os.path.join(data_dir, "sf0.001"), out, "--clock", "2024-10-05 15:04:05"])
+    assert spark.read.parquet(out).count() == lifecycle_run_count(spark, os.path.join(data_dir, "sf0.001"))
+
+
+def lifecycle_run_count(spark, folder):
+    from orderflow.plans import lifecycle
+
+    return lifecycle.run_lifecycle(spark, folder).count()
