@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderflow.functions.wire_dates import format_wire_date, parse_wire_date
+from orderflow.functions.wire_dates import format_wire_date, parse_wire_date, strict_wire_date
 from orderflow.schema import (
     DEFAULT_PAYMENT_TYPE,
     DEFAULT_STATE,
@@ -297,3 +297,100 @@ def encode_order(id_: Column, amount: Column, order_date: Column, trackings: Col
         F.transform(payments, payment).alias("payments"),
     )
     return F.to_json(doc, {"ignoreNullFields": "false"})
+
+
+# Fast path for canonical documents.  The kind of a whole document, as
+# ``schema_of_variant`` prints it (keys sorted, list element kinds merged),
+# when it has exactly the wire fields with the expected kinds.  Merging hides
+# nulls, absent keys inside single elements and enum values, so those are
+# checked on the typed values; anything else goes through the full decoder.
+_NUMBER = r"(BIGINT|DECIMAL\(\d+,\d+\))"
+CANONICAL_KIND = (
+    rf"^OBJECT<amount: {_NUMBER}, id: STRING, orderDate: STRING, "
+    rf"payments: ARRAY<(OBJECT<amount: {_NUMBER}, orderId: STRING, time: STRING, type: STRING>|VOID)>, "
+    r"trackings: ARRAY<(OBJECT<orderId: STRING, state: STRING, time: STRING>|VOID)>>$"
+)
+CANONICAL_TYPE = (
+    f"struct<id:string,amount:{AMOUNT_TYPE},orderDate:string,"
+    "trackings:array<struct<orderId:string,time:string,state:string>>,"
+    f"payments:array<struct<orderId:string,time:string,amount:{AMOUNT_TYPE},type:string>>>"
+)
+
+
+def canonical_parts(v: Column) -> Column:
+    """For a document of canonical kind: its typed fields with every date
+    parsed by the strict wire pattern; null for any other document."""
+    typed = F.try_variant_get(v, "$", CANONICAL_TYPE)
+    parts = F.struct(
+        typed.alias("t"),
+        strict_wire_date(typed["orderDate"]).alias("order_date"),
+        F.transform(typed["trackings"]["time"], strict_wire_date).alias("tracking_times"),
+        F.transform(typed["payments"]["time"], strict_wire_date).alias("payment_times"),
+    )
+    return F.when(F.schema_of_variant(v).rlike(CANONICAL_KIND), parts)
+
+
+def canonical_order(parts: Column) -> Column:
+    """The typed order of a canonical document whose values need no default,
+    enum ordinal, lenient date or null handling; null otherwise."""
+    t = parts["t"]
+    trackings, payments = t["trackings"], t["payments"]
+
+    def complete(values, n):
+        return F.size(F.array_compact(values)) == n
+
+    def only(values, names):
+        return F.size(F.array_except(values, F.array(*[F.lit(x) for x in names]))) == 0
+
+    n_t, n_p = F.size(trackings), F.size(payments)
+    clean = (
+        t["id"].isNotNull()
+        & t["amount"].isNotNull()
+        & parts["order_date"].isNotNull()
+        & trackings.isNotNull()
+        & payments.isNotNull()
+        & complete(trackings, n_t)
+        & complete(trackings["orderId"], n_t)
+        & complete(trackings["state"], n_t)
+        & complete(parts["tracking_times"], n_t)
+        & only(trackings["state"], STATES)
+        & complete(payments, n_p)
+        & complete(payments["orderId"], n_p)
+        & complete(payments["amount"], n_p)
+        & complete(payments["type"], n_p)
+        & complete(parts["payment_times"], n_p)
+        & only(payments["type"], PAYMENT_TYPES)
+    )
+    order = F.struct(
+        t["id"].alias("id"),
+        t["amount"].alias("amount"),
+        parts["order_date"].alias("orderDate"),
+        F.zip_with(
+            trackings,
+            parts["tracking_times"],
+            lambda e, ts: F.struct(e["orderId"].alias("orderId"), ts.alias("time"), e["state"].alias("state")),
+        ).alias("trackings"),
+        F.zip_with(
+            payments,
+            parts["payment_times"],
+            lambda e, ts: F.struct(
+                e["orderId"].alias("orderId"), ts.alias("time"), e["amount"].alias("amount"), e["type"].alias("type")
+            ),
+        ).alias("payments"),
+    )
+    return F.when(parts.isNotNull() & F.coalesce(clean, F.lit(False)), order)
+
+
+def decoded_canonical(order: Column) -> Column:
+    """The decoded struct of a canonical document (no problems, no reason)."""
+    false = F.lit(False)
+    return F.struct(
+        order.alias("order"),
+        false.alias("null_payload"),
+        false.alias("malformed"),
+        false.alias("unknown"),
+        false.alias("bad_enum"),
+        false.alias("bad_value"),
+        false.alias("defaulted"),
+        F.lit(None).cast("string").alias("reason"),
+    )

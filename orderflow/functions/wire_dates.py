@@ -37,6 +37,12 @@ def _lenient(text: Column) -> Column:
     return F.when(text.rlike(WIRE_DATE_REGEX) & (year >= 1), F.timestamp_seconds(seconds))
 
 
+def strict_wire_date(text: Column) -> Column:
+    """The strict reading: a 19-character text in the wire pattern with
+    fields in range (hour 01-12, 12 read as 0); null for anything else."""
+    return F.when(F.length(text) == 19, F.try_to_timestamp(text, F.lit(WIRE_DATE_PATTERN)))
+
+
 def parse_wire_date(text: Column) -> Column:
     """Parse wire date text to a UTC timestamp; null when it does not match.
 
@@ -47,8 +53,7 @@ def parse_wire_date(text: Column) -> Column:
     the lenient arithmetic.  The strict parser reads in the session time
     zone, which :func:`orderflow.session.configure_session` pins to UTC.
     """
-    strict = F.when(F.length(text) == 19, F.try_to_timestamp(text, F.lit(WIRE_DATE_PATTERN)))
-    return F.coalesce(strict, _lenient(text))
+    return F.coalesce(strict_wire_date(text), _lenient(text))
 
 
 def format_wire_date(ts: Column) -> Column:

@@ -1,5 +1,12 @@
 """Decoding channel records into typed orders, and encoding them back.
 
+Most records are canonical documents (every field present with its expected
+kind, no nulls, names for enums, strictly formatted dates).  They are
+decoded by one native typed cast after a single kind check of the whole
+document; every other record takes the full field-by-field decoder, which
+applies defaults, ordinals, lenient dates and all checks.  Both give the
+same result for a canonical document.
+
 ``decode_records`` parses each record exactly once: the parse sits in a
 generator (``explode`` of a one-element array), which Catalyst neither
 collapses into later projections nor copies into pushed-down filters; the
@@ -13,7 +20,14 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.codec import decode_lists, decode_order, encode_order
+from orderflow.functions.codec import (
+    canonical_order,
+    canonical_parts,
+    decode_lists,
+    decode_order,
+    decoded_canonical,
+    encode_order,
+)
 from orderflow.schema import ORDER_FIELDS
 
 DECODED = "decoded"
@@ -28,10 +42,16 @@ def _decode_expressions(value: str):
     context = SparkContext._active_spark_context
     key = (id(context), value)
     if key not in _BUILT:
-        raw = F.col(value)
-        lists = decode_lists(F.col("_v"), raw).alias("_lists")
-        order = decode_order(F.col("_v"), raw, F.col("_lists")).alias("_d")
-        _BUILT[key] = (lists, order)
+        raw, v = F.col(value), F.col("_v")
+        fast = canonical_order(F.col("_parts")).alias("_fast")
+        slow = F.col("_fast").isNull()
+        lists = F.when(slow, decode_lists(v, raw)).alias("_lists")
+        order = (
+            F.when(slow, decode_order(v, raw, F.col("_lists")))
+            .otherwise(decoded_canonical(F.col("_fast")))
+            .alias("_d")
+        )
+        _BUILT[key] = (canonical_parts(v).alias("_parts"), fast, lists, order)
     return _BUILT[key]
 
 
@@ -57,9 +77,11 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the ``decoded`` struct (order, problem flags, reason) to every record."""
     records = spread(records)
     cols = records.columns
-    lists, order = _decode_expressions(value)
+    parts, fast, lists, order = _decode_expressions(value)
     parsed = records.select(*cols, F.explode(F.array(F.try_parse_json(F.col(value)))).alias("_v"))
-    listed = parsed.select(*cols, "_v", lists)
+    typed = parsed.select(*cols, "_v", parts)
+    checked = typed.select(*cols, "_v", fast)
+    listed = checked.select(*cols, "_v", "_fast", lists)
     decoded = listed.select(*cols, order)
     return decoded.select(*cols, F.explode(F.array("_d")).alias(DECODED))
 

@@ -150,7 +150,8 @@ def lifecycle_batch_from_feed(
     run = out or new_run_folder(spark, "lifecycle-batch")
     records = channel_records(spark, folder, "orders")
     outcomes = feed_lifecycle.feed_outcomes(records, clock_column(clock, spark))
-    outcomes.write.mode("overwrite").parquet(f"{run}/outcomes")
+    # the raw text is not needed once decoded: rejections keep their position
+    outcomes.drop("value").write.mode("overwrite").parquet(f"{run}/outcomes")
     written = spark.read.parquet(f"{run}/outcomes")
     completed = stages.passed(written)
     append_channel(codec.export_orders(completed), f"{run}/channels/completed")
@@ -178,7 +179,7 @@ def lifecycle_channels_from_feed(
     outcomes = outcomes.withColumn(
         "out_topic", F.element_at(F.array(*[F.lit(c) for c in CHANNELS[1:]]), F.col(stages.ENTRY) + 1)
     )
-    outcomes.write.mode("overwrite").parquet(f"{run}/outcomes")
+    outcomes.drop("value").write.mode("overwrite").parquet(f"{run}/outcomes")
     written = spark.read.parquet(f"{run}/outcomes")
     emitted = stages.passed(written, extra=["out_topic", "topic_part", "record_offset"])
     (

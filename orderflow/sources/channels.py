@@ -2,12 +2,12 @@
 
 A channel folder is laid out like a keyed topic: a record's partition is
 ``pmod(xxhash64(key), partitions)`` and is stored as the directory
-``part=<n>``, so all records of one key land in one partition.  Writers do
-not shuffle to get there: every task writes its rows into the partition
-directories it touches, so a hot key (one key may carry a large share of the
-traffic) is spread over as many writer tasks as the input has, instead of
-being funnelled into one.  The many small files this produces are what
-``compact_channel`` rewrites.
+``part=<n>``, so all records of one key land in one partition.  Batch
+appends rebalance rows on the partition column first (Spark's ``rebalance``
+hint): one shuffle groups each partition's rows into a few large files
+instead of one small file per (task, partition), and adaptive execution
+splits the shuffle partition of a hot key (one key may carry a large share
+of the traffic) over several tasks and files, all in the key's directory.
 
 Batch appends use Spark's file commit protocol (a failed job leaves no
 committed files); streaming appends use the file sink, whose
@@ -33,7 +33,7 @@ def append_channel(df: DataFrame, path: str, partitions: int = DEFAULT_PARTITION
     """Append keyed rows to the channel folder at ``path`` (batch)."""
     (
         with_channel_partition(df, partitions)
-        .sortWithinPartitions(PART)
+        .hint("rebalance", PART)
         .write.mode("append")
         .partitionBy(PART)
         .parquet(path)
