@@ -158,3 +158,40 @@ def test_stage_trace_from_feed_matches_plain_decoder(spark, wire):
         (x["topic_part"], x["record_offset"], x["label"], x["entries"]) for x in feed.stage_trace_from_feed(spark, folder).collect()
     )
     assert got == expected
+
+
+STAGE_OF_TOPIC = {
+    "orders": ("frauds", "VALIDATED"),
+    "frauds": ("payments", "LOW_FRAUD"),
+    "payments": ("shipments", "APPROVED"),
+    "shipments": ("transports", "SHIPMENT_PREPARED"),
+    "transports": ("deliveries", "SHIPMENT_DISPATCHED"),
+    "deliveries": ("completed", "SHIPMENT_DELIVERED"),
+}
+
+
+def one_stage_passes(topic, order):
+    _, _, _, trackings, payments = order
+    if topic == "orders":
+        return ref.lifecycle_reason((None, None, None, trackings, [None])) is None
+    if topic == "payments" and (payments is None or len(payments) == 0):
+        return False
+    return trackings is not None
+
+
+def test_channels_from_feed_matches_plain_decoder(spark, wire):
+    folder, table = wire
+    expected = collections.Counter()
+    for r in table:
+        if r["topic"] not in STAGE_OF_TOPIC:
+            continue
+        order, reason, _ = ref.decode(r["value"])
+        if reason is not None or not one_stage_passes(r["topic"], order):
+            continue
+        out_topic, state = STAGE_OF_TOPIC[r["topic"]]
+        expected[(out_topic, r["topic_part"], r["record_offset"], order[0], len(order[3]) + 1, state)] += 1
+    got = collections.Counter(
+        (x["out_topic"], x["topic_part"], x["record_offset"], x["key"], len(x["trackings"]), x["trackings"][-1]["state"])
+        for x in feed.lifecycle_channels_from_feed(spark, folder).collect()
+    )
+    assert got == expected
