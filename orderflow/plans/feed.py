@@ -202,3 +202,13 @@ def stage_trace_from_feed(spark: SparkSession, folder: str, clock: ClockLike = N
     configure_session(spark)
     outcomes = feed_lifecycle.feed_outcomes(channel_records(spark, folder, "orders"), clock_column(clock, spark))
     return feed_lifecycle.feed_trace(outcomes, extra=["topic_part", "record_offset"])
+
+
+def daily_outcomes(spark: SparkSession, folder: str, clock: ClockLike = None) -> DataFrame:
+    """Outcomes of the ``orders`` channel records per UTC day of record time:
+    completed or ``stage:reason``, with counts, to watch rejections over time."""
+    configure_session(spark)
+    outcomes = feed_lifecycle.feed_outcomes(channel_records(spark, folder, "orders"), clock_column(clock, spark))
+    return outcomes.groupBy(F.to_date("record_ts").alias("day"), feed_lifecycle.OUTCOME).agg(
+        F.count(F.lit(1)).alias("records")
+    )

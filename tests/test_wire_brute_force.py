@@ -195,3 +195,22 @@ def test_channels_from_feed_matches_plain_decoder(spark, wire):
         for x in feed.lifecycle_channels_from_feed(spark, folder).collect()
     )
     assert got == expected
+
+
+def test_daily_outcomes_match_plain_decoder(spark, wire):
+    import datetime as dt
+
+    folder, table = wire
+    expected = collections.Counter()
+    for r in table:
+        if r["topic"] != "orders":
+            continue
+        order, reason, _ = ref.decode(r["value"])
+        if reason is not None:
+            outcome = f"ingest:{reason}"
+        else:
+            stage = ref.lifecycle_reason(order)
+            outcome = "completed" if stage is None else f"{stage[0]}:{stage[1]}"
+        expected[(r["record_ts"].astimezone(dt.timezone.utc).date(), outcome)] += 1
+    got = {(x["day"], x["outcome"]): x["records"] for x in feed.daily_outcomes(spark, folder).collect()}
+    assert got == dict(expected)
