@@ -42,3 +42,11 @@ def complete_versions(spark: SparkSession, path: str, kind: str = "version") ->
 
 def write_version(df: DataFrame, path: str, version: int, kind: str = "version") -> None:
     df.write.mode("overwrite").parquet(version_path(path, version, kind))
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) when missing, so a stream can watch it
+    before its writer has committed anything."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderflow.operators import stages
 from orderflow.schema import KEYED_ORDER, KEYED_ORDER_COLUMNS
+from orderflow.sources.versions import ensure_folder
 from orderflow.streaming.runner import finish, with_trigger
 
 KIND = "kind"
@@ -121,33 +122,51 @@ def stage_folder(run: str, stage: stages.Stage) -> str:
     return f"{run}/stages/{stage.name}"
 
 
+def _stage_query(spark, entering, run, clock, stage, available_now, interval) -> StreamingQuery:
+    own = entering.where(F.col("channel") == stage.reads).select(*KEYED_ORDER_COLUMNS)
+    if stage.seq > 0:
+        before = stages.STAGES[stage.seq - 1]
+        own = own.unionByName(completed_rows(read_outcomes_stream(spark, stage_folder(run, before))))
+    annotated = stages.annotate(own, clock, stage.seq, stage.seq)
+    return start_outcome_sink(
+        outcome_rows(annotated, stage.seq),
+        stage_folder(run, stage),
+        f"{run}/checkpoints/{stage.name}",
+        available_now,
+        interval,
+        name=f"stage_{stage.name}",
+    )
+
+
 def run_staged(
     spark: SparkSession,
     entering: DataFrame,
     run: str,
     clock: Column,
 ) -> list[StreamingQuery]:
-    """Run the six stage queries in lifecycle order (each ``availableNow``).
+    """Drain the available input through the six stage queries, one after
+    the other in lifecycle order (each ``availableNow``).
 
     ``entering`` is a stream of typed orders with a ``channel`` column; a row
     enters at the stage reading its channel.  Each stage's sink is under
     ``<run>/stages/<name>`` and its checkpoint under ``<run>/checkpoints``.
     """
-    queries = []
+    return [finish(_stage_query(spark, entering, run, clock, s, True, None)) for s in stages.STAGES]
+
+
+def start_staged(
+    spark: SparkSession,
+    entering: DataFrame,
+    run: str,
+    clock: Column,
+    interval: str = "10 seconds",
+) -> list[StreamingQuery]:
+    """Start the six stage queries to run continuously side by side, each
+    with its own processing-time trigger and checkpoint; a stage picks up
+    what the stage before it commits.  Returns the running queries."""
     for stage in stages.STAGES:
-        own = entering.where(F.col("channel") == stage.reads).select(*KEYED_ORDER_COLUMNS)
-        if stage.seq > 0:
-            before = stages.STAGES[stage.seq - 1]
-            passed_on = completed_rows(read_outcomes_stream(spark, stage_folder(run, before)))
-            own = own.unionByName(passed_on)
-        annotated = stages.annotate(own, clock, stage.seq, stage.seq)
-        query = start_outcome_sink(
-            outcome_rows(annotated, stage.seq),
-            stage_folder(run, stage),
-            f"{run}/checkpoints/{stage.name}",
-        )
-        queries.append(finish(query))
-    return queries
+        ensure_folder(spark, stage_folder(run, stage))
+    return [_stage_query(spark, entering, run, clock, s, False, interval) for s in stages.STAGES]
 
 
 def read_staged_channels(spark: SparkSession, run: str) -> DataFrame:

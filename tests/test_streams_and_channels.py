@@ -225,3 +225,20 @@ def test_batch_and_streaming_channel_reads_agree(spark, small, scratch):
     ).trigger(availableNow=True).start()
     finish(query)
     assert bag(spark.read.parquet(f"{scratch}/rc")) == bag(batch)
+
+
+def test_staged_queries_run_side_by_side(spark, small, scratch):
+    from orderflow.sources.tables import read_table_stream
+
+    run = f"{scratch}/staged"
+    entering = read_table_stream(spark, small, "order_docs")
+    queries = stream_lifecycle.start_staged(spark, entering, run, clock_column(None, spark), interval="1 second")
+    try:
+        for _ in range(3):
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    streamed = stream_lifecycle.read_staged_channels(spark, run)
+    assert bag(streamed) == bag(streams.lifecycle_staged_stream(spark, small))
