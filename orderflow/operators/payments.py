@@ -161,8 +161,15 @@ def payment_seq_conflicts(payments: DataFrame) -> DataFrame:
 
 def daily_order_volume(headers: DataFrame, payments: DataFrame) -> DataFrame:
     """Per UTC order day: distinct headers, their amount total and the paid total
-    of distinct payment lines of those orders."""
-    distinct_headers = headers.distinct()
+    of distinct payment lines of those orders.
+
+    Header rows that share an order id are copies of one another, so
+    de-duplicating on the id alone gives the distinct rows, and the join on
+    the id reuses that shuffle.  Payment lines are de-duplicated on all
+    columns (a hot order's lines spread over partitions) and summed per
+    order with map-side partial sums.
+    """
+    distinct_headers = headers.dropDuplicates(["order_id"])
     paid = payments.distinct().groupBy("order_id").agg(F.sum("amount").alias("_paid"))
     joined = distinct_headers.join(paid, "order_id", "left")
     return joined.groupBy(F.to_date("order_date").alias("day")).agg(
@@ -173,9 +180,11 @@ def daily_order_volume(headers: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def amount_quantiles_approx(headers: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
-    """Approximate amount percentiles of the distinct headers (rank error 1/accuracy)."""
+    """Approximate amount percentiles of the distinct headers (rank error
+    1/accuracy).  Header rows sharing an order id are copies, so the id alone
+    de-duplicates them."""
     qs = list(quantiles)
-    values = headers.distinct().agg(
+    values = headers.dropDuplicates(["order_id"]).agg(
         F.percentile_approx("amount", qs, accuracy).alias("_v")
     )
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("amount"))
