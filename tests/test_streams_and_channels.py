@@ -97,6 +97,7 @@ def test_status_picks_latest_record_with_channel_tie_break(spark, scratch):
     from orderflow.operators.status import decoded_status_candidates
     import datetime as dt
 
+    # made-up records of one order on three channels, two sharing a time
     t = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
     doc = '{"id":"a","amount":1,"orderDate":null,"trackings":[],"payments":[]}'
     rows = [("orders", 0, 5, t, "a", doc), ("frauds", 0, 1, t, "a", doc), ("payments", 0, 0, t - dt.timedelta(hours=1), "a", doc)]
