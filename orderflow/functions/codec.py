@@ -299,17 +299,29 @@ def encode_order(id_: Column, amount: Column, order_date: Column, trackings: Col
     return F.to_json(doc, {"ignoreNullFields": "false"})
 
 
-# Fast path for canonical documents.  The kind of a whole document, as
-# ``schema_of_variant`` prints it (keys sorted, list element kinds merged),
-# when it has exactly the wire fields with the expected kinds.  Merging hides
-# nulls, absent keys inside single elements and enum values, so those are
-# checked on the typed values; anything else goes through the full decoder.
-_NUMBER = r"(BIGINT|DECIMAL\(\d+,\d+\))"
-CANONICAL_KIND = (
-    rf"^OBJECT<amount: {_NUMBER}, id: STRING, orderDate: STRING, "
-    rf"payments: ARRAY<(OBJECT<amount: {_NUMBER}, orderId: STRING, time: STRING, type: STRING>|VOID)>, "
-    r"trackings: ARRAY<(OBJECT<orderId: STRING, state: STRING, time: STRING>|VOID)>>$"
+# Fast path for canonical documents: compact JSON as the channel writers
+# emit it, every key present once in declaration order, strings without
+# escapes or control characters, plain numbers with at most 20 integer
+# digits and 18 decimals, enum names, dates in the wire pattern.  Such a text
+# is a valid document whose typed reading needs no default, ordinal or
+# rounding, so a typed ``from_json`` decodes it; its dates must still pass
+# the strict reading.  Longer texts (many payments) take the full decoder,
+# which keeps the regular expression's work per record bounded.
+_STR = r'"[^"\\\x00-\x1f]*"'
+_NUM = r"-?(?:0|[1-9][0-9]{0,19})(?:\.[0-9]{1,18})?"
+_DATE = r'"[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}"'
+_STATE = '"(?:' + "|".join(STATES) + ')"'
+_TYPE = '"(?:' + "|".join(PAYMENT_TYPES) + ')"'
+_TRACKING = r'\{"orderId":' + _STR + r',"time":' + _DATE + r',"state":' + _STATE + r"\}"
+_PAYMENT = (
+    r'\{"orderId":' + _STR + r',"time":' + _DATE + r',"amount":' + _NUM + r',"type":' + _TYPE + r"\}"
 )
+CANONICAL_TEXT = (
+    r'^\{"id":' + _STR + r',"amount":' + _NUM + r',"orderDate":' + _DATE
+    + r',"trackings":\[(?:' + _TRACKING + r"(?:," + _TRACKING + r")*+)?\]"
+    + r',"payments":\[(?:' + _PAYMENT + r"(?:," + _PAYMENT + r")*+)?\]\}$"
+)
+CANONICAL_MAX_LENGTH = 8192
 CANONICAL_TYPE = (
     f"struct<id:string,amount:{AMOUNT_TYPE},orderDate:string,"
     "trackings:array<struct<orderId:string,time:string,state:string>>,"
@@ -317,17 +329,18 @@ CANONICAL_TYPE = (
 )
 
 
-def canonical_parts(v: Column) -> Column:
-    """For a document of canonical kind: its typed fields with every date
-    parsed by the strict wire pattern; null for any other document."""
-    typed = F.try_variant_get(v, "$", CANONICAL_TYPE)
+def canonical_parts(raw: Column) -> Column:
+    """For a canonical text: its typed fields with every date read by the
+    strict wire pattern; null for any other text."""
+    typed = F.from_json(raw, CANONICAL_TYPE)
     parts = F.struct(
         typed.alias("t"),
         strict_wire_date(typed["orderDate"]).alias("order_date"),
         F.transform(typed["trackings"]["time"], strict_wire_date).alias("tracking_times"),
         F.transform(typed["payments"]["time"], strict_wire_date).alias("payment_times"),
     )
-    return F.when(F.schema_of_variant(v).rlike(CANONICAL_KIND), parts)
+    canonical = (F.length(raw) <= CANONICAL_MAX_LENGTH) & raw.rlike(CANONICAL_TEXT)
+    return F.when(canonical, parts)
 
 
 def canonical_order(parts: Column) -> Column:

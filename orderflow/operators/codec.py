@@ -1,13 +1,13 @@
 """Decoding channel records into typed orders, and encoding them back.
 
-Most records are canonical documents (every field present with its expected
-kind, no nulls, names for enums, strictly formatted dates).  They are
-decoded by one native typed cast after a single kind check of the whole
-document; every other record takes the full field-by-field decoder, which
-applies defaults, ordinals, lenient dates and all checks.  Both give the
-same result for a canonical document.
-
-``decode_records`` parses each record exactly once: the parse sits in a
+Most records are canonical documents (compact, every key once in order, no
+nulls, enum names, plain numbers, wire dates).  A regular expression on the
+text recognises them and a typed ``from_json`` reads them; every other
+record is parsed into a VARIANT and takes the full field-by-field decoder,
+which applies defaults, ordinals, lenient dates and all checks.  Both give
+the same result for a canonical document, and each record is parsed once.
+
+Each parse sits in a
 generator (``explode`` of a one-element array), which Catalyst neither
 collapses into later projections nor copies into pushed-down filters; the
 decoded struct is frozen the same way, so splitting decoded rows from
@@ -45,13 +45,14 @@ def _decode_expressions(value: str):
         raw, v = F.col(value), F.col("_v")
         fast = canonical_order(F.col("_parts")).alias("_fast")
         slow = F.col("_fast").isNull()
+        parse = F.when(slow, F.try_parse_json(raw))
         lists = F.when(slow, decode_lists(v, raw)).alias("_lists")
         order = (
             F.when(slow, decode_order(v, raw, F.col("_lists")))
             .otherwise(decoded_canonical(F.col("_fast")))
             .alias("_d")
         )
-        _BUILT[key] = (canonical_parts(v).alias("_parts"), fast, lists, order)
+        _BUILT[key] = (canonical_parts(raw), fast, parse, lists, order)
     return _BUILT[key]
 
 
@@ -77,11 +78,11 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the ``decoded`` struct (order, problem flags, reason) to every record."""
     records = spread(records)
     cols = records.columns
-    parts, fast, lists, order = _decode_expressions(value)
-    parsed = records.select(*cols, F.explode(F.array(F.try_parse_json(F.col(value)))).alias("_v"))
-    typed = parsed.select(*cols, "_v", parts)
-    checked = typed.select(*cols, "_v", fast)
-    listed = checked.select(*cols, "_v", "_fast", lists)
+    parts, fast, parse, lists, order = _decode_expressions(value)
+    typed = records.select(*cols, F.explode(F.array(parts)).alias("_parts"))
+    checked = typed.select(*cols, fast)
+    parsed = checked.select(*cols, "_fast", F.explode(F.array(parse)).alias("_v"))
+    listed = parsed.select(*cols, "_v", "_fast", lists)
     decoded = listed.select(*cols, order)
     return decoded.select(*cols, F.explode(F.array("_d")).alias(DECODED))
 

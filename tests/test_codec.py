@@ -164,6 +164,8 @@ def test_round_trip_is_stable_apart_from_the_twelve_hour_loss(spark):
 
 
 def test_decoding_parses_each_record_once(spark):
+    # canonical text is read by the typed reader; only other records are
+    # parsed into a variant, by a single conditional parse
     df = spark.createDataFrame([("k", BASE)], "key string, value string")
     typed = codec.ingest_orders(df)
     plan = typed._jdf.queryExecution().optimizedPlan().toString()
