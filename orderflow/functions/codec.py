@@ -194,8 +194,9 @@ def decode_order(v: Column, raw: Column, lists: Column) -> Column:
     """Step 2 of decoding: the typed order plus every problem flag.
 
     Returns ``struct(order, null_payload, malformed, unknown, bad_enum,
-    bad_value, defaulted, reason)`` where ``reason`` is the first quarantine
-    reason that applies, or null for a decodable record.
+    bad_value, defaulted, reason, canonical)`` where ``reason`` is the first
+    quarantine reason that applies, or null for a decodable record, and
+    ``canonical`` tells records read by the canonical fast path.
     """
     null_payload = raw.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
@@ -249,6 +250,7 @@ def decode_order(v: Column, raw: Column, lists: Column) -> Column:
         bad_value.alias("bad_value"),
         defaulted.alias("defaulted"),
         reason.alias("reason"),
+        F.lit(False).alias("canonical"),
     )
 
 
@@ -406,4 +408,5 @@ def decoded_canonical(order: Column) -> Column:
         false.alias("bad_value"),
         false.alias("defaulted"),
         F.lit(None).cast("string").alias("reason"),
+        F.lit(True).alias("canonical"),
     )

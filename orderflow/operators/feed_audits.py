@@ -51,7 +51,8 @@ def wire_field_audit(records: DataFrame) -> DataFrame:
         code(d["unknown"], UNKNOWN_FIELD),
         code(d["bad_enum"], BAD_ENUM),
         code(d["bad_value"], BAD_VALUE),
-        code(duplicate_keys(F.col("value")), "DUPLICATE_FIELD"),
+        # a canonical text holds every key once; only other texts are re-read
+        code(~d["canonical"] & duplicate_keys(F.col("value")), "DUPLICATE_FIELD"),
         code(d["defaulted"], "DEFAULTED"),
         code(order["id"].isNull(), "NULL_ID"),
         code(~F.col("key").eqNullSafe(order["id"]), "KEY_MISMATCH"),
