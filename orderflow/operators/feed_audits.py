@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.codec import (
     BAD_ENUM,
+    CANONICAL_MAX_LENGTH,
+    CANONICAL_TEXT,
     BAD_VALUE,
     MALFORMED_JSON,
     NULL_PAYLOAD,
@@ -72,8 +74,11 @@ def wire_field_audit(records: DataFrame) -> DataFrame:
 def unknown_field_census(records: DataFrame) -> DataFrame:
     """(level, field) of unexpected field names and how many distinct records hold each."""
     distinct = dedupe_positions(records)
-    v = F.try_parse_json(F.col("value"))
-    parsed = distinct.select(*WIRE_POSITION, F.explode(F.array(v)).alias("v"))
+    # a canonical text holds only the expected names, so only others are parsed
+    raw = F.col("value")
+    canonical = (F.length(raw) <= CANONICAL_MAX_LENGTH) & raw.rlike(CANONICAL_TEXT)
+    others = distinct.where(~F.coalesce(canonical, F.lit(False)))
+    parsed = others.select(*WIRE_POSITION, F.explode(F.array(F.try_parse_json(raw))).alias("v"))
 
     def keys(x):
         return F.map_keys(F.try_variant_get(x, "$", "map<string,variant>"))
