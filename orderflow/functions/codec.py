@@ -1,9 +1,16 @@
 """JSON codec of the channel wire format, as Spark column expressions.
 
-Decoding parses each record once into a VARIANT (``try_parse_json``) and
-reads every field from it, so that an *absent* key (which takes the wire
-default) can be told from an explicit ``null`` (which stays null), unknown
-keys are seen at every level and wrong types are caught before any cast.
+Two decoders give the same result wherever both apply:
+
+* the *canonical* decoder recognises, by one regular expression on the text,
+  a compact document with every key once in declaration order, no nulls,
+  enum names, plain numbers and wire dates, and reads it with a typed
+  ``from_json`` (see ``canonical_parts`` / ``canonical_order``);
+* the *full* decoder parses any other record once into a VARIANT
+  (``try_parse_json``) and reads every field from it, so that an *absent*
+  key (which takes the wire default) can be told from an explicit ``null``
+  (which stays null), unknown keys are seen at every level and wrong types
+  are caught before any cast.
 
 Wire rules:
 
@@ -301,7 +308,7 @@ def encode_order(id_: Column, amount: Column, order_date: Column, trackings: Col
     return F.to_json(doc, {"ignoreNullFields": "false"})
 
 
-# Fast path for canonical documents: compact JSON as the channel writers
+# The canonical decoder: compact JSON as the channel writers
 # emit it, every key present once in declaration order, strings without
 # escapes or control characters, plain numbers with at most 20 integer
 # digits and 18 decimals, enum names, dates in the wire pattern.  Such a text
@@ -346,35 +353,21 @@ def canonical_parts(raw: Column) -> Column:
 
 
 def canonical_order(parts: Column) -> Column:
-    """The typed order of a canonical document whose values need no default,
-    enum ordinal, lenient date or null handling; null otherwise."""
+    """The typed order of a canonical text; null when the typed read failed
+    or a date is not valid in the strict reading (such as 31-02 or hour 00),
+    which leaves the record to the full decoder.  Presence, non-null values
+    and enum names are guaranteed by the text pattern."""
     t = parts["t"]
     trackings, payments = t["trackings"], t["payments"]
 
     def complete(values, n):
         return F.size(F.array_compact(values)) == n
 
-    def only(values, names):
-        return F.size(F.array_except(values, F.array(*[F.lit(x) for x in names]))) == 0
-
-    n_t, n_p = F.size(trackings), F.size(payments)
     clean = (
-        t["id"].isNotNull()
-        & t["amount"].isNotNull()
+        t["amount"].isNotNull()
         & parts["order_date"].isNotNull()
-        & trackings.isNotNull()
-        & payments.isNotNull()
-        & complete(trackings, n_t)
-        & complete(trackings["orderId"], n_t)
-        & complete(trackings["state"], n_t)
-        & complete(parts["tracking_times"], n_t)
-        & only(trackings["state"], STATES)
-        & complete(payments, n_p)
-        & complete(payments["orderId"], n_p)
-        & complete(payments["amount"], n_p)
-        & complete(payments["type"], n_p)
-        & complete(parts["payment_times"], n_p)
-        & only(payments["type"], PAYMENT_TYPES)
+        & complete(parts["tracking_times"], F.size(trackings))
+        & complete(parts["payment_times"], F.size(payments))
     )
     order = F.struct(
         t["id"].alias("id"),
