@@ -18,18 +18,6 @@ from orderflow.functions.history import last_state
 from orderflow.operators import codec
 from orderflow.schema import AMOUNT, CHANNELS, WIRE_POSITION
 
-STATUS_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("topic", StringType()),
-        StructField("record_offset", LongType()),
-        StructField("record_ts", TimestampType()),
-        StructField("amount", AMOUNT),
-        StructField("entries", IntegerType()),
-        StructField("last_state", StringType()),
-    ]
-)
-
 CURRENT = "_current"
 
 # What the status table stores: the id and the whole comparable record, so
@@ -91,11 +79,6 @@ def status_rows(reduced: DataFrame) -> DataFrame:
     )
 
 
-def merge_status(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The status table after merging new candidates into the stored rows."""
-    return reduce_status(stored.select("id", CURRENT).unionByName(candidates.select("id", CURRENT)))
-
-
 def decoded_status_candidates(records: DataFrame) -> DataFrame:
     """Status candidates of the decodable records (redeliveries are harmless:
     a repeated record cannot change a maximum)."""

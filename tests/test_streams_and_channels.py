@@ -243,3 +243,19 @@ def test_staged_queries_run_side_by_side(spark, small, scratch):
             query.stop()
     streamed = stream_lifecycle.read_staged_channels(spark, run)
     assert bag(streamed) == bag(streams.lifecycle_staged_stream(spark, small))
+
+
+def test_each_stage_sink_holds_its_trace_and_rejections(spark, small):
+    from orderflow.operators import stages as stage_ops
+    from orderflow.session import new_run_folder
+    from orderflow.sources.tables import read_table_stream
+
+    run = new_run_folder(spark, "staged-test")
+    stream_lifecycle.run_staged(spark, read_table_stream(spark, small, "order_docs"), run, clock_column(None, spark))
+    for stage in stage_ops.STAGES:
+        outcomes = stream_lifecycle.read_outcomes(spark, stream_lifecycle.stage_folder(run, stage))
+        trace = stream_lifecycle.trace_rows(outcomes)
+        assert trace.count() == stream_lifecycle.completed_rows(outcomes).count()
+        assert {r["label"] for r in trace.select("label").distinct().collect()} <= {stage.label}
+        rejected = stream_lifecycle.rejected_rows(outcomes)
+        assert {r["stage"] for r in rejected.select("stage").distinct().collect()} <= {stage.name}
