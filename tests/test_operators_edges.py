@@ -47,3 +47,32 @@ def test_compaction_keeps_every_record_in_fewer_files(spark, data_dir, tmp_path)
     files = [f for f in os.listdir(target) if f.endswith(".parquet")]
     assert len(files) < 50
     assert as_multiset(out.collect()) == as_multiset(wire.collect())
+
+
+def test_one_key_with_a_third_of_the_feed(spark, data_dir, tmp_path):
+    from orderflow.sources.channels import PART, append_channel
+
+    wire = read_table(spark, os.path.join(data_dir, "sf0.001"), "order_wire")
+    n = wire.count()
+    # made-up load-test records: one key re-sent at new offsets of one partition
+    hot = (
+        spark.range(n // 2)
+        .select(
+            F.lit("orders").alias("topic"),
+            F.lit(0).alias("topic_part"),
+            (F.col("id") + 10**9).alias("record_offset"),
+            F.timestamp_seconds(F.lit(1725148800) + F.col("id")).alias("record_ts"),
+            F.lit("HOT").alias("key"),
+            F.lit('{"id":"HOT","amount":1,"orderDate":"01-09-2024 10:00:00","trackings":[],"payments":[]}').alias("value"),
+        )
+    )
+    skewed = wire.unionByName(hot)
+    top = feed.hot_keys_top(skewed).collect()
+    assert top[0]["key"] == "HOT" and top[0]["records"] == n // 2
+    assert abs(top[0]["share"] - (n // 2) / (n + n // 2)) < 1e-9
+    hitters = {r["key"]: r["est_records"] for r in feed.heavy_hitter_keys_approx(skewed).collect()}
+    assert hitters["HOT"] == n // 2
+    path = str(tmp_path / "channel")
+    append_channel(skewed.select("key", "value"), path)
+    parts = spark.read.parquet(path).where(F.col("key") == "HOT").select(PART).distinct().count()
+    assert parts == 1 and spark.read.parquet(path).count() == n + n // 2
