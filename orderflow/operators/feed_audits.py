@@ -1,10 +1,10 @@
 """Quality audits of the channel feed: every problem of every record, schema
 drift, key mismatches and codec round trips.
 
-Redeliveries (copies at one channel position) count once: records are
-reduced to one per (topic, topic_part, record_offset) before decoding.  The
-promise of the feed is that copies are identical, so any copy may stand for
-the position; ``dedupe_positions`` keeps the first by its full content.
+Redeliveries (copies at one channel position) count once.  Copies at one
+position are identical, so each audit decodes every record where it is read
+(no shuffle) and only then keeps one result per position: the shuffle
+carries the position and a small result, never the raw JSON text.
 """
 
 from __future__ import annotations
@@ -29,19 +29,18 @@ from orderflow.operators.gates import requested_first
 from orderflow.schema import ORDER_FIELDS, ORDER_KEYS, PAYMENT_KEYS, TRACKING_KEYS, WIRE_POSITION
 
 
-def dedupe_positions(records: DataFrame) -> DataFrame:
-    """One record per channel position (redelivered copies dropped).
+def dedupe_positions(rows: DataFrame) -> DataFrame:
+    """One row per channel position (results of redelivered copies dropped).
 
-    ``dropDuplicates`` on the position keeps one row per key with a partial
-    (map-side) aggregation, so a position's copies are reduced before the
-    shuffle.
+    ``dropDuplicates`` on the position keeps one row per position with a
+    partial (map-side) aggregation, so copies are reduced before the shuffle.
     """
-    return records.dropDuplicates(WIRE_POSITION)
+    return rows.dropDuplicates(WIRE_POSITION)
 
 
 def wire_field_audit(records: DataFrame) -> DataFrame:
     """All problems of each distinct record as a sorted list of codes."""
-    decoded = decode_records(dedupe_positions(records))
+    decoded = decode_records(records)
     d = F.col(DECODED)
     order = d["order"]
     trackings, payments = order["trackings"], order["payments"]
@@ -68,16 +67,15 @@ def wire_field_audit(records: DataFrame) -> DataFrame:
         .when(d["malformed"], F.array(F.lit(MALFORMED_JSON)))
         .otherwise(F.array_sort(F.filter(codes, lambda c: c.isNotNull())))
     )
-    return decoded.select(*WIRE_POSITION, problems.alias("problems"))
+    return dedupe_positions(decoded.select(*WIRE_POSITION, problems.alias("problems")))
 
 
 def unknown_field_census(records: DataFrame) -> DataFrame:
     """(level, field) of unexpected field names and how many distinct records hold each."""
-    distinct = dedupe_positions(records)
     # a canonical text holds only the expected names, so only others are parsed
     raw = F.col("value")
     canonical = (F.length(raw) <= CANONICAL_MAX_LENGTH) & raw.rlike(CANONICAL_TEXT)
-    others = distinct.where(~F.coalesce(canonical, F.lit(False)))
+    others = records.where(~F.coalesce(canonical, F.lit(False)))
     parsed = others.select(*WIRE_POSITION, F.explode(F.array(F.try_parse_json(raw))).alias("v"))
 
     def keys(x):
@@ -96,26 +94,24 @@ def unknown_field_census(records: DataFrame) -> DataFrame:
         unexpected("tracking", element_keys("$.trackings"), TRACKING_KEYS),
         unexpected("payment", element_keys("$.payments"), PAYMENT_KEYS),
     )
-    return (
-        parsed.select(F.explode(found).alias("f"))
-        .groupBy(F.col("f.level").alias("level"), F.col("f.field").alias("field"))
-        .agg(F.count(F.lit(1)).alias("records"))
+    per_record = parsed.select(*WIRE_POSITION, F.explode(found).alias("f")).distinct()
+    return per_record.groupBy(F.col("f.level").alias("level"), F.col("f.field").alias("field")).agg(
+        F.count(F.lit(1)).alias("records")
     )
 
 
 def key_mismatch_report(records: DataFrame) -> DataFrame:
     """Decodable distinct records whose key is not the decoded id (null-safe, exact)."""
-    decoded = decode_records(dedupe_positions(records))
+    decoded = decode_records(records)
     d = F.col(DECODED)
-    return decoded.where(d["reason"].isNull() & ~F.col("key").eqNullSafe(d["order"]["id"])).select(
-        *WIRE_POSITION, "key", d["order"]["id"].alias("id")
-    )
+    mismatched = decoded.where(d["reason"].isNull() & ~F.col("key").eqNullSafe(d["order"]["id"]))
+    return dedupe_positions(mismatched.select(*WIRE_POSITION, "key", d["order"]["id"].alias("id")))
 
 
 def wire_roundtrip_check(records: DataFrame) -> DataFrame:
     """Distinct decodable records whose export, decoded and exported again,
     differs from the first export.  The expected result is empty."""
-    decoded = decode_records(dedupe_positions(records))
+    decoded = decode_records(records)
     d = F.col(DECODED)
     first = decoded.where(d["reason"].isNull()).select(
         *WIRE_POSITION,
@@ -125,6 +121,7 @@ def wire_roundtrip_check(records: DataFrame) -> DataFrame:
     again = decode_records(first)
     a = F.col(DECODED)
     second = encode_order(*[a["order"][f] for f in ORDER_FIELDS])
-    return again.select(*WIRE_POSITION, F.col("value").alias("first"), second.alias("second")).where(
+    differing = again.select(*WIRE_POSITION, F.col("value").alias("first"), second.alias("second")).where(
         ~F.col("first").eqNullSafe(F.col("second"))
     )
+    return dedupe_positions(differing)
