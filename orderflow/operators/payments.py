@@ -127,15 +127,19 @@ def top_orders_by_amount(docs: DataFrame, top: int = 100) -> DataFrame:
 def duplicate_ids(docs: DataFrame) -> DataFrame:
     """(channel, id) occurring in several rows: rows and distinct versions.
 
-    Identical rows are first collapsed with a count, so exact copies of a hot
-    id are reduced map-side before the per-id count.
+    Rows are first counted per (channel, id), a shuffle of two short
+    columns.  Whole rows are compared only for the ids that repeat: a semi
+    join (broadcast by the planner when that set is small) selects them, and
+    identical rows collapse map-side before the per-id count of versions.
     """
-    cols = [c for c in docs.columns]
-    versions = docs.where(F.col("id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        versions.groupBy("channel", "id")
-        .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("rows") > 1)
+    keyed = docs.where(F.col("id").isNotNull())
+    repeated = (
+        keyed.groupBy("channel", "id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    )
+    candidates = keyed.join(repeated.select("channel", "id"), ["channel", "id"], "left_semi")
+    versions = candidates.groupBy(*docs.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return versions.groupBy("channel", "id").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
 
 
