@@ -259,3 +259,22 @@ def test_each_stage_sink_holds_its_trace_and_rejections(spark, small):
         assert {r["label"] for r in trace.select("label").distinct().collect()} <= {stage.label}
         rejected = stream_lifecycle.rejected_rows(outcomes)
         assert {r["stage"] for r in rejected.select("stage").distinct().collect()} <= {stage.name}
+
+
+def test_stream_dedupe_keeps_positions_once_across_restarts(spark, small, scratch):
+    from orderflow.schema import ORDER_WIRE
+    from orderflow.streaming import feeds
+
+    wire = read_table(spark, small, "order_wire")
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def run_once():
+        finish(feeds.start_dedupe(spark.readStream.schema(ORDER_WIRE).parquet(landing), out, ckpt))
+
+    wire.write.mode("append").parquet(landing)
+    run_once()
+    wire.write.mode("append").parquet(landing)  # every record delivered again after the restart
+    run_once()
+    result = spark.read.parquet(out)
+    assert result.count() == wire.dropDuplicates(["topic", "topic_part", "record_offset"]).count()
+    assert result.groupBy("topic", "topic_part", "record_offset").count().where("count > 1").count() == 0
