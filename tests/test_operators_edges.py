@@ -76,3 +76,18 @@ def test_one_key_with_a_third_of_the_feed(spark, data_dir, tmp_path):
     append_channel(skewed.select("key", "value"), path)
     parts = spark.read.parquet(path).where(F.col("key") == "HOT").select(PART).distinct().count()
     assert parts == 1 and spark.read.parquet(path).count() == n + n // 2
+
+
+def test_payments_before_order_on_made_up_documents(spark):
+    from decimal import Decimal
+
+    from orderflow.operators import payments
+    from orderflow.schema import ORDER_DOCS
+
+    placed = dt.datetime(2024, 9, 1, 12, tzinfo=dt.timezone.utc)
+    early, late = placed - dt.timedelta(seconds=90), placed + dt.timedelta(hours=1)
+    # made-up documents: one early payment, one late, one null element, one without a time
+    pays = [("a", early, Decimal(1), "PIX"), ("a", late, Decimal(2), "PIX"), None, ("a", None, Decimal(3), "PIX")]
+    rows = [("orders", "a", "a", Decimal(6), placed, [], pays), ("orders", "b", "b", Decimal(1), None, [], pays)]
+    out = payments.payments_before_order(spark.createDataFrame(rows, ORDER_DOCS)).collect()
+    assert [(r["id"], r["position"], r["early_us"]) for r in out] == [("a", 0, 90_000_000)]
