@@ -76,6 +76,34 @@ def payment_shortfall(docs: DataFrame) -> DataFrame:
     )
 
 
+def payment_reconciliation(outcomes: DataFrame) -> DataFrame:
+    """Payments against amounts per lifecycle outcome.
+
+    ``outcomes`` holds documents with an ``outcome`` column (``completed`` or
+    the stage that rejected the row).  Paid is the sum of the non-null payment
+    amounts, 0 for a null or empty list; rows without an amount cannot be
+    compared.  The payment stage only asks for a non-empty list, so the
+    ``completed`` row sizes what it lets through unreconciled.  One aggregate
+    over a handful of groups, pre-aggregated map-side.
+    """
+    paid = F.coalesce(_sum_amounts(F.col("payments")), F.lit(0).cast(AMOUNT_TYPE))
+    gap = (F.col("amount") - F.col("paid")).cast(AMOUNT_TYPE)
+    zero = F.lit(0).cast(AMOUNT_TYPE)
+    return (
+        outcomes.select("outcome", "amount", paid.alias("paid"))
+        .groupBy("outcome")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("amount").alias("comparable"),
+            F.count(F.when(F.col("paid") != F.col("amount"), 1)).alias("mismatched"),
+            F.count(F.when(F.col("paid") < F.col("amount"), 1)).alias("underpaid"),
+            F.count(F.when(F.col("paid") > F.col("amount"), 1)).alias("overpaid"),
+            F.coalesce(F.sum(F.when(gap > 0, gap)), zero).cast(AMOUNT_TYPE).alias("shortfall_total"),
+            F.coalesce(F.sum(F.when(gap < 0, -gap)), zero).cast(AMOUNT_TYPE).alias("excess_total"),
+        )
+    )
+
+
 def foreign_payment_refs(docs: DataFrame) -> DataFrame:
     """Payment elements naming another order than their document (null-safe)."""
     lines = docs.select("channel", "id", F.posexplode("payments").alias("position", "p"))

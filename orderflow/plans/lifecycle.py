@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import gates, stages
+from orderflow.operators import gates, payments, stages
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
 from orderflow.sources.channels import append_channel, read_channel_folder
 from orderflow.sources.tables import channel_docs, read_table
@@ -58,6 +58,19 @@ def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments against amounts of ``orders`` rows, by the outcome of one run.
+
+    ``outcome`` is ``completed`` or the stage that rejected the row; the
+    counts and totals tell how much unreconciled money the lifecycle passes on.
+    """
+    annotated = stages.annotate(_entry_docs(spark, folder), F.current_timestamp())
+    outcomes = annotated.select(
+        F.coalesce(F.col(stages.STAGE), F.lit("completed")).alias("outcome"), "amount", "payments"
+    )
+    return payments.payment_reconciliation(outcomes)
+
+
 def lifecycle_fail_fast(spark: SparkSession, folder: str, clock: ClockLike = None) -> DataFrame:
     """Completed orders, failing the job on any row the stages cannot process.
 
