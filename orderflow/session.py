@@ -11,6 +11,9 @@
   pinned session-wide with the ``orderflow.clock`` setting.
 * Jobs that write folders (channels, checkpoints, status tables) place them
   under the shared folder named by ``spark.checkpoint.dir``.
+* Stateful streams keep their state in RocksDB (on local disk, checkpointed to
+  the shared folder) rather than on the executor heap, unless the cluster or
+  the session already names a state store provider.
 """
 
 from __future__ import annotations
@@ -23,6 +26,11 @@ from pyspark.sql import functions as F
 
 CLOCK_SETTING = "orderflow.clock"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Spark's built-in state store providers: the default (heap) and RocksDB.
+HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 ClockLike = Column | _dt.datetime | str | None
 
 
@@ -34,6 +42,20 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless a provider was chosen already.
+
+    State that grows with the feed (every channel position ever seen) does not
+    fit the executor heap at scale.  A query records its provider in its
+    checkpoint, so a restarted query keeps the provider it started with.
+    """
+    if spark.sparkContext.getConf().contains(STATE_STORE_SETTING):
+        return
+    if spark.conf.get(STATE_STORE_SETTING) != HEAP_STATE_STORE:
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+
+
 def clock_column(clock: ClockLike = None, spark: SparkSession | None = None) -> Column:
     """Return the timestamp column used to stamp appended history entries.
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from orderflow.operators import codec, feed_lifecycle, status
 from orderflow.schema import KEYED_ORDER, KEYED_ORDER_COLUMNS, ORDER_FIELDS, WIRE_POSITION
+from orderflow.session import use_disk_state_store
 from orderflow.sources.status_table import merge_into_status_table
 from orderflow.streaming.runner import with_trigger
 
@@ -68,8 +69,10 @@ def start_dedupe(records: DataFrame, out: str, checkpoint: str, available_now=Tr
     """Drop redelivered records, keeping each channel position once.
 
     The state holds the positions seen so far (no watermark: copies may
-    arrive arbitrarily far apart), checkpointed across restarts.
+    arrive arbitrarily far apart), checkpointed across restarts; it grows
+    with the feed, so it lives in RocksDB (see ``use_disk_state_store``).
     """
+    use_disk_state_store(records.sparkSession)
     rows = records.dropDuplicates(WIRE_POSITION).select(
         "topic", "topic_part", "record_offset", "record_ts", "key", "value"
     )
@@ -96,6 +99,7 @@ def start_hourly_arrivals(
     window's count only grows, so its final value is its greatest written
     count.  Rows behind the watermark are dropped by Spark.
     """
+    use_disk_state_store(records.sparkSession)
     counts = (
         records.withWatermark("record_ts", delay)
         .groupBy("topic", F.window("record_ts", "1 hour"))

@@ -1,10 +1,19 @@
-"""Session helpers: clocks and run folders."""
+"""Session helpers: clocks, run folders and the state store choice."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderflow.session import CLOCK_SETTING, clock_column, new_run_folder, shared_folder
+from orderflow.session import (
+    CLOCK_SETTING,
+    HEAP_STATE_STORE,
+    ROCKSDB_STATE_STORE,
+    STATE_STORE_SETTING,
+    clock_column,
+    new_run_folder,
+    shared_folder,
+    use_disk_state_store,
+)
 
 
 def value_of(spark, column):
@@ -33,3 +42,16 @@ def test_session_setting_pins_the_default_clock(spark):
 def test_run_folders_are_fresh_and_under_the_shared_folder(spark):
     a, b = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert a != b and a.startswith(shared_folder(spark)) and "/orderflow/job/" in a
+
+
+def test_state_store_is_rocksdb_unless_already_chosen(spark):
+    before = spark.conf.get(STATE_STORE_SETTING)
+    try:
+        spark.conf.set(STATE_STORE_SETTING, "com.example.ChosenProvider")
+        use_disk_state_store(spark)
+        assert spark.conf.get(STATE_STORE_SETTING) == "com.example.ChosenProvider"
+        spark.conf.set(STATE_STORE_SETTING, HEAP_STATE_STORE)
+        use_disk_state_store(spark)
+        assert spark.conf.get(STATE_STORE_SETTING) == ROCKSDB_STATE_STORE
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, before)

@@ -278,3 +278,5 @@ def test_stream_dedupe_keeps_positions_once_across_restarts(spark, small, scratc
     result = spark.read.parquet(out)
     assert result.count() == wire.dropDuplicates(["topic", "topic_part", "record_offset"]).count()
     assert result.groupBy("topic", "topic_part", "record_offset").count().where("count > 1").count() == 0
+    with open(f"{ckpt}/offsets/1") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
