@@ -12,8 +12,9 @@
 * Jobs that write folders (channels, checkpoints, status tables) place them
   under the shared folder named by ``spark.checkpoint.dir``.
 * Stateful streams keep their state in RocksDB (on local disk, checkpointed to
-  the shared folder) rather than on the executor heap, unless the cluster or
-  the session already names a state store provider.
+  the shared folder) rather than on the executor heap, unless the cluster
+  configuration names a state store provider or the session names one other
+  than Spark's default.
 """
 
 from __future__ import annotations
@@ -45,9 +46,12 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def use_disk_state_store(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless a provider was chosen already.
 
-    State that grows with the feed (every channel position ever seen) does not
-    fit the executor heap at scale.  A query records its provider in its
-    checkpoint, so a restarted query keeps the provider it started with.
+    A provider named in the cluster's configuration, or a non-default one set
+    on the session, is kept; a session value equal to Spark's default cannot
+    be told from no choice and is replaced.  State that grows with the feed
+    (every channel position ever seen) does not fit the executor heap at
+    scale.  A query records its provider in its checkpoint, so a restarted
+    query keeps the provider it started with.
     """
     if spark.sparkContext.getConf().contains(STATE_STORE_SETTING):
         return
