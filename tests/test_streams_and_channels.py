@@ -76,10 +76,13 @@ def test_stream_dedupe_equals_batch_dedupe(spark, small):
     assert bag(streams.stream_dedupe_redeliveries(spark, small)) == bag(feed.dedupe_redeliveries(spark, small))
 
 
-def test_stream_hourly_with_short_delay_never_exceeds_batch(spark, small):
+def test_stream_hourly_with_short_delay_never_exceeds_batch(spark, small, scratch):
     exact = {(r["topic"], r["hour"]): r["records"] for r in feed.hourly_arrivals(spark, small).collect()}
-    short = streams.stream_hourly_arrivals(spark, small, delay="1 minute").collect()
+    run = f"{scratch}/hourly"
+    short = streams.stream_hourly_arrivals(spark, small, delay="1 minute", run=run).collect()
     assert all(r["records"] <= exact[(r["topic"], r["hour"])] for r in short)
+    with open(f"{run}/checkpoint/offsets/0") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
 
 
 def test_status_stream_equals_batch_upsert_and_replay_changes_nothing(spark, small, scratch):
