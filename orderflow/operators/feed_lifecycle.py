@@ -67,3 +67,28 @@ def feed_rejections(outcomes: DataFrame, extra: list[str] | None = None) -> Data
 def feed_trace(outcomes: DataFrame, last: int = stages.LAST, single: bool = False, extra=None) -> DataFrame:
     """Trace rows of the decoded records (records failing ingest emit none)."""
     return stages.trace(outcomes.where(F.col(stages.STAGE).isNull() | (F.col(stages.STAGE) != INGEST)), last, extra, single)
+
+
+def redelivery_fanout(outcomes: DataFrame) -> DataFrame:
+    """Completed outputs per channel partition, counting redeliveries.
+
+    The stages do not deduplicate, so every delivery of a record that
+    completes yields one more completed order downstream.  Per partition:
+    distinct positions, records delivered, positions that complete, completed
+    outputs and the outputs beyond one per position.  Copies of a position
+    collapse in a map-side partial aggregate before any shuffle.
+    """
+    completed = (F.col(OUTCOME) == "completed").cast("int")
+    per_position = outcomes.groupBy("topic_part", "record_offset").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.max(completed).alias("completed")
+    )
+    return (
+        per_position.groupBy("topic_part")
+        .agg(
+            F.count(F.lit(1)).alias("positions"),
+            F.sum("deliveries").cast("long").alias("records"),
+            F.sum("completed").cast("long").alias("completed_positions"),
+            F.sum(F.col("deliveries") * F.col("completed")).cast("long").alias("completed_outputs"),
+        )
+        .withColumn("duplicate_outputs", F.col("completed_outputs") - F.col("completed_positions"))
+    )

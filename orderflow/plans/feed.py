@@ -204,6 +204,14 @@ def stage_trace_from_feed(spark: SparkSession, folder: str, clock: ClockLike = N
     return feed_lifecycle.feed_trace(outcomes, extra=["topic_part", "record_offset"])
 
 
+def redelivery_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed orders emitted more than once per partition of the ``orders``
+    channel because redelivered records run through the stages again."""
+    configure_session(spark)
+    outcomes = feed_lifecycle.feed_outcomes(channel_records(spark, folder, "orders"), F.current_timestamp())
+    return feed_lifecycle.redelivery_fanout(outcomes)
+
+
 def daily_outcomes(spark: SparkSession, folder: str, clock: ClockLike = None) -> DataFrame:
     """Outcomes of the ``orders`` channel records per UTC day of record time:
     completed or ``stage:reason``, with counts, to watch rejections over time."""
