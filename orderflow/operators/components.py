@@ -11,10 +11,11 @@ jumping, entirely as DataFrame joins and aggregations:
    remaining distance on long chains;
 4. repeat until no label changes.
 
-Each round's labels are checkpointed (reliable checkpoint in
+The labels of each step are checkpointed (reliable checkpoint in
 ``spark.checkpoint.dir``), so lineage stays short and a lost executor costs
-at most one round.  A hub order that many payments name is a skewed join
-key, which adaptive execution splits.
+at most one step.  It also means that both sides of every join are plain
+tables, not aggregates: a hub order that many payments name, or the label of
+a giant component, is a skewed join key that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -35,34 +36,30 @@ def payment_link_edges(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(id, component)`` where component is the smallest id of its component."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` where component is the smallest id of its component.
+
+    ``edges`` has the ends ``a`` and ``b``; rounds go on until no label
+    changes.
+    """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     both = both.checkpoint()
-    labels = both.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label"
-        )
-        spread = offers.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
+    nearest = both.groupBy("src").agg(F.min("dst").alias("dst"))
+    labels = nearest.select(F.col("src").alias("id"), F.least("src", "dst").alias("label")).checkpoint()
+    while True:
+        offers = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
+        spread = offers.unionByName(labels).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
         jumped = (
             spread.alias("v")
-            .join(spread.alias("l"), F.col("v.label") == F.col("l.id"), "left")
+            .join(spread.alias("l"), F.col("v.label") == F.col("l.id"))
             .select(F.col("v.id").alias("id"), F.least(F.col("v.label"), F.col("l.label")).alias("label"))
         ).checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where("label != old")
         labels = jumped
-        if changed == 0:
+        if changed.isEmpty():
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def payment_link_components(docs: DataFrame) -> DataFrame:
