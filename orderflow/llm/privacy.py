@@ -245,7 +245,8 @@ def mask(docs: DataFrame) -> DataFrame:
     """
     masked = learn(stored(add_candidates(docs.select("doc_id", "text")).drop("text"), "personal_data"))
     names = F.create_map(*[F.lit(x) for pair in MASKS.items() for x in pair])
-    found = select_spans(add_candidates(docs), masked)
+    rows = docs.select(F.struct("*").alias("_row"), "text")
+    found = select_spans(add_candidates(rows), masked)
 
     def step(state: Column, span: Column) -> Column:
         new = span["start"] >= state["at"]
@@ -264,4 +265,5 @@ def mask(docs: DataFrame) -> DataFrame:
         step,
         lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text"))),
     )
-    return found.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text"))).select(*docs.columns)
+    text = F.when(F.size("spans") > 0, text).otherwise(F.col("text"))
+    return found.select(*[(text if name == "text" else F.col("_row")[name]).alias(name) for name in docs.columns])

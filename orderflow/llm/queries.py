@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import leaks, main_text, packing, privacy, quality, similar, urls, warc
+from orderflow.llm import leaks, main_text, packing, privacy, quality, repeats, similar, suffixes, urls, warc
 from orderflow.llm.stored import stored
 from orderflow.session import new_run_folder
 
@@ -70,6 +70,12 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(table(spark, folder, "documents")).select("doc_id", *columns)
 
 
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without strings of 50 bytes that an earlier document has."""
+    kept = suffixes.remove_repeated_bytes(table(spark, folder, "documents"), 50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages to web archives and list the records found there."""
     warc.use_warc(spark)
@@ -95,6 +101,12 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without runs of 35 words that occur more than once."""
+    kept = repeats.remove_repeats(table(spark, folder, "documents"), 35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = main_text.extract_main_text(table(spark, folder, "pages"))

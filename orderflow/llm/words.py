@@ -55,10 +55,11 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
 def mix(codes: np.ndarray) -> np.ndarray:
     """Spread every bit of the codes over all bits (one to one)."""
     codes = codes ^ (codes >> np.uint64(30))
-    codes = codes * np.uint64(0xBF58476D1CE4E5B9)
+    codes *= np.uint64(0xBF58476D1CE4E5B9)
     codes ^= codes >> np.uint64(27)
     codes *= np.uint64(0x94D049BB133111EB)
-    return codes ^ (codes >> np.uint64(31))
+    codes ^= codes >> np.uint64(31)
+    return codes
 
 
 def run_codes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -69,6 +70,23 @@ def run_codes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(found + (ends - starts).astype(np.uint64))
 
 
+def window_codes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A code for every run of ``length`` codes, as :func:`run_codes` gives it."""
+    if len(codes) < length:
+        return codes[:0]
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power(_BASE, len(codes)), out=sums[1:])
+    found = sums[length:] - sums[:-length]
+    found *= _power(_INVERSE, len(found))
+    found += np.uint64(length)
+    return mix(found)
+
+
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A code for each byte, to be put together by :func:`run_codes`."""
+    return _BYTE_CODES[data]
+
+
 @dataclass
 class Words:
     """Words of several texts: ``begin[i]:begin[i+1]`` are those of text i."""
@@ -116,7 +134,7 @@ def find_words(texts: pa.Array, ends_word: np.ndarray = WHITE_SPACE, lower: bool
     ends = offsets[1:][np.diff(offsets) > 0] - 1
     last[ends] = word[ends]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(data, start, end, np.searchsorted(start, offsets), run_codes(_BYTE_CODES[data], start, end))
+    return Words(data, start, end, np.searchsorted(start, offsets), run_codes(byte_codes(data), start, end))
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
