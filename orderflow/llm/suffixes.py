@@ -36,6 +36,8 @@ PLACE_BITS = 21
 
 EXCERPTS = "bucket int, shard string, text binary, sizes binary, excerpt binary, doc_ids binary, places binary"
 
+_PACKING = pa.Codec("zstd")
+
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -154,10 +156,10 @@ class _Strings:
                 {
                     "bucket": int(bucket[a]),
                     "shard": shard,
-                    "text": self.data[ranges(first[own], sizes)].tobytes(),
+                    "text": _PACKING.compress(self.data[ranges(first[own], sizes)].tobytes(), asbytes=True),
                     "sizes": sizes.astype("<u2").tobytes(),
                     "excerpt": (np.cumsum(fresh[a:b]) - 1).astype("<u4").tobytes(),
-                    "doc_ids": doc_ids[a:b].astype("<i8").tobytes(),
+                    "doc_ids": _PACKING.compress(doc_ids[a:b].astype("<i8").tobytes(), asbytes=True),
                     "places": first[a:b].astype("<u4").tobytes(),
                 }
             )
@@ -171,17 +173,24 @@ def _joined(rows: pa.Table, column: str, kind: str) -> tuple[np.ndarray, np.ndar
     return np.concatenate(parts), np.array([len(part) for part in parts])
 
 
+def _unpacked(rows: pa.Table, column: str, kind: str, sizes: list[int]) -> np.ndarray:
+    """A compressed column's numbers; ``sizes`` has the bytes of each row."""
+    parts = zip(rows[column].to_pylist(), sizes)
+    return np.frombuffer(b"".join([_PACKING.decompress(part, size, asbytes=True) for part, size in parts]), kind)
+
+
 def repeated_spans(rows: pa.Table, size: int) -> pa.Table:
     """For each row of excerpts, the spans of its shard that an earlier document has."""
-    text, _ = _joined(rows, "text", np.uint8)
     sizes, in_row = _joined(rows, "sizes", "<u2")
     sizes = sizes.astype(np.int64)
+    ends = np.cumsum(sizes)[np.cumsum(in_row) - 1]
+    text = _unpacked(rows, "text", np.uint8, np.diff(ends, prepend=0).tolist())
     excerpt, places_in_row = _joined(rows, "excerpt", "<u4")
     excerpt = excerpt + np.repeat(np.cumsum(in_row) - in_row, places_in_row)
     begin = np.cumsum(sizes) - sizes
     _, one, same = np.unique(run_codes(byte_codes(text), begin, begin + sizes), return_index=True, return_inverse=True)
     text, sizes, excerpt = text[ranges(begin[one], sizes[one])], sizes[one], same[excerpt]
-    doc_ids, _ = _joined(rows, "doc_ids", "<i8")
+    doc_ids = _unpacked(rows, "doc_ids", "<i8", (8 * places_in_row).tolist())
     places, _ = _joined(rows, "places", "<u4")
     begin = np.cumsum(sizes) - sizes
     end = np.repeat(begin + sizes, sizes)
