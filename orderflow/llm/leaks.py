@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.words import NOT_ALPHANUMERIC, Words, find_words, ranges, run_codes, slices
+from orderflow.llm.words import NOT_ALPHANUMERIC, Words, among, bit_table, find_words, ranges, run_codes, slices
 
 SHINGLE = 3
 """Words in a shingle."""
@@ -65,35 +65,20 @@ class Index:
         best = best[np.unique(window[best], return_index=True)[1]]
         best = best[np.argsort(code[best], kind="stable")]
         self.window, self.place, self.key = window[best], place[best], code[best]
-        self.bits = _bits(self.key)
-
-
-def _bits(codes: np.ndarray) -> np.ndarray:
-    bits = np.zeros(1 << 20, bool)
-    bits[codes & np.uint64(len(bits) - 1)] = True
-    return bits
-
-
-def _among(codes: np.ndarray, sought: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Places of the codes that are among the sorted ``sought``."""
-    maybe = np.flatnonzero(bits[codes & np.uint64(len(bits) - 1)])
-    if not len(maybe) or not len(sought):
-        return maybe[:0]
-    at = np.minimum(np.searchsorted(sought, codes[maybe]), len(sought) - 1)
-    return maybe[sought[at] == codes[maybe]]
+        self.bits = bit_table(self.key)
 
 
 def _count_shingles(docs: DataFrame, index: Index) -> dict[int, int]:
     """How often the documents hold each of the items' shingles."""
     sought = np.unique(index.shingles()[2])
-    sizes, bits = index.sizes, _bits(sought)
+    sizes, bits = index.sizes, bit_table(sought)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(batch["text"], NOT_ALPHANUMERIC, lower=True)
             for size in sizes:
                 codes = shingle_codes(words, size)[1]
-                codes, counts = np.unique(codes[_among(codes, sought, bits)], return_counts=True)
+                codes, counts = np.unique(codes[among(codes, sought, bits)], return_counts=True)
                 yield pa.record_batch([codes.astype(np.int64), counts], names=["code", "n"])
 
     counted = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -105,7 +90,7 @@ def _search(words: Words, index: Index) -> tuple[np.ndarray, np.ndarray]:
     found, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for size in index.sizes:
         first, codes = shingle_codes(words, size)
-        at = _among(codes, index.key, index.bits)
+        at = among(codes, index.key, index.bits)
         low = np.searchsorted(index.key, codes[at], "left")
         counts = np.searchsorted(index.key, codes[at], "right") - low
         entry = ranges(low, counts)

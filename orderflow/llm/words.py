@@ -82,6 +82,22 @@ def window_codes(codes: np.ndarray, length: int) -> np.ndarray:
     return mix(found)
 
 
+def bit_table(codes: np.ndarray) -> np.ndarray:
+    """Marks for the low bits of the codes, to rule most others out."""
+    bits = np.zeros(1 << 20, bool)
+    bits[codes & np.uint64(len(bits) - 1)] = True
+    return bits
+
+
+def among(codes: np.ndarray, sought: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Places of the codes that are among the sorted ``sought``."""
+    maybe = np.flatnonzero(bits[codes & np.uint64(len(bits) - 1)])
+    if not len(maybe) or not len(sought):
+        return maybe[:0]
+    at = np.minimum(np.searchsorted(sought, codes[maybe]), len(sought) - 1)
+    return maybe[sought[at] == codes[maybe]]
+
+
 def byte_codes(data: np.ndarray) -> np.ndarray:
     """A code for each byte, to be put together by :func:`run_codes`."""
     return _BYTE_CODES[data]
