@@ -188,6 +188,21 @@ def _list(x: Column, decode) -> Column:
     )
 
 
+def parse_listed(raw: Column) -> Column:
+    """Parse a text as the first element of a list that an end mark closes.
+
+    Spark's parser ignores what follows a complete value; inside a list,
+    anything after the value is an error or one more element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"end"]')))
+
+
+def only_value(listed: Column) -> Column:
+    """The value of :func:`parse_listed`; null unless it is the text's only one."""
+    alone = F.try_variant_get(listed, "$[1]", "string").eqNullSafe("end") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def decode_lists(v: Column, raw: Column) -> Column:
     """Step 1 of decoding: the element structs of both lists (kept apart so the
     list work is done once even though step 2 reads it several times)."""
@@ -328,9 +343,8 @@ _PAYMENT = (
 CANONICAL_TEXT = (
     r'^\{"id":' + _STR + r',"amount":' + _NUM + r',"orderDate":' + _DATE
     + r',"trackings":\[(?:' + _TRACKING + r"(?:," + _TRACKING + r")*+)?\]"
-    + r',"payments":\[(?:' + _PAYMENT + r"(?:," + _PAYMENT + r")*+)?\]\}$"
+    + r',"payments":\[(?:' + _PAYMENT + r"(?:," + _PAYMENT + r")*+)?\]\}\z"
 )
-CANONICAL_MAX_LENGTH = 8192
 CANONICAL_TYPE = (
     f"struct<id:string,amount:{AMOUNT_TYPE},orderDate:string,"
     "trackings:array<struct<orderId:string,time:string,state:string>>,"
@@ -348,8 +362,7 @@ def canonical_parts(raw: Column) -> Column:
         F.transform(typed["trackings"]["time"], strict_wire_date).alias("tracking_times"),
         F.transform(typed["payments"]["time"], strict_wire_date).alias("payment_times"),
     )
-    canonical = (F.length(raw) <= CANONICAL_MAX_LENGTH) & raw.rlike(CANONICAL_TEXT)
-    return F.when(canonical, parts)
+    return F.when(raw.rlike(CANONICAL_TEXT), parts)
 
 
 def canonical_order(parts: Column) -> Column:

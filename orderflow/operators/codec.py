@@ -27,6 +27,8 @@ from orderflow.functions.codec import (
     decode_order,
     decoded_canonical,
     encode_order,
+    only_value,
+    parse_listed,
 )
 from orderflow.schema import ORDER_FIELDS
 
@@ -45,7 +47,7 @@ def _decode_expressions(value: str):
         raw, v = F.col(value), F.col("_v")
         fast = canonical_order(F.col("_parts")).alias("_fast")
         slow = F.col("_fast").isNull()
-        parse = F.when(slow, F.try_parse_json(raw))
+        parse = F.when(slow, parse_listed(raw))
         lists = F.when(slow, decode_lists(v, raw)).alias("_lists")
         order = (
             F.when(slow, decode_order(v, raw, F.col("_lists")))
@@ -56,32 +58,20 @@ def _decode_expressions(value: str):
     return _BUILT[key]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch over the cluster's cores before CPU-heavy work.
+def decode_records(records: DataFrame, value: str = "value", partitions: int | None = None) -> DataFrame:
+    """Add the ``decoded`` struct (order, problem flags, reason) to every record.
 
-    A scan yields one partition per file split, and a Parquet row group is
-    never split, so a table stored as a few large row groups is read by a
-    few tasks.  When the input has fewer partitions than the default
-    parallelism its rows are dealt round-robin over that many partitions;
-    inputs that already have enough partitions (any large table) are left
-    alone, so no shuffle is added at scale.
+    ``partitions`` deals the records to that many tasks first, for tables
+    stored as a few large row groups, which a scan reads in as few tasks.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add the ``decoded`` struct (order, problem flags, reason) to every record."""
-    records = spread(records)
+    if partitions:
+        records = records.repartition(partitions)
     cols = records.columns
     parts, fast, parse, lists, order = _decode_expressions(value)
     typed = records.select(*cols, F.explode(F.array(parts)).alias("_parts"))
     checked = typed.select(*cols, fast)
-    parsed = checked.select(*cols, "_fast", F.explode(F.array(parse)).alias("_v"))
+    listed = checked.select(*cols, "_fast", F.explode(F.array(parse)).alias("_listed"))
+    parsed = listed.select(*cols, "_fast", F.explode(F.array(only_value(F.col("_listed")))).alias("_v"))
     listed = parsed.select(*cols, "_v", "_fast", lists)
     decoded = listed.select(*cols, order)
     return decoded.select(*cols, F.explode(F.array("_d")).alias(DECODED))

@@ -126,11 +126,14 @@ def late_arrivals(records: DataFrame, lag_seconds: int = 3600, block: int = 100_
 
 
 def sample_feed(records: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+    """Each channel position with probability ``fraction``.
 
-    Reproducible for the same seed and input files.
+    Drawn by a seeded hash of the position, so the same records give the same
+    sample however they are stored; copies of a position are drawn together.
     """
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed).select(*RECORD_COLUMNS)
+    parts = 1_000_000
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *WIRE_POSITION), F.lit(parts))
+    return records.where(drawn < round(fraction * parts)).select(*RECORD_COLUMNS)
 
 
 def records_after(records: DataFrame, committed: DataFrame) -> DataFrame:

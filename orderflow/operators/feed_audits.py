@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.codec import (
     BAD_ENUM,
-    CANONICAL_MAX_LENGTH,
     CANONICAL_TEXT,
     BAD_VALUE,
     MALFORMED_JSON,
@@ -22,6 +21,8 @@ from orderflow.functions.codec import (
     UNKNOWN_FIELD,
     duplicate_keys,
     encode_order,
+    only_value,
+    parse_listed,
 )
 from orderflow.functions.history import has_elements, missing_first_entry
 from orderflow.operators.codec import DECODED, decode_records
@@ -74,9 +75,9 @@ def unknown_field_census(records: DataFrame) -> DataFrame:
     """(level, field) of unexpected field names and how many distinct records hold each."""
     # a canonical text holds only the expected names, so only others are parsed
     raw = F.col("value")
-    canonical = (F.length(raw) <= CANONICAL_MAX_LENGTH) & raw.rlike(CANONICAL_TEXT)
-    others = records.where(~F.coalesce(canonical, F.lit(False)))
-    parsed = others.select(*WIRE_POSITION, F.explode(F.array(F.try_parse_json(raw))).alias("v"))
+    others = records.where(~F.coalesce(raw.rlike(CANONICAL_TEXT), F.lit(False)))
+    listed = others.select(*WIRE_POSITION, F.explode(F.array(parse_listed(raw))).alias("_listed"))
+    parsed = listed.select(*WIRE_POSITION, F.explode(F.array(only_value(F.col("_listed")))).alias("v"))
 
     def keys(x):
         return F.map_keys(F.try_variant_get(x, "$", "map<string,variant>"))

@@ -155,26 +155,20 @@ def top_orders_by_amount(docs: DataFrame, top: int = 100) -> DataFrame:
 def duplicate_ids(docs: DataFrame) -> DataFrame:
     """(channel, id) occurring in several rows: rows and distinct versions.
 
-    Rows are first counted per (channel, id), a shuffle of two short
-    columns.  Whole rows are compared only for the ids that repeat: a semi
-    join (broadcast by the planner when that set is small) selects them, and
-    identical rows collapse map-side before the per-id count of versions.
+    Equal rows collapse before each shuffle, so the rows of a hot id never
+    meet in one task unless they all differ, and then only as counts.
     """
-    keyed = docs.where(F.col("id").isNotNull())
-    repeated = (
-        keyed.groupBy("channel", "id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
-    )
-    candidates = keyed.join(repeated.select("channel", "id"), ["channel", "id"], "left_semi")
-    versions = candidates.groupBy(*docs.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return versions.groupBy("channel", "id").agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")
+    versions = docs.where(F.col("id").isNotNull()).groupBy(*docs.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        versions.groupBy("channel", "id")
+        .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
+        .where(F.col("rows") > 1)
     )
 
 
 def orphan_payments(headers: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment lines whose order_id matches no header (exact comparison)."""
-    ids = headers.select("order_id").distinct()
-    return payments.join(ids, "order_id", "left_anti").select(
+    return payments.join(headers.select("order_id"), "order_id", "left_anti").select(
         "order_id", "pay_seq", "paid_at", "amount", "pay_type"
     )
 

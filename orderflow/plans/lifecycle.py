@@ -161,14 +161,15 @@ def enter_mid_lifecycle(spark: SparkSession, folder: str, clock: ClockLike = Non
     return stages.run_stages(docs, clock_column(clock, spark), entry)
 
 
-def history_prefix_check(spark: SparkSession, folder: str) -> DataFrame:
+def history_prefix_check(spark: SparkSession, folder: str, clock: ClockLike = None) -> DataFrame:
     """Rows where a stage did more than append one entry to the history.
 
     Every row of ``orders`` .. ``deliveries`` runs through the one stage
     reading its channel.  For each row that stage passes on, the output must
     keep id, amount, orderDate and payments, be one entry longer, and hold
     the input history as an exact prefix (null entries equal null entries).
-    Rejected rows are not checked.  The expected result is empty.
+    A row that fails is listed once, with its first problem.  Rejected rows
+    are not checked.  The expected result is empty.
     """
     configure_session(spark)
     docs = read_table(spark, folder, "order_docs").where(
@@ -176,31 +177,27 @@ def history_prefix_check(spark: SparkSession, folder: str) -> DataFrame:
     )
     docs = docs.withColumn("_in", F.struct("id", "amount", "orderDate", "trackings", "payments"))
     entry = stages.entry_seq_of(F.col("channel"))
-    annotated = stages.annotate(docs, F.current_timestamp(), entry, stages.LAST)
-    # a row passes its own stage unless that very stage rejects it
-    own = annotated.where(
-        F.col(stages.REASON).isNull() | (F.col(stages.REJECT_SEQ) > F.col(stages.ENTRY))
-    ).withColumn(stages.REASON, F.lit(None).cast("string"))
-    out = stages.passed(own, extra=["channel", "_in"])
-    old, new = F.col("_in.trackings"), F.slice(F.col("trackings"), 1, F.size("_in.trackings") + 1)
+    annotated = stages.annotate(docs, clock_column(clock, spark), entry, stages.LAST, single=True)
+    return _history_problems(stages.passed(annotated, extra=["channel", "_in"]))
+
+
+def _history_problems(out: DataFrame) -> DataFrame:
+    """Orders whose fields are not those of ``_in`` with one more history entry."""
+    old, new = F.col("_in.trackings"), F.col("trackings")
     one_longer = F.size(new) == F.size(old) + 1
     prefix = F.when(F.size(old) == 0, F.lit(True)).otherwise(
         F.slice(new, 1, F.greatest(F.size(old), F.lit(1))).eqNullSafe(old)
     )
-    unchanged = (
-        F.col("id").eqNullSafe(F.col("_in.id"))
-        & F.col("amount").eqNullSafe(F.col("_in.amount"))
-        & F.col("orderDate").eqNullSafe(F.col("_in.orderDate"))
-        & F.col("payments").eqNullSafe(F.col("_in.payments"))
-    )
-    checks = F.array(
-        F.when(~F.coalesce(one_longer, F.lit(False)), F.lit("NOT_ONE_ENTRY_LONGER")),
-        F.when(~F.coalesce(prefix, F.lit(False)), F.lit("NOT_A_PREFIX")),
-        F.when(~unchanged, F.lit("FIELDS_CHANGED")),
-    )
-    return out.select(
-        "channel", F.col("_in.id").alias("id"), F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("problem")
+    unchanged = F.lit(True)
+    for name in ("id", "amount", "orderDate", "payments"):
+        unchanged &= F.col(name).eqNullSafe(F.col("_in")[name])
+    problem = (
+        F.when(~F.coalesce(one_longer, F.lit(False)), "NOT_ONE_ENTRY_LONGER")
+        .when(~F.coalesce(prefix, F.lit(False)), "NOT_A_PREFIX")
+        .when(~unchanged, "FIELDS_CHANGED")
     )
+    checked = out.select("channel", F.col("_in.id").alias("id"), problem.alias("problem"))
+    return checked.where(F.col("problem").isNotNull())
 
 
 # Single-row operators exposed as jobs over every order_docs row.

@@ -36,12 +36,16 @@ def read_table_stream(
     max_files_per_trigger: int | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Streaming read of the table files ``<name>.parquet`` found in ``folder``."""
+    """Streaming read of one table, stored as a file or as a folder of files.
+
+    The path is a pattern that only the table matches: a stream accepts a
+    single file only as the match of a pattern.
+    """
     schema = schema or TABLES[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def channel_docs(spark: SparkSession, folder: str, channel: str) -> DataFrame:
