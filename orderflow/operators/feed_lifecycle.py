@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from orderflow.functions.codec import encode_order
 from orderflow.operators import stages
 from orderflow.operators.codec import DECODED, decode_records
 from orderflow.schema import ORDER_FIELDS
@@ -92,3 +94,64 @@ def redelivery_fanout(outcomes: DataFrame) -> DataFrame:
         )
         .withColumn("duplicate_outputs", F.col("completed_outputs") - F.col("completed_positions"))
     )
+
+
+PASSED = "passed"
+REJECTED = "rejected"
+STEP = StructType(
+    [StructField("label", StringType()), StructField("entries", IntegerType()), StructField("state", StringType())]
+)
+# One row per record read.  Passed records stand as in the next channel;
+# rejected ones as they came.  ``steps`` are the stages that passed it on.
+RESULT = StructType(
+    [
+        StructField("key", StringType()),
+        StructField("value", StringType()),
+        StructField("id", StringType()),
+        StructField("stage", StringType()),
+        StructField("reason", StringType()),
+        StructField("steps", ArrayType(STEP)),
+        StructField("kind", StringType()),
+    ]
+)
+
+
+def result_rows(outcomes: DataFrame, entry: int = 0, last: int = stages.LAST) -> DataFrame:
+    """Outcomes of stages ``entry``..``last`` as rows of ``RESULT``."""
+    done = F.col(stages.REASON).isNull()
+    document = encode_order(
+        F.col("id"), F.col("amount"), F.col("orderDate"), F.col(stages.NEW_TRACKINGS), F.col("payments")
+    )
+    steps = [
+        F.struct(
+            F.lit(s.label).alias("label"),
+            (F.size("trackings") + s.seq - entry + 1).cast("int").alias("entries"),
+            F.lit(s.state).alias("state"),
+        )
+        for s in stages.STAGES[entry : last + 1]
+    ]
+    count = F.when(done, F.lit(len(steps))).otherwise(F.greatest(F.col(stages.REJECT_SEQ) - entry, F.lit(0)))
+    return outcomes.select(
+        F.when(done, F.col("id")).otherwise(F.col("key")).alias("key"),
+        F.when(done, document).otherwise(F.col("value")).alias("value"),
+        "id",
+        F.col(stages.STAGE).alias("stage"),
+        F.col(stages.REASON).alias("reason"),
+        F.slice(F.array(*steps), F.lit(1), count).alias("steps"),
+        F.when(done, F.lit(PASSED)).otherwise(F.lit(REJECTED)).alias("kind"),
+    )
+
+
+def passed_records(results: DataFrame) -> DataFrame:
+    """Keyed JSON records of the next channel."""
+    return results.where(F.col("kind") == PASSED).select("key", "value")
+
+
+def rejected_records(results: DataFrame) -> DataFrame:
+    """Rejected records as they came, with stage and reason."""
+    return results.where(F.col("kind") == REJECTED).select("stage", "reason", "key", "value")
+
+
+def trace_rows(results: DataFrame) -> DataFrame:
+    """One row per record and stage that passed it on."""
+    return results.select("id", F.inline("steps")).select("label", F.col("id").alias("key"), "id", "entries", "state")

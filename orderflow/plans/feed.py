@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.wire_dates import parse_wire_date
-from orderflow.operators import codec, feed, feed_audits, feed_lifecycle, stages
+from orderflow.operators import codec, feed, feed_audits, feed_lifecycle, feed_repair, stages
 from orderflow.schema import CHANNELS
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
-from orderflow.sources.channels import append_channel
+from orderflow.sources.channels import replace_channel
 from orderflow.sources.tables import channel_records, read_table
+from orderflow.sources.versions import committed, stored_once
 
 
 def _wire(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +145,8 @@ def lifecycle_batch_from_feed(
     Decodes every record once, runs the six stages and writes, under a fresh
     run folder (or ``out``): the outcome table, the ``completed`` channel as
     keyed wire JSON, the rejected records with stage and reason, and the
-    trace of all six stages.  Returns the completed orders, typed.
+    trace of all six stages.  A run into the same ``out`` replaces what the
+    earlier one wrote.  Returns the completed orders, typed.
     """
     configure_session(spark)
     run = out or new_run_folder(spark, "lifecycle-batch")
@@ -154,7 +156,7 @@ def lifecycle_batch_from_feed(
     outcomes.drop("value").write.mode("overwrite").parquet(f"{run}/outcomes")
     written = spark.read.parquet(f"{run}/outcomes")
     completed = stages.passed(written)
-    append_channel(codec.export_orders(completed), f"{run}/channels/completed")
+    replace_channel(codec.export_orders(completed), f"{run}/channels/completed")
     position = ["topic_part", "record_offset"]
     feed_lifecycle.feed_rejections(written, extra=position).write.mode("overwrite").parquet(f"{run}/rejected")
     feed_lifecycle.feed_trace(written).write.mode("overwrite").parquet(f"{run}/trace")
@@ -220,3 +222,80 @@ def daily_outcomes(spark: SparkSession, folder: str, clock: ClockLike = None) ->
     return outcomes.groupBy(F.to_date("record_ts").alias("day"), feed_lifecycle.OUTCOME).agg(
         F.count(F.lit(1)).alias("records")
     )
+
+
+def blocked_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each channel partition is stuck on a record its stage cannot
+    process, and how many records wait behind it."""
+    records = _wire(spark, folder).where(F.col("topic").isin(*[s.reads for s in stages.STAGES]))
+    entry = stages.entry_seq_of(F.col("topic"))
+    outcomes = feed_lifecycle.feed_outcomes(records, F.current_timestamp(), entry, stages.LAST, single=True)
+    return feed_repair.blocked_partitions(records, feed_repair.fatal_records(outcomes))
+
+
+def unresolved_rejections(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rejected ``orders`` records that no later record of the same key made good."""
+    configure_session(spark)
+    run = out or new_run_folder(spark, "unresolved")
+    outcomes = feed_lifecycle.feed_outcomes(channel_records(spark, folder, "orders"), F.current_timestamp())
+    results = stored_once(feed_repair.record_results(outcomes), f"{run}/results")
+    successes = stored_once(feed_repair.last_successes(results), f"{run}/successes")
+    return feed_repair.unresolved_rejections(results, successes)
+
+
+def change_partition_count(spark: SparkSession, folder: str, partitions: int = 2, out: str | None = None) -> DataFrame:
+    """Copy every channel into one of ``partitions`` partitions and return the
+    records as read back.
+
+    A key goes where the message producer puts it, so later records follow.
+    The copies lie in ``topic=<name>/new_part=<n>`` under a fresh run folder
+    (or ``out``).
+    """
+    path = out or f"{new_run_folder(spark, 'partitions')}/channels"
+    moved = feed_repair.change_partitions(_wire(spark, folder), partitions)
+    moved.hint("rebalance", "topic", "new_part").write.mode("overwrite").partitionBy("topic", "new_part").parquet(path)
+    return spark.read.schema(moved.schema).parquet(path).select(*moved.columns)
+
+
+def run_stage_on_records(spark: SparkSession, folder: str, name: str, out: str, clock: ClockLike = None) -> DataFrame:
+    """Run stage ``name`` over JSON records: those waiting in its channel and
+    those that the stage before wrote under ``out``, if it ran.
+
+    Writes passed records (the next channel) and rejected ones under
+    ``out/stages/<name>``, replacing an earlier run, and returns them all.
+    """
+    configure_session(spark)
+    stage = stages.stage_named(name)
+    records = channel_records(spark, folder, stage.reads).select("key", "value")
+    if stage.seq and committed(spark, stage_results(out, stages.STAGES[stage.seq - 1])):
+        before = read_results(spark, stage_results(out, stages.STAGES[stage.seq - 1]))
+        records = records.unionByName(feed_lifecycle.passed_records(before))
+    outcomes = feed_lifecycle.feed_outcomes(records, clock_column(clock, spark), stage.seq, stage.seq)
+    results = feed_lifecycle.result_rows(outcomes, stage.seq, stage.seq)
+    results.write.mode("overwrite").partitionBy("kind").parquet(stage_results(out, stage))
+    return read_results(spark, stage_results(out, stage))
+
+
+def stage_results(out: str, stage: stages.Stage) -> str:
+    return f"{out}/stages/{stage.name}"
+
+
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """Passed and rejected records written by a lifecycle run over JSON records."""
+    return spark.read.schema(feed_lifecycle.RESULT).parquet(path)
+
+
+def lifecycle_stage_jobs(
+    spark: SparkSession, folder: str, clock: ClockLike = None, out: str | None = None
+) -> DataFrame:
+    """Six batch jobs, one per stage, each reading what the stage before wrote.
+
+    Returns every record written, with its channel.
+    """
+    run = out or new_run_folder(spark, "stage-jobs")
+    written = None
+    for stage in stages.STAGES:
+        results = run_stage_on_records(spark, folder, stage.name, run, clock)
+        records = feed_lifecycle.passed_records(results).select(F.lit(stage.writes).alias("channel"), "key", "value")
+        written = records if written is None else written.unionByName(records)
+    return written

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import gates, payments, stages
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
-from orderflow.sources.channels import append_channel, read_channel_folder
+from orderflow.sources.channels import read_channel_folder, replace_channel
 from orderflow.sources.tables import channel_docs, read_table
 from orderflow.schema import KEYED_ORDER, STATES
 
@@ -103,7 +103,8 @@ def run_stage_job(
 
     Writes the next channel (typed, keyed by id), the trace rows labelled with
     the stage and the rejected rows with reasons under a fresh run folder (or
-    ``out``), and returns the channel as read back.
+    ``out``), and returns the channel as read back.  A run into the same
+    ``out`` replaces what the earlier one wrote.
     """
     stage = stages.stage_named(name)
     annotated = _single_stage(spark, folder, name, clock)
@@ -113,7 +114,7 @@ def run_stage_job(
     outcome_path = f"{run}/outcomes"
     annotated.write.mode("overwrite").parquet(outcome_path)
     outcomes = spark.read.parquet(outcome_path)
-    append_channel(stages.passed(outcomes), f"{run}/channels/{stage.writes}")
+    replace_channel(stages.passed(outcomes), f"{run}/channels/{stage.writes}")
     stages.trace(outcomes, stage.seq).write.mode("overwrite").parquet(f"{run}/trace")
     stages.rejected(outcomes).write.mode("overwrite").parquet(f"{run}/rejected")
     return read_channel_folder(spark, f"{run}/channels/{stage.writes}", KEYED_ORDER)

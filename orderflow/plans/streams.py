@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators import feed_lifecycle
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
 from orderflow.sources.status_table import read_status_table
 from orderflow.sources.tables import read_table_stream
@@ -31,6 +32,28 @@ def lifecycle_fused_stream(spark: SparkSession, folder: str, clock: ClockLike =
     return lifecycle.completed_rows(lifecycle.read_outcomes(spark, f"{run}/outcomes"))
 
 
+def lifecycle_stream_from_feed(
+    spark: SparkSession,
+    folder: str,
+    clock: ClockLike = None,
+    run: str | None = None,
+    broker: str | None = None,
+) -> DataFrame:
+    """JSON records of ``orders`` run to completed as a stream.
+
+    Returns the completed channel's keyed JSON records.  With ``broker`` (its
+    servers) they are sent to its ``completed`` topic too.  Running again with
+    the same ``run`` goes on where the last run ended.
+    """
+    configure_session(spark)
+    run = run or new_run_folder(spark, "feed-stream")
+    results = f"{run}/results"
+    finish(lifecycle.start_from_records(_orders_records_stream(spark, folder), results, f"{run}/checkpoint", clock_column(clock, spark)))
+    if broker:
+        finish(lifecycle.forward_completed(spark, results, broker, "completed", f"{run}/forwarded"))
+    return feed_lifecycle.passed_records(lifecycle.read_record_results(spark, results))
+
+
 def lifecycle_staged_stream(spark: SparkSession, folder: str, clock: ClockLike = None, run: str | None = None) -> DataFrame:
     """Six checkpointed stage queries; returns every record written to a channel."""
     configure_session(spark)

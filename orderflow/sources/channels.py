@@ -29,15 +29,20 @@ def with_channel_partition(df: DataFrame, partitions: int = DEFAULT_PARTITIONS)
     return df.withColumn(PART, F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int"))
 
 
+def _write_channel(df: DataFrame, path: str, partitions: int, mode: str) -> None:
+    keyed = with_channel_partition(df, partitions).hint("rebalance", PART)
+    keyed.write.mode(mode).partitionBy(PART).parquet(path)
+
+
 def append_channel(df: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS) -> None:
     """Append keyed rows to the channel folder at ``path`` (batch)."""
-    (
-        with_channel_partition(df, partitions)
-        .hint("rebalance", PART)
-        .write.mode("append")
-        .partitionBy(PART)
-        .parquet(path)
-    )
+    _write_channel(df, path, partitions, "append")
+
+
+def replace_channel(df: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS) -> None:
+    """Write keyed rows as the whole channel at ``path``, so that a job run
+    again replaces its output instead of doubling it."""
+    _write_channel(df, path, partitions, "overwrite")
 
 
 def start_channel_stream(

@@ -38,12 +38,16 @@ def read_kafka_channel(spark: SparkSession, servers: str, channel: str, streamin
     return _records(reader.format("kafka").options(**kafka_options(servers, channel, extra)).load())
 
 
-def write_kafka_channel(df: DataFrame, servers: str, channel: str, checkpoint: str | None = None):
+def write_kafka_channel(
+    df: DataFrame, servers: str, channel: str, checkpoint: str | None = None, available_now: bool = False
+):
     """Send keyed records (``key``, ``value``) to a channel; a streaming
-    DataFrame starts a query checkpointed at ``checkpoint``."""
+    DataFrame starts a query checkpointed at ``checkpoint``, which runs on or,
+    with ``available_now``, sends what is there and ends."""
     options = {"kafka.bootstrap.servers": servers, "topic": channel}
     records = df.select(F.col("key").cast("string"), F.col("value").cast("string"))
     if df.isStreaming:
-        return records.writeStream.format("kafka").options(**options).option("checkpointLocation", checkpoint).start()
+        writer = records.writeStream.format("kafka").options(**options).option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
     records.write.format("kafka").options(**options).save()
     return None

@@ -1,66 +1,47 @@
-"""The status table on storage, kept as a base plus deltas.
-
-Merging into the status table takes a maximum per order id, which is
-associative, commutative and idempotent.  So a merge only writes its own
-reduced rows as a *delta* (``delta=<n>``), costing the size of the batch,
-not of the table; reading reduces the latest *base* (``base=<n>``) and the
-deltas after it in one aggregation.  Every ``compact_every`` deltas the
-merge also writes a new base.  Rewriting version ``n`` (a replayed batch)
-writes the same rows again, so replays change nothing.
-"""
+"""The status table and the status history on storage (see ``merged_table``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.operators import status
+from orderflow.operators import status, status_history
+from orderflow.sources.merged_table import MergedTable
 from orderflow.sources.versions import complete_versions, version_path, write_version
 
-BASE = "base"
-DELTA = "delta"
-
 
-def _stored(spark: SparkSession, table: str, upto: int | None = None, base_below: int | None = None) -> DataFrame:
-    """The latest base (below ``base_below`` when given) plus the deltas after
-    it up to ``upto``, unreduced."""
-    bases = [
-        b
-        for b in complete_versions(spark, table, BASE)
-        if (upto is None or b <= upto) and (base_below is None or b < base_below)
-    ]
-    base = bases[-1] if bases else None
-    paths = [version_path(table, base, BASE)] if base is not None else []
-    paths += [
-        version_path(table, d, DELTA)
-        for d in complete_versions(spark, table, DELTA)
-        if (base is None or d > base) and (upto is None or d <= upto)
-    ]
-    if not paths:
-        return spark.createDataFrame([], status.STORED_SCHEMA)
-    return spark.read.schema(status.STORED_SCHEMA).parquet(*paths)
+def status_table(path: str) -> MergedTable:
+    """One row per order id: its latest record."""
+    return MergedTable(path, status.STORED_SCHEMA, status.reduce_status)
 
 
 def merge_into_status_table(
-    spark: SparkSession,
-    table: str,
-    candidates: DataFrame,
-    version: int | None = None,
-    compact_every: int = 16,
-) -> int:
-    """Merge status candidates into ``table`` as delta ``version`` (default:
-    one past the latest) and return the version written."""
-    if version is None:
-        known = complete_versions(spark, table, DELTA) + complete_versions(spark, table, BASE)
-        version = max(known) + 1 if known else 0
-    write_version(status.reduce_status(candidates.select("id", status.CURRENT)), table, version, DELTA)
-    bases = [b for b in complete_versions(spark, table, BASE) if b < version]
-    pending = [d for d in complete_versions(spark, table, DELTA) if d <= version and (not bases or d > bases[-1])]
-    if len(pending) >= compact_every:
-        compacted = status.reduce_status(_stored(spark, table, upto=version, base_below=version))
-        write_version(compacted, table, version, BASE)
-    return version
+    table: str, candidates: DataFrame, writer: str | None = None, number: int = 0, compact_every: int = 16
+) -> None:
+    """Merge status candidates into ``table`` (see :meth:`MergedTable.merge`)."""
+    status_table(table).merge(candidates.select("id", status.CURRENT), writer, number, compact_every)
 
 
 def read_status_table(spark: SparkSession, table: str) -> DataFrame:
     """The current status rows: one per order id."""
-    return status.status_rows(status.reduce_status(_stored(spark, table)))
+    return status.status_rows(status_table(table).read(spark))
+
+
+def merge_into_history(table: str, candidates: DataFrame, writer: str | None = None, number: int = 0) -> None:
+    """Merge records into the history at ``table`` and write its periods anew.
+
+    The moments of all records are kept, because a late record may split a
+    period already written.  Readers see the new periods once they are
+    complete, and the old ones until then.
+    """
+    moments = MergedTable(f"{table}/moments", status.STORED_SCHEMA, status_history.reduce_moments)
+    moments.merge(candidates.select("id", status.CURRENT), writer, number)
+    spark = candidates.sparkSession
+    versions = complete_versions(spark, f"{table}/periods")
+    periods = status_history.periods(moments.read(spark))
+    write_version(periods, f"{table}/periods", versions[-1] + 1 if versions else 0)
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """The latest complete periods of the history at ``table``."""
+    latest = complete_versions(spark, f"{table}/periods")[-1]
+    return spark.read.schema(status_history.PERIODS).parquet(version_path(f"{table}/periods", latest))

@@ -24,20 +24,22 @@ def version_path(path: str, version: int, kind: str = "version") -> str:
     return f"{path.rstrip('/')}/{kind}={version:012d}"
 
 
+def committed_names(spark: SparkSession, path: str, kind: str) -> list[str]:
+    """Names ``n`` of the committed folders ``<path>/<kind>=<n>``, ascending."""
+    fs, markers = _fs(spark, f"{path.rstrip('/')}/{kind}=*/_SUCCESS")
+    found = fs.globStatus(markers) or []
+    return sorted(status.getPath().getParent().getName()[len(kind) + 1 :] for status in found)
+
+
 def complete_versions(spark: SparkSession, path: str, kind: str = "version") -> list[int]:
     """Committed versions of ``kind`` under ``path``, ascending."""
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    versions = []
-    prefix = f"{kind}="
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[len(prefix):]))
-    return sorted(versions)
+    return sorted(int(name) for name in committed_names(spark, path, kind))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 def write_version(df: DataFrame, path: str, version: int, kind: str = "version") -> None:
@@ -50,3 +52,15 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job wrote ``path`` to its end."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, to be used several times."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,7 +12,7 @@ from orderflow.operators import codec, feed_lifecycle, status
 from orderflow.schema import KEYED_ORDER, KEYED_ORDER_COLUMNS, ORDER_FIELDS, WIRE_POSITION
 from orderflow.session import use_disk_state_store
 from orderflow.sources.status_table import merge_into_status_table
-from orderflow.streaming.runner import with_trigger
+from orderflow.streaming.runner import query_id, with_trigger
 
 KIND = "kind"
 DECODED = "decoded"
@@ -127,12 +127,14 @@ def start_status(records: DataFrame, table: str, checkpoint: str, available_now=
     """Keep the status table current from a record stream.
 
     Each micro-batch decodes its records and merges them into the status
-    table as delta ``batch_id``.  The merge is a per-id maximum, so the
-    query needs no state store, and a replayed batch rewrites the same delta.
+    table under the query's id and the batch id.  The merge is a per-id
+    maximum, so the query needs no state store, and a replayed batch replaces
+    its own merge.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into_status_table(batch.sparkSession, table, status.decoded_status_candidates(batch), version=batch_id)
+        writer = query_id(batch.sparkSession, checkpoint)
+        merge_into_status_table(table, status.decoded_status_candidates(batch), writer, batch_id)
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()

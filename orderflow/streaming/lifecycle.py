@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderflow.operators import stages
+from orderflow.operators import feed_lifecycle, stages
 from orderflow.schema import KEYED_ORDER, KEYED_ORDER_COLUMNS
+from orderflow.sources.kafka import write_kafka_channel
 from orderflow.sources.versions import ensure_folder
 from orderflow.streaming.runner import finish, with_trigger
 
@@ -190,3 +191,39 @@ def start_trace(
     rows = stages.trace(stages.annotate(source, clock))
     writer = rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()
+
+
+def start_from_records(
+    records: DataFrame,
+    out: str,
+    checkpoint: str,
+    clock: Column,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Run all six stages over a stream of JSON records.
+
+    One file sink takes every record's result: completed records as keyed
+    JSON, rejected ones with stage and reason, and the stages each one passed.
+    They are committed together, so read them with ``read_record_results``.
+    """
+    results = feed_lifecycle.result_rows(feed_lifecycle.feed_outcomes(records, clock))
+    return start_outcome_sink(results, out, checkpoint, available_now, interval)
+
+
+def read_record_results(spark: SparkSession, out: str) -> DataFrame:
+    """Committed results (see ``feed_lifecycle.passed_records``, ``rejected_records``, ``trace_rows``)."""
+    return spark.read.schema(feed_lifecycle.RESULT).parquet(out)
+
+
+def forward_completed(
+    spark: SparkSession, out: str, servers: str, channel: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Send the completed records of ``start_from_records`` to a message broker.
+
+    A query of its own, so the broker may be down without holding up the
+    lifecycle.  A batch repeated after a failure may be sent twice.
+    """
+    ensure_folder(spark, out)
+    results = spark.readStream.schema(feed_lifecycle.RESULT).parquet(out)
+    return write_kafka_channel(feed_lifecycle.passed_records(results), servers, channel, checkpoint, available_now)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -22,3 +25,8 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     if error is not None:
         raise error
     return query
+
+
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id a checkpointed query keeps over restarts; a new checkpoint has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]

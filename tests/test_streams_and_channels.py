@@ -106,8 +106,8 @@ def test_status_picks_latest_record_with_channel_tie_break(spark, scratch):
     rows = [("orders", 0, 5, t, "a", doc), ("frauds", 0, 1, t, "a", doc), ("payments", 0, 0, t - dt.timedelta(hours=1), "a", doc)]
     records = spark.createDataFrame(rows, "topic string, topic_part int, record_offset bigint, record_ts timestamp, key string, value string")
     table = f"{scratch}/t"
-    merge_into_status_table(spark, table, decoded_status_candidates(records.where("topic = 'payments'")))
-    merge_into_status_table(spark, table, decoded_status_candidates(records))
+    merge_into_status_table(table, decoded_status_candidates(records.where("topic = 'payments'")))
+    merge_into_status_table(table, decoded_status_candidates(records))
     out = read_status_table(spark, table).collect()
     assert [(r["topic"], r["record_offset"]) for r in out] == [("frauds", 1)]
 
@@ -186,8 +186,8 @@ def test_status_table_compaction_keeps_the_merge(spark, small, scratch):
     table = f"{scratch}/compacting"
     parts = [records.where(F.col("topic_part") == p) for p in range(6)]
     for version, part in enumerate(parts):
-        merge_into_status_table(spark, table, decoded_status_candidates(part), version=version, compact_every=2)
-    merge_into_status_table(spark, table, decoded_status_candidates(parts[3]), version=3, compact_every=2)
+        merge_into_status_table(table, decoded_status_candidates(part), "parts", version, compact_every=2)
+    merge_into_status_table(table, decoded_status_candidates(parts[3]), "parts", 3, compact_every=2)
     assert bag(read_status_table(spark, table)) == expected
 
 
