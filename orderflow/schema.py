@@ -89,6 +89,14 @@ ORDER_PAYMENTS = StructType(
     ]
 )
 
+ORDER_CHARGEBACKS = StructType(
+    [
+        StructField("order_id", StringType()),
+        StructField("reported_at", TimestampType()),
+        StructField("reason", StringType()),
+    ]
+)
+
 # Lifecycle states in ordinal order (ordinal = position, used by the wire format).
 STATES = (
     "REQUESTED",

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.schema import ORDER_DOCS, ORDER_HEADERS, ORDER_PAYMENTS, ORDER_WIRE
+from orderflow.schema import ORDER_CHARGEBACKS, ORDER_DOCS, ORDER_HEADERS, ORDER_PAYMENTS, ORDER_WIRE
 
 TABLES: dict[str, StructType] = {
     "order_wire": ORDER_WIRE,
     "order_docs": ORDER_DOCS,
     "order_headers": ORDER_HEADERS,
     "order_payments": ORDER_PAYMENTS,
+    "order_chargebacks": ORDER_CHARGEBACKS,
 }
 
 
