@@ -34,8 +34,8 @@ def redelivered_records(records: DataFrame) -> DataFrame:
 
 
 def dedupe_redeliveries(records: DataFrame) -> DataFrame:
-    """Each channel position once, with all its columns."""
-    return records.dropDuplicates(WIRE_POSITION).select(*RECORD_COLUMNS)
+    """Each channel position once, with all its columns (copies are equal in all of them)."""
+    return records.select(*RECORD_COLUMNS).distinct()
 
 
 def channel_depth(records: DataFrame) -> DataFrame:
@@ -98,10 +98,9 @@ def late_arrivals(records: DataFrame, lag_seconds: int = 3600, block: int = 100_
     blocks comes from a small per-block summary, so no window holds more
     than ``block`` rows.
     """
-    distinct = records.dropDuplicates(WIRE_POSITION).select(*WIRE_POSITION, "record_ts")
     blk = F.floor(F.col("record_offset") / F.lit(block))
     part = ["topic", "topic_part"]
-    with_block = distinct.withColumn("_blk", blk)
+    with_block = records.select(*WIRE_POSITION, "record_ts", blk.alias("_blk"))
     summary = with_block.groupBy(*part, "_blk").agg(F.max("record_ts").alias("_blk_max"))
     before_blocks = summary.select(
         *part,
@@ -110,12 +109,12 @@ def late_arrivals(records: DataFrame, lag_seconds: int = 3600, block: int = 100_
         .over(Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"),
     )
-    within = with_block.withColumn(
-        "_run",
-        F.max("record_ts").over(
-            Window.partitionBy(*part, "_blk").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
+    in_block = Window.partitionBy(*part, "_blk").orderBy("record_offset")
+    within = with_block.select(
+        "*",
+        F.max("record_ts").over(in_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_run"),
+        F.lag("record_offset").over(in_block).alias("_previous"),
+    ).where(F.col("_previous").isNull() | (F.col("_previous") != F.col("record_offset")))
     prior = within.join(before_blocks, [*part, "_blk"]).withColumn(
         "_prior", F.greatest("_run", "_before")
     )

@@ -12,7 +12,7 @@ from orderflow.schema import KEYED_ORDER, KEYED_ORDER_COLUMNS, ORDER_WIRE
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
 from orderflow.sources.channels import append_channel, read_channel_folder
 from orderflow.sources.tables import channel_docs, read_table
-from orderflow.sources.versions import complete_versions, version_path, write_version
+from orderflow.sources.versions import complete_versions, stored_bytes, version_path, write_version
 
 
 def write_channel(spark: SparkSession, folder: str, channel: str = "orders", out: str | None = None) -> DataFrame:
@@ -37,6 +37,7 @@ def export_partitioned_by_date(
     completed = stages.run_lifecycle(channel_docs(spark, folder, "orders"), clock_column(clock, spark))
     (
         completed.withColumn("day", F.to_date("orderDate"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -46,23 +47,45 @@ def export_partitioned_by_date(
     return spark.read.schema(schema).parquet(path).select("day", *KEYED_ORDER_COLUMNS)
 
 
-def compact_folder(spark: SparkSession, source: str, target: str, target_file_bytes: int = 128 << 20) -> DataFrame:
-    """Rewrite a folder of many small record files into files of about
-    ``target_file_bytes`` at ``target``.
+def compact_folder(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    schema: StructType = ORDER_WIRE,
+    partition_by: str | None = None,
+    target_file_bytes: int = 128 << 20,
+) -> DataFrame:
+    """Rewrite a folder of many small files, whose rows have ``schema``, into few
+    large ones, as the next version under ``target``.
 
-    The rewrite goes to a new folder and is committed by Spark's job commit
-    (``_SUCCESS``); readers keep using ``source`` until they switch, so they
-    never see a partial or doubled folder.  The number of output files is
-    sized from the input's size on storage.
+    Readers that use ``read_compacted`` switch to the new version in one step,
+    once it is complete.  Channels written by key keep their layout with
+    ``partition_by="part"``; other folders get as many files of about
+    ``target_file_bytes`` as their size on storage needs.
     """
-    rows = spark.read.schema(ORDER_WIRE).parquet(source)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(path).getLength()
-    files = max(1, -(-int(size) // int(target_file_bytes)))
-    rows.repartition(files).write.mode("errorifexists").parquet(target)
-    return spark.read.schema(ORDER_WIRE).parquet(target)
+    versions = complete_versions(spark, target)
+    folder = version_path(target, versions[-1] + 1 if versions else 0)
+    if partition_by:
+        rows = spark.read.schema(_with_partition(schema, partition_by)).parquet(source)
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    else:
+        files = max(1, -(-stored_bytes(spark, source) // target_file_bytes))
+        writer = spark.read.schema(schema).parquet(source).repartition(files).write
+    writer.mode("overwrite").parquet(folder)
+    return read_compacted(spark, target, schema, partition_by)
+
+
+def _with_partition(schema: StructType, name: str) -> StructType:
+    return StructType([*schema.fields, StructField(name, IntegerType())])
+
+
+def read_compacted(
+    spark: SparkSession, target: str, schema: StructType = ORDER_WIRE, partition_by: str | None = None
+) -> DataFrame:
+    """The latest complete version written by ``compact_folder``."""
+    full = _with_partition(schema, partition_by) if partition_by else schema
+    latest = version_path(target, complete_versions(spark, target)[-1])
+    return spark.read.schema(full).parquet(latest).select(*schema.names)
 
 
 COMMITTED = StructType(

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import components, feed
 from orderflow.plans.channels import compact_folder
+from orderflow.schema import KEYED_ORDER, KEYED_ORDER_COLUMNS
+from orderflow.sources.channels import append_channel
+from orderflow.sources.versions import version_path
 from orderflow.sources.tables import read_table
 from tests.duckdb_compare import as_multiset
 
@@ -44,11 +47,25 @@ def test_compaction_keeps_every_record_in_fewer_files(spark, data_dir, tmp_path)
     small, target = str(tmp_path / "small"), str(tmp_path / "compacted")
     wire.repartition(50, F.col("record_offset")).write.parquet(small)
     out = compact_folder(spark, small, target)
-    files = [f for f in os.listdir(target) if f.endswith(".parquet")]
+    files = [f for f in os.listdir(version_path(target, 0)) if f.endswith(".parquet")]
     assert len(files) < 50
     assert as_multiset(out.collect()) == as_multiset(wire.collect())
 
 
+def test_compaction_keeps_typed_channels_and_their_layout(spark, data_dir, tmp_path):
+    docs = read_table(spark, os.path.join(data_dir, "sf0.001"), "order_docs").select(*KEYED_ORDER_COLUMNS)
+    channel, target = str(tmp_path / "channel"), str(tmp_path / "compacted")
+    half = F.pmod(F.xxhash64("id"), F.lit(2))
+    for rest in (0, 1):
+        append_channel(docs.where(F.coalesce(half, F.lit(0)) == rest), channel, partitions=4)
+    for version in (0, 1):
+        out = compact_folder(spark, channel, target, KEYED_ORDER, partition_by="part")
+        assert sorted(d for d in os.listdir(version_path(target, version)) if "=" in d) == sorted(
+            d for d in os.listdir(channel) if "=" in d
+        )
+    assert out.exceptAll(docs).isEmpty() and docs.exceptAll(out).isEmpty()
+
+
 def test_one_key_with_a_third_of_the_feed(spark, data_dir, tmp_path):
     from orderflow.sources.channels import PART, append_channel
 
