@@ -50,16 +50,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = nearest.select(F.col("src").alias("id"), F.least("src", "dst").alias("label")).checkpoint()
     while True:
         offers = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
-        spread = offers.unionByName(labels).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        own = labels.withColumn("old", F.col("label"))
+        spread = offers.unionByName(own, allowMissingColumns=True).groupBy("id")
+        spread = spread.agg(F.min("label").alias("label"), F.max("old").alias("old")).checkpoint()
         jumped = (
             spread.alias("v")
             .join(spread.alias("l"), F.col("v.label") == F.col("l.id"))
-            .select(F.col("v.id").alias("id"), F.least(F.col("v.label"), F.col("l.label")).alias("label"))
+            .select(F.col("v.id").alias("id"), F.least("v.label", "l.label").alias("label"), F.col("v.old").alias("old"))
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where("label != old")
-        labels = jumped
-        if changed.isEmpty():
-            return labels.select("id", F.col("label").alias("component"))
+        labels = jumped.select("id", "label")
+        if jumped.where("label != old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def payment_link_components(docs: DataFrame) -> DataFrame:
