@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import leaks, main_text, packing, privacy, quality, repeats, similar, suffixes, urls, warc
 from orderflow.llm.stored import stored
+from orderflow.llm.unwanted import unwanted_rules
 from orderflow.session import new_run_folder
 
 SEQUENCE_TOKENS = 2048
@@ -130,5 +131,4 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its address."""
-    rules = SITE_RULES + [urls.word_rule(word) for word in urls.UNWANTED_WORDS]
-    return urls.judge_urls(table(spark, folder, "pages"), rules)
+    return urls.judge_urls(table(spark, folder, "pages"), SITE_RULES + unwanted_rules())

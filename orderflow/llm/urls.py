@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,9 +22,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 TOKEN = "[a-z0-9]+"
 
-UNWANTED_WORDS = ("adult", "betting", "casino", "escort", "jackpot", "poker", "porn", "slots", "viagra", "xxx")
-"""Words in a host name that mark sites whose text is not wanted."""
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -44,9 +42,18 @@ def site_rule(verdict: str, site: str) -> Rule:
     return Rule(site, verdict, pattern, tuple(whole))
 
 
-def word_rule(word: str) -> Rule:
-    """Block hosts that have ``word`` as a part of their own."""
-    return Rule(word, "block", rf"^(?:[^/]*[^a-z0-9/])?{word}(?:[^a-z0-9]|$)", (word,), site=False)
+def word_rule(word: str, in_path: bool = False, beside: tuple[str, ...] = ()) -> Rule:
+    """Block hosts that have ``word`` as a part of their own.
+
+    Paths count as well with ``in_path``, or where one of the words ``beside`` stands next to it.
+    """
+    pattern = rf"^(?:[^/]*[^a-z0-9/])?{word}(?:[^a-z0-9]|$)"
+    if in_path:
+        pattern = rf"(?i:(?<![a-z0-9]){word}(?![a-z0-9]))"
+    elif beside:
+        near = "|".join(beside)
+        pattern += rf"|/(?i:(?:.*[^a-z0-9])?(?:(?:{near})[^a-z0-9/]{word}|{word}[^a-z0-9/](?:{near}))(?![a-z0-9]))"
+    return Rule(word, "block", pattern, (word,), site=False)
 
 
 def host_of(url: Column) -> Column:
@@ -89,13 +96,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     index = rare_tokens(parts, rules)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compiled = {token: [(re.compile(r.pattern), r) for r in found] for token, found in index.items()}
+        compiled = cache(re.compile)  # most rules are never looked up
         for batch in batches:
             decided = []
             for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist()):
                 address = host + path
                 tokens = set(re.findall(TOKEN, address.lower()))
-                fits = [r for t in tokens for pattern, r in compiled.get(t, ()) if pattern.search(address)]
+                fits = [r for t in tokens for r in index.get(t, ()) if compiled(r.pattern).search(address)]
                 decided.append(max(fits, key=lambda r: (r.site, len(r.name), r.name), default=None))
             yield pa.record_batch(
                 [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import leaks, main_text, packing, privacy, quality, repeats, similar, suffixes, urls, warc
 from orderflow.llm.queries import SITE_RULES, tokenizer_file
+from orderflow.llm.unwanted import unwanted_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \t\n", "one", "a b c", "\x00 ü ß 😀 x", "Same TEXT here. " * 30, "Same TEXT here. " * 30]
@@ -236,6 +237,22 @@ def test_url_rules(spark):
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in found] == list(expected.values())
 
 
+def test_unwanted_sites_are_blocked_by_their_words(spark):
+    # Made-up addresses.
+    unwanted = [
+        "http://www.best-bets.example.com/1", "http://discount-pills.example.com/", "http://ads.example.com/x", "http://click-tracker.example.com",
+        "http://spam-shop.example.com/", "http://onlinecasinos.example.com/", "http://pharmacies.example.com/", "http://ad.example.com/",
+        "http://a.example.com/Buy-Viagra.html", "http://a.example.com/en/cheap-pills", "http://a.example.com/freebets/",
+    ]
+    wanted = [
+        "http://a.example.com/en/how-to-stop-spam", "http://a.example.com/order/tracking", "http://shops.example.ad/", "http://a.example.com/adult-education",
+        "http://alphabet.example.com/", "http://a.example.com/pill/history", "http://essex.example.com/heads",
+    ]
+    pages = spark.createDataFrame(list(enumerate(unwanted + wanted)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages, unwanted_rules()).collect()}
+    assert [found[i] for i in range(len(found))] == ["block"] * len(unwanted) + ["allow"] * len(wanted)
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
