@@ -29,6 +29,9 @@ TRAINING_PAGES = 5000
 CLEAR = 60.0
 """Cost against clear markup; more than neighbours can outweigh."""
 
+BY_NAME, ENOUGH = 20.0, 500
+"""Cost against an element's name, and the characters of content beside such elements that leave no doubt about it."""
+
 NEXT, BESIDE = 1.0, 2.0
 """Costs of telling apart two blocks in a row, and two of one element."""
 
@@ -48,12 +51,18 @@ CONTENT = {"article", "main"}
 SURROUNDINGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "select"}
 
 SURROUNDING_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
+    r"(?:^|\s|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
     r"|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar"
     r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
-"""Words in an element's class, id or role that mark surroundings."""
+"""Words in an element's class, id or role that mark surroundings; ``has-sidebar`` and the like speak of others."""
+
+NAMED = -2
+"""The role of what only such a word calls surroundings."""
+
+PROSE = 20
+"""Words of a block from which on a page's content has begun."""
 
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -71,7 +80,7 @@ class Block:
     text: str
     parent: int
     tag: str
-    role: int  # 1 in an article, -1 in surroundings, 0 unclear
+    role: int  # 1 in an article, -1 in surroundings, 0 unclear, or NAMED
     linked: int = 0
 
 
@@ -87,6 +96,7 @@ class _Page:
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    begun: bool = False
 
     def end_block(self, stack: list[_Element]) -> None:
         text = " ".join(references.unescape("".join(self.parts)).split())
@@ -94,16 +104,20 @@ class _Page:
             holder = next(e for e in reversed(stack) if e.tag not in INLINE)
             above = stack[max(0, stack.index(holder) - 1)]
             self.blocks.append(Block(text, above.number, holder.tag, stack[-1].role, self.linked))
+            self.begun = self.begun or stack[-1].role > 0 and len(text.split()) >= PROSE
         self.parts, self.linked = [], 0
 
 
-def _role(tag: str, attributes: str, inherited: int) -> int:
-    if inherited < 0 or tag in SURROUNDINGS and not (tag == "header" and inherited > 0):
+def _role(tag: str, attributes: str, inherited: int, begun: bool) -> int:
+    """An element's role; ``begun``: the page has had content, so an article in named surroundings is a comment or a teaser."""
+    if inherited == -1 or tag in SURROUNDINGS and not (tag == "header" and inherited > 0):
         return -1
+    if tag == "main":
+        return 1
     named = re.findall(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", attributes, re.I)
     if tag not in ("html", "body") and any(SURROUNDING_NAMES.search("".join(name)) for name in named):
-        return -1
-    return 1 if tag in CONTENT else inherited
+        return NAMED
+    return 1 if tag in CONTENT and not (inherited == NAMED and begun) else inherited
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -133,7 +147,12 @@ def blocks_of(page: str) -> list[Block]:
                 if stack[last].tag in CLOSES[tag]:
                     del stack[last:]
             number += 1
-            stack.append(_Element(tag, number, _role(tag, mark["rest"], stack[-1].role)))
+            role = _role(tag, mark["rest"], stack[-1].role, found.begun)
+            if role > 0 and stack[-1].role == NAMED:
+                # What holds the content is layout, whatever its name.
+                for above, element in zip(stack, stack[1:]):
+                    element.role = above.role if element.role == NAMED else element.role
+            stack.append(_Element(tag, number, role))
     found.parts.append(page[at:])
     found.end_block(stack)
     return found.blocks
@@ -161,7 +180,7 @@ def learn_wording(pages: DataFrame) -> dict[str, float]:
 
     def traits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [b for page in batch["html"].to_pylist() for b in blocks_of(page or "") if b.role]
+            blocks = [b for page in batch["html"].to_pylist() for b in blocks_of(page or "") if b.role in (1, -1)]
             pairs = [(trait, b.role) for b in blocks for trait in wording(b)]
             yield pa.record_batch([pa.array([t for t, _ in pairs], pa.string()), pa.array([r for _, r in pairs], pa.int32())], names=["trait", "role"])
 
@@ -175,10 +194,19 @@ def learn_wording(pages: DataFrame) -> dict[str, float]:
     return {trait: math.log(share(trait, 1) / share(trait, -1)) for trait, _ in counts}
 
 
-def costs(block: Block, odds: dict[str, float]) -> float:
-    """Positive: what it costs to drop the block; negative: what it costs to keep it."""
-    worded = sum(odds.get(trait, 0.0) for trait in wording(block)) / 2
-    return CLEAR * block.role + max(-CLEAR / 4, min(CLEAR / 4, worded + 0.1))
+def costs(blocks: list[Block], odds: dict[str, float]) -> list[float]:
+    """Positive: what it costs to drop a block; negative: what it costs to keep it.
+
+    Names count less the less content a page has without the elements so
+    named: one that holds the whole article is layout.
+    """
+    worded = [sum(odds.get(trait, 0.0) for trait in wording(block)) / 2 + 0.1 for block in blocks]
+    worded = [max(-CLEAR / 4, min(CLEAR / 4, cost)) for cost in worded]
+    likely = [(b.role, len(b.text)) for b, cost in zip(blocks, worded) if b.role == 1 or b.role != -1 and cost > 0]
+    beside, within = (sum(size for role, size in likely if (role == NAMED) == named) for named in (False, True))
+    doubt = within / max(1, beside + within) * min(1.0, within / ENOUGH) * max(0.0, 1 - beside / ENOUGH)
+    by_role = {1: CLEAR, 0: 0.0, -1: -CLEAR, NAMED: -BY_NAME * (1 - doubt)}
+    return [by_role[block.role] + cost for block, cost in zip(blocks, worded)]
 
 
 def least_cut(surplus: list[float], edges: dict[int, dict[int, float]]) -> list[bool]:
@@ -238,7 +266,7 @@ def main_text(page: str, odds: dict[str, float]) -> str:
                 edges[i][other] += cost
                 edges[other][i] += cost
         last[block.parent] = i
-    kept = least_cut([costs(block, odds) for block in blocks], edges)
+    kept = least_cut(costs(blocks, odds), edges)
     return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 

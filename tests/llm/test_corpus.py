@@ -202,6 +202,22 @@ def test_main_text_leaves_surroundings_out(spark):
     assert found == {1: "A & B\nOne bold line.\nTwo. More.\nThree <3.", 2: "", 3: ""}
 
 
+def test_layout_names_do_not_delete_the_article(spark):
+    line = "The river falls over the old stones and the light goes with it, as it did every evening of that long summer. "
+    article, menu = f"<h1>River</h1><p>{line * 6}<p>{line}", "<nav><ul><li><a href=/>Home</a><li><a href=/b>More</a></ul></nav>"
+    comments = f"<div class=comments><article><p>{line}</article></div>"
+    pages = [
+        f"{menu}<main><article>{article}</article></main><footer>End</footer>",
+        f"{menu}<div class='content-sidebar-wrap'><main class='no-comments'><article>{article}</article></main><div class=sidebar>Read this too.</div></div>",
+        f"{menu}<div class='content-sidebar-wrap'><article>{article}</article>{comments}</div>",
+        f"{menu}<main><div class='has-sidebar'><div>{article}</div></div>{comments}</main>",
+        f"{menu}<div id='sidebar-layout'><div>{article}</div></div><footer>End</footer>",
+    ]
+    frame = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(frame).collect()}
+    assert found == dict.fromkeys(range(len(pages)), f"River\n{(line * 6).strip()}\n{line.strip()}")
+
+
 def test_least_cut_is_the_cheapest_labelling():
     rng = random.Random(1)
     for _ in range(60):
