@@ -2,8 +2,8 @@
 
 Four kinds of data are found by their format and checked (e-mail and IP
 addresses, card and phone numbers).  Beyond those, generous patterns propose
-further spans - long codes and groups of digits, which may overlap - and
-boosted trees decide from each candidate's form and the words before it
+further spans - long codes, groups of digits, and the single numbers where
+several stand together, which may overlap - and boosted trees decide from each candidate's form and the words before it
 whether it is a secret or a number to mask.
 
 The trees learn from the candidates of all documents, counted by their
@@ -44,6 +44,15 @@ CANDIDATES = {
 }
 """Generous patterns for what the trees decide on."""
 
+_ADDRESS = r"(?<![0-9.+])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"
+
+PARTS = {
+    "card": r"(?<![0-9])(?=((?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])))",
+    "phone": r"(?<![0-9+(])(?=((?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}"
+    rf"|\+(?:[ ().-]{{0,2}}(?!{_ADDRESS})[0-9]){{9,15}})(?![0-9@])))",
+}
+"""Single numbers, for where the patterns above take several for one; found at every place where one can begin."""
+
 TRAITS = {
     "a third of it are digits": lambda c: 3 * F.length(F.regexp_replace(c["value"], "[^0-9]", "")) >= F.length(c["value"]),
     "letters and digits": lambda c: c["value"].rlike("[A-Za-z]") & c["value"].rlike("[0-9]"),
@@ -53,7 +62,9 @@ TRAITS = {
     "has separators": lambda c: c["value"].rlike("[ ().-]"),
     "four dotted numbers": lambda c: c["value"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"),
     "9 to 15 digits": lambda c: F.length(F.regexp_replace(c["value"], "[^0-9]", "")).between(9, 15),
-    "plus before": lambda c: c["before"].rlike(r"\+$"),
+    "12 to 19 digits": lambda c: F.length(F.regexp_replace(c["value"], "[^0-9]", "")).between(12, 19),
+    "valid check digit": lambda c: F.call_function("luhn_check", F.regexp_replace(c["value"], "[^0-9]", "")),
+    "plus before": lambda c: c["before"].rlike(r"\+$") | c["value"].startswith("+"),
     "quote before": lambda c: c["before"].rlike("[\"'`]$"),
     "assignment before": lambda c: c["before"].rlike("[=:][ \"'`]*$"),
     "named a secret": lambda c: c["before"].rlike("(?i)(?:token|secret|key|passw(?:or)?d|auth|credential)"),
@@ -69,9 +80,13 @@ PRECISION = 0.95
 """Share of masked candidates that must be right among the held-out documents."""
 
 
-def _marked_spans(text: Column, pattern: str) -> Column:
-    """Matches as an array of ``start``, ``end`` (code points), ``value`` and ``before``."""
-    parts = F.split(F.regexp_replace(text, pattern, f"{BEGIN}$0{END}"), BEGIN)
+def _marked_spans(text: Column, pattern: str, ahead: bool = False) -> Column:
+    """Matches as an array of ``start``, ``end`` (code points), ``value`` and ``before``.
+
+    With ``ahead`` the pattern only looks ahead, at its first group, so that matches may overlap.
+    """
+    # A group ahead is put before the text that it is a copy of.
+    parts = F.split(F.regexp_replace(text, pattern, f"{BEGIN}${int(ahead)}{END}"), BEGIN)
     kind = "array<struct<start:int,end:int,value:string,before:string>>"
 
     def step(state: Column, part: Column) -> Column:
@@ -82,9 +97,11 @@ def _marked_spans(text: Column, pattern: str) -> Column:
             F.substring_index(part, END, 1).alias("value"),
             state["before"].alias("before"),
         )
+        passed = F.substring(part, size + 2, F.length(part)) if ahead else F.translate(part, END, "")
+        before = F.concat(state["before"], passed) if ahead else passed
         return F.struct(
-            (state["at"] + F.length(part) - 1).alias("at"),
-            F.right(F.translate(part, END, ""), F.lit(CONTEXT)).alias("before"),
+            (state["at"] + F.length(passed)).alias("at"),
+            F.right(before, F.lit(CONTEXT)).alias("before"),
             F.array_append(state["found"], span).alias("found"),
         )
 
@@ -121,19 +138,24 @@ def add_candidates(docs: DataFrame) -> DataFrame:
     marked = clean.withColumns(
         {f"_{kind}": _marked_spans(F.col("_clean"), pattern) for kind, pattern in (PATTERNS | CANDIDATES).items()}
     )
+    # Whatever is a single number also lies in a group of digits; most texts have none.
+    grouped = F.when(F.size("_number") > 0, F.col("_clean")).otherwise("")
+    marked = marked.withColumn("_grouped", grouped).withColumns(
+        {f"_{kind}_part": _marked_spans(F.col("_grouped"), pattern, ahead=True) for kind, pattern in PARTS.items()}
+    )
 
     def checked(kind: str) -> Column:
         return F.transform(F.filter(f"_{kind}", lambda s: _checked(kind, s["value"])), lambda s: _kept(kind, s))
 
-    def proposed(kind: str) -> Column:
-        return F.transform(f"_{kind}", lambda c: F.struct(_kept(kind, c).alias("span"), _bits(c).alias("traits")))
+    def proposed(kind: str, column: str) -> Column:
+        return F.transform(column, lambda c: F.struct(_kept(kind, c).alias("span"), _bits(c).alias("traits")))
 
     return marked.withColumns(
         {
             "base": F.array_sort(F.concat(*map(checked, PATTERNS))),
-            "candidates": F.concat(*map(proposed, CANDIDATES)),
+            "candidates": F.concat(*[proposed(kind, f"_{kind}") for kind in CANDIDATES], *[proposed(kind, f"_{kind}_part") for kind in PARTS]),
         }
-    ).drop("_clean", *[f"_{kind}" for kind in PATTERNS | CANDIDATES])
+    ).drop("_clean", "_grouped", *[f"_{kind}" for kind in PATTERNS | CANDIDATES], *[f"_{kind}_part" for kind in PARTS])
 
 
 def _bits(candidate: Column) -> Column:
@@ -148,6 +170,11 @@ def _overlaps(span: Column, other: Column) -> Column:
     return (span["start"] < other["end"]) & (other["start"] < span["end"])
 
 
+def _holds(span: Column, other: Column) -> Column:
+    longer = span["end"] - span["start"] > other["end"] - other["start"]
+    return (span["start"] <= other["start"]) & (other["end"] <= span["end"]) & (longer | (span["order"] < other["order"]))
+
+
 def boosted_trees(examples: dict[tuple[int, bool], int]) -> list[tuple[int, int, int, list[float]]]:
     """Trees of depth two, fitted to ``(traits, is personal) -> count``.
 
@@ -201,7 +228,10 @@ def learn(found: DataFrame) -> list[int]:
     examples: dict[bool, dict[tuple[int, bool], int]] = {True: defaultdict(int), False: defaultdict(int)}
     for row in counts:
         named = _has(row["traits"], "named a secret") and _has(row["traits"], "assignment before")
-        examples[row["held_out"]][row["traits"], row["checked"] or bool(named)] += row["count"]
+        # Numbers that would pass a check if they stood alone.
+        card = _has(row["traits"], "12 to 19 digits") and _has(row["traits"], "valid check digit")
+        phone = _has(row["traits"], "9 to 15 digits") and _has(row["traits"], "plus before")
+        examples[row["held_out"]][row["traits"], row["checked"] or bool(named or card or phone)] += row["count"]
     trees = boosted_trees(examples[False])
     ranked = sorted({t for part in examples.values() for t, _ in part}, key=lambda t: -score(t, trees))
     right = wrong = 0
@@ -221,8 +251,8 @@ def select_spans(found: DataFrame, masked: list[int]) -> DataFrame:
         lambda c: c["traits"].isin(masked) & ~F.exists("base", lambda span: _overlaps(span, c["span"])),
     )
     chosen = found.withColumn("_chosen", F.transform(fits, lambda c: c["span"]))
-    # Of two overlapping candidates the first kind stays.
-    clear = F.filter("_chosen", lambda s: ~F.exists("_chosen", lambda o: (o["order"] < s["order"]) & _overlaps(o, s)))
+    # A candidate within another one is left out; of equal ones the first kind stays.
+    clear = F.filter("_chosen", lambda s: ~F.exists("_chosen", lambda o: _holds(o, s)))
     return chosen.withColumn("spans", F.array_sort(F.concat("base", clear))).drop("_chosen")
 
 

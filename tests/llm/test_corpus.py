@@ -174,6 +174,20 @@ def test_personal_data_positions_and_masks(spark):
     assert masked[4]["text"] == 'token = "<SECRET>"'
 
 
+def test_numbers_that_stand_together_are_masked(spark):
+    # Made-up numbers and addresses.
+    texts = [
+        "call +1 (826) 555-4081 190.137.223.204 now", "pay 1234567812345678 4111111111111111 now", "pay 4111 1111 1111 1111 1234 5678 1234 5678 now",
+        "call +44 20 7946 0958 10.0.0.1 now", "call +1 (826) 555-4081 4111 1111 1111 1111 now",
+    ]
+    alone = [f"call +1 (555) 01{i % 10}-{1000 + i} or 4111111111111111 and 12345678123456{i:02}" for i in range(60)]
+    frame = spark.createDataFrame(list(enumerate(texts + alone)), "doc_id long, text string")
+    masked = [row["text"] for row in _by_id(privacy.mask(frame))]
+    secret = ["555-4081", "4111111111111111", "4111 1111", "7946 0958", "555-4081"]
+    assert not [text for text, number in zip(masked, secret) if number in text]
+    assert masked[0] == "call <PHONE> <IP> now" and masked[3] == "call <PHONE> <IP> now" and "1111" not in masked[4]
+
+
 def test_archives_give_pages_back(spark, scratch):
     warc.use_warc(spark)
     rows = [(5, "http://a/\r\nX: y", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b/", None), (4, "http://c/", ""), (9, "http://d/", "x" * 90_000)]
