@@ -4,7 +4,8 @@ Documents of one language and source have word counts, word lengths and
 shares of symbols, capitals and repetition that vary together.  Their centre
 and covariance are estimated from the most central three quarters of the
 group (minimum covariance determinant), so that junk does not widen what
-counts as normal.  A document is dropped if its distance from the centre,
+counts as normal.  The fewer documents a source has, the more the estimate of
+its whole language counts for it.  A document is dropped if its distance from the centre,
 measured in that covariance (Mahalanobis), is beyond a cutoff, or if it fails
 a fixed rule.
 
@@ -48,8 +49,8 @@ STEPS = 3
 CUTOFF = 50.0
 """Squared distance beyond which a document stands out."""
 
-SMALL_GROUP = 100
-"""Groups with fewer documents are judged together."""
+LANGUAGE_WEIGHT = 30
+"""Documents of its own that weigh as much for a group as the estimate of its language."""
 
 
 def word_statistics(docs: DataFrame) -> DataFrame:
@@ -106,8 +107,9 @@ def _share(part: str, whole: str) -> Column:
 
 
 def traits(counts: DataFrame) -> DataFrame:
-    """Add the transformed statistics and the group that they are compared in."""
-    group = F.concat_ws("\x01", F.coalesce("lang", F.lit("\0")), F.coalesce("source", F.lit("\0")))
+    """Add the transformed statistics, and the language and group that they are compared in."""
+    language = F.coalesce("lang", F.lit("\0"))
+    group = F.concat_ws("\x01", language, F.coalesce("source", F.lit("\0")))
     return counts.withColumns(
         {
             "log_words": F.log1p(F.col("n_words").cast("double")),
@@ -115,6 +117,7 @@ def traits(counts: DataFrame) -> DataFrame:
             "root_symbols": _share("n_symbols", "word_chars"),
             "root_capitals": _share("n_capitals", "word_chars"),
             "root_repeated": _share("n_repeat_words", "n_words"),
+            "_language": language,
             "_group": group,
         }
     )
@@ -180,22 +183,32 @@ def normal_ranges(rows: DataFrame) -> DataFrame:
     return estimates
 
 
+def _blended(rows: DataFrame) -> DataFrame:
+    """Estimates for every group of ``rows``: its own and its language's, weighted by its number of documents."""
+    both = F.explode(F.array("_group", "_language"))  # a group's name is longer than its language's
+    own = normal_ranges(rows.where("not base_failed").withColumn("_group", both))
+    names = [name for name in own.columns if name != "_group"]
+    shared = own.select(F.col("_group").alias("_language"), *[F.col(name).alias(f"_shared{name}") for name in names])
+    sizes = rows.groupBy("_language", "_group").agg(F.count_if(~F.col("base_failed")).alias("_n"))
+    weight = F.col("_n") / (F.col("_n") + LANGUAGE_WEIGHT)
+    # A mean of two Cholesky factors is the factor of a covariance again.
+    blended = [F.coalesce(weight * F.col(name) + (1 - weight) * F.col(f"_shared{name}"), f"_shared{name}").alias(name) for name in names]
+    return stored(sizes.join(shared, "_language").join(own, "_group", "left").select("_group", *blended), "blended_ranges")
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts of every document with ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: fewer than :data:`LEAST_WORDS` words, or too much
     repetition.  ``kept``: neither that nor farther than :data:`CUTOFF` from
-    its group's centre.  Null languages and sources are groups like others;
-    groups under :data:`SMALL_GROUP` documents share one estimate.  Only
-    documents that pass the fixed rules take part in the estimates.  Repeated
-    documents each get a row; extra columns are left out.
+    its group's centre.  Null languages and sources are groups like others.
+    Only documents that pass the fixed rules take part in the estimates; in a
+    language without any, ``distance`` is null.  Repeated documents each get a
+    row; extra columns are left out.
     """
     rows = stored(traits(word_statistics(docs)), "word_statistics")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    sizes = rows.where("not base_failed").groupBy("_group").count().where(F.col("count") >= SMALL_GROUP)
-    large = stored(sizes.select("_group", F.lit(True).alias("_large")), "large_groups")
-    rows = rows.join(large, "_group", "left").withColumn("_group", F.when(F.col("_large"), F.col("_group")).otherwise("")).drop("_large")
-    judged = _distance(rows, normal_ranges(rows.where("not base_failed")))
+    judged = _distance(rows, _blended(rows))
     stands_out = F.coalesce(F.col("distance") > CUTOFF, F.lit(False))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~stands_out).drop("_group")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~stands_out).drop("_group", "_language")

@@ -155,6 +155,15 @@ def test_quality_counts_and_junk(spark, texts):
     assert all(r["kept"] for r in found[:200]) and not any(r["kept"] for r in found[200:205])
 
 
+def test_small_sources_are_judged_in_their_own_language(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.choice(['river', 'stone', 'light'])}{rng.randint(0, 99)}" for _ in range(rng.randint(90, 400))) for _ in range(124)]
+    marked = [t.replace(" ", "### ") for t in texts[60:]]  # usual in one language, junk in the other
+    rows = [(i, t, "a" if i < 60 or i > 119 else "b", f"s{i % 3}") for i, t in enumerate(texts[:60] + marked)]
+    found = _by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert [row["kept"] for row in found] == [True] * 120 + [False] * 4
+
+
 def test_personal_data_positions_and_masks(spark):
     # Made-up addresses, numbers and secrets.
     code = hashlib.sha1(b"made up").hexdigest()
