@@ -16,6 +16,10 @@ from orderflow.llm.queries import SEQUENCE_TOKENS, table, tokenizer_file
 from orderflow.llm.stored import stored
 
 
+LEAK_WORDS, LEAK_SHARE = 10, 0.2
+"""Words in a row that show a leak, and the share of a text's words that does where shorter items were found."""
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
 
@@ -32,9 +36,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with a passage of the benchmark."""
+    """Drop documents with a passage of the benchmark.
+
+    Items of a few words also stand in clean texts, so they only count where
+    they make up much of the text.
+    """
     found = leaks.find_leaks(docs, table(spark, folder, "benchmark"))
-    return _without(docs, stored(found.where(F.size("hits") > 0).select("doc_id"), "leaks"))
+    passage = F.exists("hits", lambda run: run["beyond"] - run["first"] >= LEAK_WORDS)
+    leaked = (F.size("hits") > 0) & (passage | (leaks.count_hits() >= LEAK_SHARE * F.col("n_words")))
+    return _without(docs, stored(found.where(leaked).select("doc_id"), "leaks"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

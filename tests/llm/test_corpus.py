@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderflow.llm import leaks, main_text, packing, privacy, quality, repeats, similar, suffixes, urls, warc
 from orderflow.llm.queries import SITE_RULES, tokenizer_file
 from orderflow.llm.unwanted import unwanted_rules
@@ -136,6 +137,16 @@ def test_leaks_are_whole_windows(spark, docs, texts):
         assert (row["n_words"], covered, row["items"]) == (len(words), hit, sorted(names))
 
 
+def test_short_benchmark_items_do_not_drop_clean_documents(spark, scratch):
+    passage = "which of these rivers falls over the oldest stones of all"
+    spark.createDataFrame([(1, "Yes"), (2, "New York"), (3, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = " ".join(f"word{i}" for i in range(60))
+    texts = [f"{clean} yes {clean} New York", f"{clean} {passage} {clean}", "New York yes or no", clean]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert sorted(row["doc_id"] for row in kept.collect()) == [0, 3]
+
+
 def test_quality_counts_and_junk(spark, texts):
     rng = random.Random(3)
     normal = [" ".join(rng.choices(["river", "stone", "light", "over", "a", "the", "falls"], k=rng.randint(90, 400))) for _ in range(200)]
