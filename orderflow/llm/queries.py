@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import leaks, main_text, packing, privacy, quality, repeats, similar, suffixes, urls, warc
+from orderflow.llm import importance, leaks, main_text, packing, privacy, quality, repeats, similar, suffixes, urls, warc
 from orderflow.llm.stored import stored
 from orderflow.llm.unwanted import unwanted_rules
 from orderflow.session import new_run_folder
@@ -132,3 +132,9 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its address."""
     return urls.judge_urls(table(spark, folder, "pages"), SITE_RULES + unwanted_rules())
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document by its likeness to the benchmark, and the rank of the drawn ones."""
+    found = importance.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderflow.session import new_run_folder
 
@@ -16,3 +17,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stored_in_order(df: DataFrame, order: list[Column], keep: list[str], name: str) -> DataFrame:
+    """Store the columns ``keep`` of all rows, sorted, with their places.
+
+    ``_part`` numbers the parts of the sorted table and ``_row`` the rows of a
+    part, both from 0, so many rows with one key spread over several parts.
+    """
+    place = F.monotonically_increasing_id()
+    ordered = df.orderBy(*order).select(*keep, F.shiftright(place, 33).alias("_part"), place.bitwiseAND((1 << 33) - 1).alias("_row"))
+    return stored(ordered, name)
