@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import importance, leaks, main_text, packing, privacy, quality, repeats, similar, suffixes, urls, warc
+from orderflow.llm import importance, language_model, leaks, main_text, packing, privacy, quality, repeats, similar, suffixes, urls, warc
 from orderflow.llm.stored import stored
 from orderflow.llm.unwanted import unwanted_rules
 from orderflow.session import new_run_folder
@@ -138,3 +138,9 @@ def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document by its likeness to the benchmark, and the rank of the drawn ones."""
     found = importance.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model of nine tenths of them."""
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return language_model.score_documents(table(spark, folder, "documents")).select(*columns)
