@@ -24,11 +24,12 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.shards import buckets
@@ -39,14 +40,17 @@ from orderflow.session import new_run_folder
 END = np.uint64(0x5EED0FA11E4D)
 """Code of the mark after the last word, which also stands before the first."""
 
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 5 << 20
 BUCKET_CODES = 1 << 21
 """Codes of a bucket, on average."""
 
 EXACT = 48
 """Customers up to which the number of tables is drawn from its exact distribution."""
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 SHARDS = "shard string, n_tokens long, docs binary, held_out binary, ends binary, words binary, tokens binary"
+PAIRS = "shard string, words binary, once binary, context binary, word binary, customers binary"
 QUESTIONS = "kind string, bucket int, shard string, codes binary, numbers binary"
 ANSWERS = "kind string, bucket int, shard string, numbers binary, total double, further double"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -60,7 +64,7 @@ class PitmanYor:
     strength: float = 0.5
     top_discount: float = 0.8
     top_strength: float = 10.0
-    sweeps: int = 3
+    sweeps: int = 2
     averaged: int = 2
 
 
@@ -95,7 +99,7 @@ def draw_tables(customers: np.ndarray, openness: np.ndarray, discount: float, co
     order = np.argsort(few, kind="stable")
     bounds = np.searchsorted(few[order], np.arange(2, EXACT + 2))
     for n, begin, end in zip(range(2, EXACT + 1), bounds, bounds[1:]):
-        for at in np.array_split(order[begin:end], (end - begin) // 50_000 + 1):
+        for at in np.array_split(order[begin:end], (end - begin) // 10_000 + 1):
             ways = np.log(weights[n, 1 : n + 1]) + np.log(openness[at])[:, None] * np.arange(n)
             sums = np.cumsum(np.exp(ways - ways.max(axis=1, keepdims=True)), axis=1)
             tables[at] = 1 + (sums < (chance[at] * sums[:, -1])[:, None]).sum(axis=1)
@@ -111,80 +115,134 @@ def draw_tables(customers: np.ndarray, openness: np.ndarray, discount: float, co
     return tables
 
 
+def packed(values: np.ndarray) -> bytes:
+    """All lowest bytes of the numbers, then all second ones and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpacked(parts: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of all parts."""
+    size = np.dtype(kind).itemsize
+    planes = [np.frombuffer(part, np.uint8).reshape(size, -1) for part in parts]
+    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(kind).ravel()
+
+
+def packed_codes(codes: np.ndarray) -> bytes:
+    """Sorted codes as the gaps between them."""
+    return packed(np.diff(codes, prepend=np.uint64(0)))
+
+
+def unpacked_codes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked([data], np.uint64), dtype=np.uint64)
+
+
+@contextmanager
+def single_rows(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python one by one: a shard's row holds megabytes, and a batch thousands of rows."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def pair_codes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """A code for every context and the word after it, from their codes."""
     return mix(mix(contexts * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)) + words)
 
 
+def _stored_by_shard(rows: DataFrame, name: str) -> DataFrame:
+    """Store rows so that a join on ``shard`` leaves them where they are.
+
+    Spark only knows this of named tables, so the folder gets a name of its own
+    in the session's catalog.
+    """
+    spark = rows.sparkSession
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard").option("compression", "zstd")
+    table = f"{name}_{uuid.uuid4().hex}"
+    writer.option("path", new_run_folder(spark, name)).saveAsTable(table)
+    return spark.table(table)
+
+
+def _row(schema: str, *values) -> pa.RecordBatch:
+    """One row; arrays become binary values."""
+    values = [packed(value) if isinstance(value, np.ndarray) else value for value in values]
+    return pa.RecordBatch.from_arrays([pa.array([value]) for value in values], [field.split()[0] for field in schema.split(", ")])
+
+
 def store_shards(docs: DataFrame) -> DataFrame:
-    """Texts as word numbers, stored by shard so that joins on ``shard`` leave them in place."""
+    """Texts as numbers into their shard's sorted list of words."""
+
+    def shard(ids: list, codes: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+        words, tokens = np.unique(np.concatenate(codes), return_inverse=True)
+        held_out = np.array([zlib.crc32(("" if name is None else str(name)).encode()) % 10 == 0 for name in ids])
+        sink = pa.BufferOutputStream()
+        batch = pa.record_batch([pa.array(ids, pa.int64())], names=["doc_id"])
+        with pa.ipc.new_stream(sink, batch.schema) as file:
+            file.write_batch(batch)
+        ends = np.cumsum(np.concatenate(sizes))
+        return _row(SHARDS, uuid.uuid4().hex, len(tokens), sink.getvalue().to_pybytes(), held_out, ends, packed_codes(words), tokens.astype(np.uint32))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=SHARD_BYTES):
+        ids, codes, sizes, n_bytes = [], [], [], 0
+        for batch in slices(batches):
             found = find_words(batch.column("text"), lower=True)
-            words, tokens = np.unique(np.insert(found.codes, found.begin[1:], END), return_inverse=True)
-            names = ["" if name is None else str(name) for name in batch.column("doc_id").to_pylist()]
-            held_out = np.array([zlib.crc32(name.encode()) % 10 == 0 for name in names])
-            ends = found.begin[1:] + np.arange(1, batch.num_rows + 1)
-            with pa.BufferOutputStream() as sink:
-                with pa.ipc.new_stream(sink, batch.select(["doc_id"]).schema) as file:
-                    file.write_batch(batch.select(["doc_id"]))
-                ids = sink.getvalue().to_pybytes()
-            row = [uuid.uuid4().hex, len(tokens), ids, held_out.tobytes(), ends.tobytes(), words.tobytes(), tokens.astype(np.uint32).tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], [field.split()[0] for field in SHARDS.split(", ")])
-
-    spark = docs.sparkSession
-    name = f"texts_{uuid.uuid4().hex}"
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, SHARDS)
-    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard").option("compression", "zstd")
-    writer.option("path", new_run_folder(spark, "texts")).saveAsTable(name)
-    return spark.table(name)
+            ids += batch.column("doc_id").to_pylist()
+            codes.append(np.insert(found.codes, found.begin[1:], END))
+            sizes.append(np.diff(found.begin) + 1)
+            n_bytes += len(found.data)
+            if n_bytes >= SHARD_BYTES:
+                yield shard(ids, codes, sizes)
+                ids, codes, sizes, n_bytes = [], [], [], 0
+        if ids:
+            yield shard(ids, codes, sizes)
+
+    return _stored_by_shard(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, SHARDS), "texts")
 
 
 class Shard:
-    """Words and pairs of a shard, with what the buckets answered."""
+    """Words and pairs of a shard."""
 
     def __init__(self, row: dict):
         self.name = row["shard"]
         self.doc_ids = pa.ipc.open_stream(row["docs"]).read_next_batch().column(0)
-        self.held_out = np.frombuffer(row["held_out"], bool)
-        self.ends = np.frombuffer(row["ends"], np.int64)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32)
+        self.held_out = unpacked([row["held_out"]], bool)
+        self.ends = unpacked([row["ends"]], np.int64)
+        self.words = unpacked_codes(row["words"])
+        self.tokens = unpacked([row["tokens"]], np.uint32)
         end = np.searchsorted(self.words, END)
         contexts = np.concatenate([[end], self.tokens[:-1]]).astype(np.uint32)
         codes = pair_codes(self.words[contexts], self.words[self.tokens])
         self.pairs, first, self.pair = np.unique(codes, return_index=True, return_inverse=True)
         self.context, self.word = contexts[first], self.tokens[first]
-        self.answers: dict[str, list] = {}
-        for part in sorted(row.get("answers") or (), key=lambda part: part["bucket"]):
-            self.answers.setdefault(part["kind"], []).append(part["numbers"])
 
     def learned(self) -> np.ndarray:
         """Which tokens are in training texts."""
         return np.repeat(~self.held_out, np.diff(self.ends, prepend=0))
 
-    def answer(self, kind: str, numbers: type) -> np.ndarray:
-        return np.frombuffer(b"".join(self.answers[kind]), numbers)
 
-    def ask(self, kind: str, codes: np.ndarray, numbers: np.ndarray, count: int) -> pa.RecordBatch:
-        """Rows with the sorted ``codes`` of each bucket and a number (or row of numbers) for each."""
-        bucket = buckets(codes, count)
-        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        ends = np.append(starts[1:], len(codes))
-        parts = [[kind, int(bucket[a]), self.name, codes[a:b].tobytes(), numbers[a:b].tobytes()] for a, b in zip(starts, ends)]
-        kinds = [pa.string(), pa.int32(), pa.string(), pa.binary(), pa.binary()]
-        columns = [pa.array(column, kind) for column, kind in zip(zip(*parts), kinds)]
-        return pa.RecordBatch.from_arrays(columns, ["kind", "bucket", "shard", "codes", "numbers"])
+def _ask(shard: str, kind: str, codes: np.ndarray, numbers: np.ndarray, count: int) -> pa.RecordBatch:
+    """Rows with the sorted ``codes`` of each bucket and a number (or row of numbers) for each."""
+    bucket = buckets(codes, count)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = np.append(starts[1:], len(codes))
+    parts = [[kind, int(bucket[a]), shard, packed_codes(codes[a:b]), packed(numbers[a:b])] for a, b in zip(starts, ends)]
+    kinds = [pa.string(), pa.int32(), pa.string(), pa.binary(), pa.binary()]
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*parts), kinds)]
+    return pa.RecordBatch.from_arrays(columns, ["kind", "bucket", "shard", "codes", "numbers"])
 
 
-def _over_shards(shards: DataFrame, answers: list[DataFrame], work: Callable[[Shard], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply ``work`` to every shard with its answers."""
+def _over_shards(shards: DataFrame, answers: list[DataFrame], work: Callable[[dict, dict], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Apply ``work`` to every shard's row and its answers by kind."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield from work(Shard(batch.slice(i, 1).to_pylist()[0]))
+                row, found = batch.slice(i, 1).to_pylist()[0], {}
+                for part in sorted(row.pop("answers", ()), key=lambda part: part["bucket"]):
+                    found.setdefault(part["kind"], []).append(part["numbers"])
+                yield from work(row, found)
 
     if answers:
         parts = [found.select("shard", F.struct("kind", "bucket", "numbers").alias("part")) for found in answers]
@@ -204,11 +262,11 @@ def _answered(asked: DataFrame, add: Callable[[np.ndarray, np.ndarray, bytes], t
     """
 
     def answer(rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(part, np.uint64) for part in rows["codes"].to_pylist()]
+        parts = [unpacked_codes(part) for part in rows["codes"].to_pylist()]
         codes = np.concatenate(parts)
         order = np.argsort(codes, kind="stable")
         heads = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
-        numbers = np.frombuffer(b"".join(rows["numbers"].to_pylist()), np.uint32).reshape(len(codes), -1)
+        numbers = unpacked(rows["numbers"].to_pylist(), np.uint32).reshape(len(codes), -1)
         sums = np.add.reduceat(numbers[order].astype(np.int64), heads)
         found, totals = add(codes[order[heads]], sums)
         replies = np.empty((len(codes), *found.shape[1:]), found.dtype)
@@ -218,7 +276,7 @@ def _answered(asked: DataFrame, add: Callable[[np.ndarray, np.ndarray, bytes], t
             replies[order[heads]] += 1
         cuts = np.cumsum([len(part) for part in parts])[:-1]
         once = [[total] + [None] * (len(parts) - 1) for total in totals]
-        columns = [rows["kind"], rows["bucket"], rows["shard"], pa.array([part.tobytes() for part in np.split(replies, cuts)])]
+        columns = [rows["kind"], rows["bucket"], rows["shard"], pa.array([packed(part) for part in np.split(replies, cuts)])]
         return pa.table([*columns, *(pa.array(total, pa.float64()) for total in once)], [field.split()[0] for field in ANSWERS.split(", ")])
 
     return stored(asked.groupBy("kind", "bucket").applyInArrow(answer, ANSWERS), name)
@@ -236,44 +294,71 @@ def _count(codes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, list[float]
 
 @dataclass(frozen=True)
 class Seating:
-    """Totals of all tables after a sweep."""
+    """Totals of the top restaurant after a sweep."""
 
     sweep: int
-    customers: float  # of the top restaurant
+    customers: float
     tables: float
+    vocabulary: float
+    by: PitmanYor
 
+    @property
+    def kind(self) -> str:
+        return f"seats{self.sweep}"
 
-class Model:
-    """The probabilities of one shard's pairs."""
-
-    def __init__(self, shard: Shard, settings: PitmanYor, vocabulary: float):
-        self.shard, self.settings, self.vocabulary = shard, settings, vocabulary
-        self.counts = shard.answer("word", np.int64) >> 1
-        pairs = shard.answer("pair", np.int64)
-        self.customers, self.own = pairs >> 1, pairs & 1
-
-    def _above(self, seating: Seating) -> tuple[np.ndarray, np.ndarray]:
-        """Weight of each context's new tables, and each word's probability in the top restaurant."""
-        by, (tables, rest) = self.settings, self.shard.answer(f"seats{seating.sweep}", np.float32).reshape(-1, 2).T.astype(np.float64)
-        unseen = (by.top_strength + by.top_discount * seating.tables) / (self.vocabulary + 1)
-        return by.strength + by.discount * tables, (rest + unseen) / (by.top_strength + seating.customers)
-
-    def tables(self, before: Seating | None) -> np.ndarray:
-        """Tables of every pair, drawn anew; one each to begin with."""
-        if before is None:
-            return np.minimum(self.customers, 1)
-        new, top = self._above(before)
-        openness = new[self.shard.context] * top[self.shard.word]
-        return draw_tables(self.customers, openness, self.settings.discount, self.shard.pairs, before.sweep + 1)
-
-    def probabilities(self, seatings: list[Seating]) -> np.ndarray:
-        """Probability of every pair's word after its context, averaged over the seatings but the first."""
-        shard, by, total = self.shard, self.settings, 0.0
-        for before, seating in zip(seatings, seatings[1:]):
-            new, top = self._above(seating)
-            kept = self.customers - by.discount * self.tables(before)
-            total = total + (kept + new[shard.context] * top[shard.word]) / (by.strength + self.counts[shard.context])
-        return total / (len(seatings) - 1)
+    def above(self, answers: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Weight of new tables in each word's restaurant, and each word's probability in the top one."""
+        tables, rest = unpacked(answers[self.kind], np.float32).reshape(-1, 2).T.astype(np.float64)
+        unseen = (self.by.top_strength + self.by.top_discount * self.tables) / (self.vocabulary + 1)
+        return self.by.strength + self.by.discount * tables, (rest + unseen) / (self.by.top_strength + self.customers)
+
+    def next_tables(self, answers: dict, customers: np.ndarray, context: np.ndarray, word: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Tables of the given pairs in the next sweep."""
+        new, top = self.above(answers)
+        return draw_tables(customers, new[context] * top[word], self.by.discount, codes, self.sweep + 1)
+
+
+def _sums(context: np.ndarray, word: np.ndarray, tables: np.ndarray, n_words: int) -> np.ndarray:
+    """Tables in each word's restaurant, and those that serve the word elsewhere."""
+    return np.stack([np.bincount(places, tables, n_words) for places in (context, word)], axis=1).astype(np.uint32)
+
+
+def _seated(shards: DataFrame, counts: DataFrame, by: PitmanYor, vocabulary: float, count: int) -> tuple[list[DataFrame], list[Seating]]:
+    """Answers and totals of every sweep, the first of which gives each pair one table.
+
+    A pair that occurs once always has one table, so only the others are drawn
+    again, each by one of its shards.
+    """
+
+    def pairs(row: dict, answers: dict) -> Iterator[pa.RecordBatch]:
+        shard, found = Shard(row), unpacked(answers["pair"], np.int64)
+        customers, own = found >> 1, found & 1
+        again = np.flatnonzero(own & (customers > 1))
+        once = _sums(shard.context, shard.word, own & (customers == 1), len(shard.words))
+        yield _row(PAIRS, shard.name, row["words"], once, shard.context[again], shard.word[again], customers[again])
+
+    repeated = _stored_by_shard(_over_shards(shards, [counts], pairs, PAIRS), "pairs")
+    every, seatings = [], []
+    for sweep in range(by.sweeps + 1):
+
+        def ask(row: dict, answers: dict, before: list[Seating] = seatings[-1:], sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+            words, customers = unpacked_codes(row["words"]), unpacked([row["customers"]], np.int64)
+            context, word = (unpacked([row[name]], np.uint32) for name in ("context", "word"))
+            tables = np.ones(len(customers))
+            for seating in before:
+                tables = seating.next_tables(answers, customers, context, word, pair_codes(words[context], words[word]))
+            sums = unpacked([row["once"]], np.uint32).reshape(-1, 2) + _sums(context, word, tables, len(words))
+            yield _ask(row["shard"], f"seats{sweep}", words, sums, count)
+
+        def seat_above(codes: np.ndarray, sums: np.ndarray, sweep: int = sweep) -> tuple[np.ndarray, list[float]]:
+            openness = np.full(len(codes), (by.top_strength + by.top_discount * vocabulary) / (vocabulary + 1))
+            tables = draw_tables(sums[:, 1], openness, by.top_discount, codes, sweep)
+            rest = sums[:, 1] - by.top_discount * tables
+            return np.stack([sums[:, 0], rest], axis=1).astype(np.float32), [sums[:, 1].sum(), tables.sum()]
+
+        every.append(_answered(_over_shards(repeated, every[-1:], ask, QUESTIONS), seat_above, "seats"))
+        seatings.append(Seating(sweep, *_totals(every[-1], f"seats{sweep}"), vocabulary, by))
+    return every, seatings
 
 
 def score_documents(docs: DataFrame, settings: PitmanYor = PitmanYor()) -> DataFrame:
@@ -284,45 +369,39 @@ def score_documents(docs: DataFrame, settings: PitmanYor = PitmanYor()) -> DataF
     count of every word.  ``train_tokens`` counts the learned words and ends.
     """
     shards = store_shards(docs)
+    with single_rows(docs.sparkSession):
+        return _score_shards(shards, settings)
+
+
+def _score_shards(shards: DataFrame, settings: PitmanYor) -> DataFrame:
     count = (shards.agg(F.sum("n_tokens")).first()[0] or 0) // BUCKET_CODES + 1
 
-    def ask_counts(shard: Shard) -> Iterator[pa.RecordBatch]:
+    def ask_counts(row: dict, _: dict) -> Iterator[pa.RecordBatch]:
+        shard = Shard(row)
         learned = shard.learned()
         for kind, codes, places in (("word", shard.words, shard.tokens), ("pair", shard.pairs, shard.pair)):
-            yield shard.ask(kind, codes, np.bincount(places, learned, len(codes)).astype(np.uint32), count)
-
-    answers = [_answered(_over_shards(shards, [], ask_counts, QUESTIONS), _count, "counts")]
-    vocabulary, n_tokens = _totals(answers[0], "word")
-    seatings: list[Seating | None] = [None]
-    for sweep in range(settings.sweeps + 1):
+            yield _ask(shard.name, kind, codes, np.bincount(places, learned, len(codes)).astype(np.uint32), count)
 
-        def ask_tables(shard: Shard, before: Seating | None = seatings[-1], sweep: int = sweep) -> Iterator[pa.RecordBatch]:
-            model = Model(shard, settings, vocabulary)
-            tables = model.tables(before) * model.own
-            sums = [np.bincount(places, tables, len(shard.words)) for places in (shard.context, shard.word)]
-            yield shard.ask(f"seats{sweep}", shard.words, np.stack(sums, axis=1).astype(np.uint32), count)
+    counts = _answered(_over_shards(shards, [], ask_counts, QUESTIONS), _count, "counts")
+    vocabulary, n_tokens = _totals(counts, "word")
+    every, seatings = _seated(shards, counts.where("kind = 'pair'"), settings, vocabulary, count)
+    seatings = seatings[-settings.averaged - 1 :]
 
-        def seat_above(codes: np.ndarray, sums: np.ndarray, sweep: int = sweep) -> tuple[np.ndarray, list[float]]:
-            openness = np.full(len(codes), (settings.top_strength + settings.top_discount * vocabulary) / (vocabulary + 1))
-            tables = draw_tables(sums[:, 1], openness, settings.top_discount, codes, sweep)
-            rest = sums[:, 1] - settings.top_discount * tables
-            return np.stack([sums[:, 0], rest], axis=1).astype(np.float32), [sums[:, 1].sum(), tables.sum()]
-
-        seats = _answered(_over_shards(shards, [answers[0], *answers[1:][-1:]], ask_tables, QUESTIONS), seat_above, "seats")
-        answers.append(seats)
-        seatings.append(Seating(sweep, *_totals(seats, f"seats{sweep}")))
-    last = seatings[-settings.averaged - 1 :]
-
-    def score(shard: Shard) -> Iterator[pa.RecordBatch]:
-        model = Model(shard, settings, vocabulary)
+    def score(row: dict, answers: dict) -> Iterator[pa.RecordBatch]:
+        shard = Shard(row)
+        seen, customers = (unpacked(answers[kind], np.int64) >> 1 for kind in ("word", "pair"))
+        total = np.zeros(len(shard.pairs))
+        for before, seating in zip(seatings, seatings[1:]):
+            new, top = seating.above(answers)
+            tables = before.next_tables(answers, customers, shard.context, shard.word, shard.pairs)
+            kept = customers - settings.discount * tables
+            total += (kept + new[shard.context] * top[shard.word]) / (settings.strength + seen[shard.context])
+        single = np.log10((seen + 0.1) / (n_tokens + 0.1 * (vocabulary + 1)))
         starts = np.r_[0, shard.ends[:-1]]
-        single = np.log10((model.counts + 0.1) / (n_tokens + 0.1 * (vocabulary + 1)))
-        sums = [
-            np.add.reduceat(values[places], starts)
-            for values, places in (((model.counts > 0).astype(np.int64), shard.tokens), (single, shard.tokens), (np.log10(model.probabilities(last)), shard.pair))
-        ]
-        columns = [shard.doc_ids, *map(pa.array, (shard.held_out, shard.ends - starts, *sums))]
+        by_word = [np.add.reduceat(values[shard.tokens], starts) for values in ((seen > 0).astype(np.int64), single)]
+        by_pair = np.add.reduceat(np.log10(total / (len(seatings) - 1))[shard.pair], starts)
+        columns = [shard.doc_ids, *map(pa.array, (shard.held_out, shard.ends - starts, *by_word, by_pair))]
         yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in SCORES.split(", ")])
 
-    scores = _over_shards(shards, [answers[0], *answers[-len(last) :]], score, SCORES)
-    return scores.withColumn("train_tokens", F.lit(int(n_tokens)).cast("long"))
+    scores = _over_shards(shards, [counts, *every[-len(seatings) :]], score, SCORES)
+    return stored(scores.withColumn("train_tokens", F.lit(int(n_tokens)).cast("long")), "scores")
