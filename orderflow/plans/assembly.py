@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.operators import assemble, codec, payments
+from orderflow.operators import assemble, codec, matching, payments
 from orderflow.schema import KEYED_RECORD
 from orderflow.session import configure_session, new_run_folder
 from orderflow.sources.channels import append_channel, read_channel_folder
@@ -40,6 +42,11 @@ def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     return payments.orphan_payments(*_flat(spark, folder))
 
 
+def match_orphan_payments(spark: SparkSession, folder: str, window: timedelta = timedelta(days=7)) -> DataFrame:
+    """Payment lines whose order has no header, each with the open order it most likely belongs to."""
+    return matching.match_orphan_payments(*_flat(spark, folder), window)
+
+
 def payment_seq_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders reusing a payment line number with different values."""
     return payments.payment_seq_conflicts(_flat(spark, folder)[1])

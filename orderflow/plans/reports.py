@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.wire_dates import format_wire_date
-from orderflow.operators import components, histories, payments
+from orderflow.operators import components, disputes, histories, payments
 from orderflow.session import configure_session
 from orderflow.sources.tables import read_table
 
@@ -101,3 +101,8 @@ def format_wire_dates(spark: SparkSession, folder: str) -> DataFrame:
 def payment_link_components(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of orders linked by payments naming other orders."""
     return components.payment_link_components(_docs(spark, folder))
+
+
+def chargeback_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every chargeback with the state its order was in when it was reported."""
+    return disputes.chargeback_order_state(read_table(spark, folder, "order_chargebacks"), _docs(spark, folder))

@@ -5,6 +5,8 @@ functions run with a processing-time trigger."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from orderflow.operators import feed_lifecycle
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
 from orderflow.sources.status_table import read_status_table
 from orderflow.sources.tables import read_table_stream
-from orderflow.streaming import feeds, lifecycle
+from orderflow.streaming import feeds, lifecycle, stuck
 from orderflow.streaming.runner import finish
 
 
@@ -111,3 +113,17 @@ def order_status_stream(spark: SparkSession, folder: str, run: str | None = None
     run = run or new_run_folder(spark, "status-stream")
     finish(feeds.start_status(read_table_stream(spark, folder, "order_wire"), f"{run}/order_status", f"{run}/checkpoint"))
     return read_status_table(spark, f"{run}/order_status")
+
+
+def stuck_order_alerts(
+    spark: SparkSession, folder: str, limit: timedelta = timedelta(hours=24), run: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Stays of orders in one channel that last longer than ``limit``, watched as a stream.
+
+    Running again with the same ``run`` goes on where the last run ended.
+    """
+    configure_session(spark)
+    run = run or new_run_folder(spark, "stuck")
+    records = read_table_stream(spark, folder, "order_wire", max_files)
+    finish(stuck.start_stuck_alerts(records, f"{run}/events", f"{run}/checkpoint", limit))
+    return stuck.read_stuck_alerts(spark, f"{run}/events")
