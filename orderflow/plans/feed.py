@@ -10,6 +10,7 @@ from orderflow.operators import codec, feed, feed_audits, feed_lifecycle, feed_r
 from orderflow.schema import CHANNELS
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
 from orderflow.sources.channels import replace_channel
+from orderflow.sources.lookup import extend_lookup, find_records
 from orderflow.sources.tables import channel_records, read_table
 from orderflow.sources.versions import committed, stored_once
 
@@ -299,3 +300,22 @@ def lifecycle_stage_jobs(
         records = feed_lifecycle.passed_records(results).select(F.lit(stage.writes).alias("channel"), "key", "value")
         written = records if written is None else written.unionByName(records)
     return written
+
+
+def find_order_records(spark: SparkSession, folder: str, ids: list[str] | None = None, lookup: str | None = None) -> DataFrame:
+    """Everything the channels hold about some orders, found through a lookup beside the channel files.
+
+    With the same ``lookup`` folder only files added since the last search are
+    indexed.  Without ``ids``, the orders that each channel saw last.
+    """
+    records = _wire(spark, folder)
+    lookup = lookup or new_run_folder(spark, "lookup")
+    extend_lookup(records, lookup)
+    return find_records(records, lookup, _latest_keys(records) if ids is None else ids)
+
+
+def _latest_keys(records: DataFrame) -> list[str]:
+    """Keys of each channel's latest record, or records."""
+    keys = records.groupBy("topic", "record_ts").agg(F.collect_set("key").alias("keys"))
+    latest = keys.groupBy("topic").agg(F.max_by("keys", "record_ts").alias("keys"))
+    return [row["key"] for row in latest.select(F.explode("keys").alias("key")).distinct().collect()]

@@ -14,7 +14,7 @@ from orderflow.operators import feed_lifecycle
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
 from orderflow.sources.status_table import read_status_table
 from orderflow.sources.tables import read_table_stream
-from orderflow.streaming import feeds, lifecycle, stuck
+from orderflow.streaming import feeds, intake, lifecycle, stuck
 from orderflow.streaming.runner import finish
 
 
@@ -127,3 +127,34 @@ def stuck_order_alerts(
     records = read_table_stream(spark, folder, "order_wire", max_files)
     finish(stuck.start_stuck_alerts(records, f"{run}/events", f"{run}/checkpoint", limit))
     return stuck.read_stuck_alerts(spark, f"{run}/events")
+
+
+def order_intake_stream(
+    spark: SparkSession,
+    folder: str,
+    wait: timedelta = timedelta(days=7),
+    run: str | None = None,
+    max_files: int | None = None,
+    ended: bool = True,
+) -> DataFrame:
+    """Orders assembled from streams of headers and payment lines.
+
+    Every order is also appended to the channel ``<run>/channels/orders``;
+    ``intake.read_intake`` lists late lines and lines without a header.  Running
+    again with the same ``run`` goes on where the last run ended.  With
+    ``ended`` no further input will come, so nothing is held back.
+    """
+    configure_session(spark)
+    run = run or new_run_folder(spark, "intake")
+    results, closing = f"{run}/results", f"{run}/closing"
+
+    def drain() -> None:
+        streams = [read_table_stream(spark, folder, name, max_files) for name in ("order_headers", "order_payments")]
+        finish(intake.start_intake(*streams, closing, results, f"{run}/checkpoint", wait))
+
+    drain()
+    if ended:
+        intake.end_input(spark, closing)
+        drain()
+    finish(intake.publish_intake(spark, results, f"{run}/channels/orders", f"{run}/published"))
+    return intake.read_intake(spark, results)

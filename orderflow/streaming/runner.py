@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -30,3 +31,8 @@ def finish(query: StreamingQuery) -> StreamingQuery:
 def query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id a checkpointed query keeps over restarts; a new checkpoint has a new one."""
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def event_clock(time: Column) -> Column:
+    """Times that may move the clock of a stream: those that pandas can hold, which leaves out absurd ones."""
+    return F.when(time.between(F.lit("1700-01-01").cast("timestamp"), F.lit("2200-01-01").cast("timestamp")), time)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderflow.operators import codec
 from orderflow.schema import CHANNELS
 from orderflow.session import use_disk_state_store
-from orderflow.streaming.runner import with_trigger
+from orderflow.streaming.runner import event_clock, with_trigger
 
 RAISED, LEFT, CORRECTED, WITHDRAWN = "raised", "left", "corrected", "withdrawn"
 
@@ -115,7 +115,7 @@ def sightings(records: DataFrame) -> DataFrame:
         place = [(channel - 1).cast("int").alias("channel"), F.col("topic_part").alias("part"), F.col("record_offset").alias("offset")]
         return F.struct(id_.alias("id"), tick.alias("tick"), clock.alias("clock"), F.unix_micros("record_ts").alias("at"), *place)
 
-    tick = row(F.lit(None).cast("string"), F.pmod("record_offset", F.lit(TICKS)).cast("int"), F.col("record_ts"))
+    tick = row(F.lit(None).cast("string"), F.pmod("record_offset", F.lit(TICKS)).cast("int"), event_clock(F.col("record_ts")))
     seen = row(found["order"]["id"], F.lit(None).cast("int"), F.lit(None).cast("timestamp"))
     return decoded.select(F.inline(F.filter(F.array(tick, F.when(counts, seen)), lambda entry: entry.isNotNull())))
 
