@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.wire_dates import format_wire_date
-from orderflow.operators import components, disputes, histories, payments
+from orderflow.operators import components, disputes, histories, history_repair, payments
 from orderflow.session import configure_session
 from orderflow.sources.tables import read_table
 
@@ -106,3 +106,8 @@ def payment_link_components(spark: SparkSession, folder: str) -> DataFrame:
 def chargeback_order_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every chargeback with the state its order was in when it was reported."""
     return disputes.chargeback_order_state(read_table(spark, folder, "order_chargebacks"), _docs(spark, folder))
+
+
+def repair_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose history is out of order, with the fewest edits that mend it."""
+    return history_repair.repair_histories(_docs(spark, folder))
