@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,11 +76,46 @@ TRAITS = {
 CONTEXT = 24
 """Characters before a candidate that its traits look at."""
 
+GROUP = 256
+"""Matches that are put together at a time; a list is copied when it grows."""
+
+STRETCH = 2048
+"""Characters of text whose spans are compared with each other."""
+
 TREES, RATE = 30, 0.3
 PRECISION = 0.95
 """Share of masked candidates that must be right among the held-out documents."""
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _beside(spans: Column, use: Callable[[Callable], Column]) -> Column:
+    """``use`` of a function that tells whether some of ``spans`` passes a test with a given span.
+
+    Spans are dealt to stretches of text first, so that a span is only compared
+    with those around it.
+    """
+    last = F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+
+    def stretch(number: Column) -> Column:
+        return F.filter(spans, lambda s: (s["start"] < (number + 1) * STRETCH) & (s["end"] > number * STRETCH))
+
+    def place(at: Column) -> Column:
+        return F.floor(at / STRETCH).cast("int")
+
+    def search(stretches: Column) -> Column:
+        def some(span: Column, test: Callable[[Column, Column], Column]) -> Column:
+            near = F.slice(stretches, place(span["start"]) + 1, place(span["end"]) - place(span["start"]) + 1)
+            return F.exists(near, lambda others: F.exists(others, lambda other: test(other, span)))
+
+        return use(some)
+
+    return _bound(F.transform(F.sequence(F.lit(0), place(last)), stretch), search)
+
+
 def _marked_spans(text: Column, pattern: str, ahead: bool = False) -> Column:
     """Matches as an array of ``start``, ``end`` (code points), ``value`` and ``before``.
 
@@ -105,10 +141,21 @@ def _marked_spans(text: Column, pattern: str, ahead: bool = False) -> Column:
             F.array_append(state["found"], span).alias("found"),
         )
 
-    first = F.struct(
-        F.length(parts[0]).alias("at"), F.right(parts[0], F.lit(CONTEXT)).alias("before"), F.array().cast(kind).alias("found")
-    )
-    found = F.aggregate(F.slice(parts, 2, F.size(parts)), first, step, lambda state: state["found"])
+    def found_in(parts: Column) -> Column:
+        def group(state: Column, number: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), state["before"].alias("before"), F.array().cast(kind).alias("found"))
+            after = F.aggregate(F.slice(parts, number * GROUP + 2, F.lit(GROUP)), start, step)
+            return _bound(
+                after, lambda end: F.struct(end["at"].alias("at"), end["before"].alias("before"), F.array_append(state["groups"], end["found"]).alias("groups"))
+            )
+
+        first = F.struct(
+            F.length(parts[0]).alias("at"), F.right(parts[0], F.lit(CONTEXT)).alias("before"), F.array().cast(f"array<{kind}>").alias("groups")
+        )
+        numbers = F.sequence(F.lit(0), F.floor(F.size(parts) / GROUP).cast("int"))
+        return F.aggregate(numbers, first, group, lambda state: F.flatten(state["groups"]))
+
+    found = _bound(parts, found_in)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(kind))
 
 
@@ -222,9 +269,12 @@ def learn(found: DataFrame) -> list[int]:
 
     Counts of trait combinations are all that leaves the documents.
     """
-    rows = found.select("base", F.explode("candidates").alias("c"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held_out"))
-    checked = F.exists("base", lambda span: _overlaps(span, F.col("c.span")))
-    counts = rows.groupBy(F.col("c.traits").alias("traits"), checked.alias("checked"), "held_out").count().collect()
+    def examples_of(some: Callable) -> Column:
+        return F.transform("candidates", lambda c: F.struct(c["traits"].alias("traits"), some(c["span"], _overlaps).alias("checked")))
+
+    # Overlaps are found inside the row: next to every candidate, the list of spans would be copied as often.
+    rows = found.select(F.inline(_beside(F.col("base"), examples_of)), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held_out"))
+    counts = rows.groupBy("traits", "checked", "held_out").count().collect()
     examples: dict[bool, dict[tuple[int, bool], int]] = {True: defaultdict(int), False: defaultdict(int)}
     for row in counts:
         named = _has(row["traits"], "named a secret") and _has(row["traits"], "assignment before")
@@ -246,13 +296,10 @@ def learn(found: DataFrame) -> list[int]:
 
 def select_spans(found: DataFrame, masked: list[int]) -> DataFrame:
     """Add ``spans``: the checked ones and the masked candidates beside them."""
-    fits = F.filter(
-        "candidates",
-        lambda c: c["traits"].isin(masked) & ~F.exists("base", lambda span: _overlaps(span, c["span"])),
-    )
+    fits = _beside(F.col("base"), lambda some: F.filter("candidates", lambda c: c["traits"].isin(masked) & ~some(c["span"], _overlaps)))
     chosen = found.withColumn("_chosen", F.transform(fits, lambda c: c["span"]))
     # A candidate within another one is left out; of equal ones the first kind stays.
-    clear = F.filter("_chosen", lambda s: ~F.exists("_chosen", lambda o: _holds(o, s)))
+    clear = _beside(F.col("_chosen"), lambda some: F.filter("_chosen", lambda s: ~some(s, _holds)))
     return chosen.withColumn("spans", F.array_sort(F.concat("base", clear))).drop("_chosen")
 
 

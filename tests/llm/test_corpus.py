@@ -313,3 +313,10 @@ def test_empty_tables(docs, spark):
     ):
         assert result.count() == 0
     assert leaks.find_leaks(docs, benchmark).where("size(hits) > 0").count() == 0
+
+
+def test_a_text_full_of_addresses(spark):
+    # Made-up log lines.
+    text = "\n".join(f"10.{i % 250}.{i // 250}.7 GET" for i in range(8000))
+    found = privacy.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert len(found["base"]) == 8000 and found["base"][-1]["end"] == len(text) - 4
