@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.codec import only_value, parse_listed
 from orderflow.functions.wire_dates import parse_wire_date
 from orderflow.operators import codec, feed, feed_audits, feed_lifecycle, feed_repair, stages
 from orderflow.schema import CHANNELS
@@ -46,8 +47,8 @@ def export_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_wire_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct date text of the records, parsed as the wire format reads it."""
-    v = F.try_parse_json(F.col("value"))
-    parsed = _wire(spark, folder).select(F.explode(F.array(v)).alias("v"))
+    listed = _wire(spark, folder).select(F.explode(F.array(parse_listed(F.col("value")))).alias("_listed"))
+    parsed = listed.select(F.explode(F.array(only_value(F.col("_listed")))).alias("v"))
     objects = parsed.where(F.try_variant_get("v", "$", "map<string,variant>").isNotNull())
 
     def text(x):

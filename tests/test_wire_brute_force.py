@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderflow.plans import feed
+from orderflow.schema import ORDER_WIRE
 from tests import plain_decoder as ref
 from tests.duckdb_compare import normalise
 
@@ -214,3 +215,11 @@ def test_daily_outcomes_match_plain_decoder(spark, wire):
         expected[(r["record_ts"].astimezone(dt.timezone.utc).date(), outcome)] += 1
     got = {(x["day"], x["outcome"]): x["records"] for x in feed.daily_outcomes(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_dates_of_records_with_text_after_the_object_are_left_out(spark, scratch):
+    # Made-up records; the second one does not decode.
+    values = ['{"orderDate":"01-09-2024 10:00:00"} ', '{"orderDate":"02-09-2024 10:00:00"} x', '[{"orderDate":"03-09-2024 10:00:00"}]']
+    rows = [("orders", 0, i, None, None, value) for i, value in enumerate(values)]
+    spark.createDataFrame(rows, ORDER_WIRE).write.parquet(f"{scratch}/order_wire.parquet")
+    assert [row["text"] for row in feed.parse_wire_dates(spark, scratch).collect()] == ["01-09-2024 10:00:00"]
