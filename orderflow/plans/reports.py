@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.wire_dates import format_wire_date
-from orderflow.operators import components, disputes, histories, history_repair, payments
+from orderflow.operators import components, disputes, forecast, histories, history_repair, payments
 from orderflow.session import configure_session
 from orderflow.sources.tables import read_table
 
@@ -111,3 +111,8 @@ def chargeback_order_state(spark: SparkSession, folder: str) -> DataFrame:
 def repair_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose history is out of order, with the fewest edits that mend it."""
     return history_repair.repair_histories(_docs(spark, folder))
+
+
+def delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When every order under way will probably be delivered."""
+    return forecast.delivery_forecast(_docs(spark, folder))
