@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
     joined by single blanks.  A null text has no words; repeated documents
     repeat each other.
     """
-    shards = make_shards(docs)
+    shards = make_shards(docs, stay=True)
     count = bucket_count(shards)
 
     def ask_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +84,8 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
                 yield questions(row["shard"], found.seed_codes, count, "<u4")
 
     seeds = stored(answers(shards.mapInArrow(ask_seeds, QUESTIONS), "<u4"), "seeds")
-    with_seeds = shards.join(seeds, "shard", "left")
+    # Answers are small beside the texts, so they are hashed and the texts neither moved nor sorted.
+    with_seeds = shards.join(seeds.hint("shuffle_hash"), "shard", "left")
 
     def extend(row: dict) -> tuple[pa.RecordBatch, _Passages]:
         docs = open_shard(row["docs"])
@@ -106,4 +107,4 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
                 docs, found = extend(row)
                 yield _results(docs, found.words, found.removed(answered(found.codes, row["passages"], count)))
 
-    return with_seeds.join(passages, "shard", "left").mapInArrow(remove, KEPT)
+    return with_seeds.join(passages.hint("shuffle_hash"), "shard", "left").mapInArrow(remove, KEPT)

@@ -17,17 +17,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.stored import stored
+from orderflow.llm.stored import stored, stored_in_buckets
 from orderflow.llm.words import slices
 
 BUCKET_BYTES = 8 << 20
 """Text of all documents over the number of buckets."""
 
+PLACE_BYTES, MOST_PLACES = 32 << 20, 100_000
+"""Text of the shards that are kept together, and the most such places a table can have."""
+
 QUESTIONS = "bucket int, shard string, codes binary"
 
 
-def make_shards(docs: DataFrame) -> DataFrame:
-    """``shard``, ``n_bytes`` and ``docs`` (``doc_id`` and ``text``) of groups of documents."""
+def make_shards(docs: DataFrame, stay: bool = False) -> DataFrame:
+    """``shard``, ``n_bytes`` and ``docs`` (``doc_id`` and ``text``) of groups of documents.
+
+    With ``stay``, joins on ``shard`` leave the documents where they are.
+    That takes one more pass over the texts, to measure them.
+    """
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -39,7 +46,11 @@ def make_shards(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([row])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stored(rows.mapInArrow(gather, "shard string, n_bytes long, docs binary"), "shards")
+    shards = rows.mapInArrow(gather, "shard string, n_bytes long, docs binary")
+    if not stay:
+        return stored(shards, "shards")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return stored_in_buckets(shards, "shard", min(size // PLACE_BYTES + 1, MOST_PLACES), "shards")
 
 
 def open_shard(docs: bytes) -> pa.RecordBatch:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored_in_buckets(df: DataFrame, key: str, count: int, name: str) -> DataFrame:
+    """Like :func:`stored`, with the rows dealt to ``count`` buckets by ``key``.
+
+    A join on ``key`` then reads these rows where they are and moves only the
+    other side.  The table needs a name in the catalog while it is written
+    and opened; the files stay when that is dropped.
+    """
+    spark = df.sparkSession
+    folder = new_run_folder(spark, name)
+    table = f"{name}_{uuid.uuid4().hex}"
+    df.write.bucketBy(count, key).saveAsTable(table, format="parquet", path=folder)
+    rows = spark.table(table)
+    rows.schema  # opens the table
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def stored_in_order(df: DataFrame, order: list[Column], keep: list[str], name: str) -> DataFrame:
     """Store the columns ``keep`` of all rows, sorted, with their places.
 
