@@ -13,9 +13,10 @@ from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.operators import stages
 from orderflow.schema import PAYMENT_TYPES
 
 PAYMENT_COUNTS = (1, 2, 3, 4, 8)
@@ -27,6 +28,10 @@ FEATURES = [
     *[f"type_{name}" for name in PAYMENT_TYPES],
 ]
 
+HELD = "HELD"
+LEVELS = 100_000
+"""Levels that scores are told apart by when some of them are held."""
+
 
 def _flag(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False)).cast("double")
@@ -70,3 +75,39 @@ def score(features: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return features.select("id", F.lit(0.0).alias("score"))
     return model.transform(features).select("id", vector_to_array("probability")[1].alias("score"))
+
+
+def _level(value: Column) -> Column:
+    return F.ceil(value * LEVELS)
+
+
+def highest_passing_level(scores: DataFrame, share: float) -> int:
+    """The lowest level that at most ``share`` of all scores lie above.
+
+    Scores are counted per level first, so the running total goes over
+    :data:`LEVELS` rows at most, however many orders there are.
+    """
+    counts = scores.groupBy(_level(F.col("score")).alias("level")).agg(F.count("*").alias("n"))
+    totals = counts.select(
+        "level",
+        (F.sum("n").over(Window.orderBy(F.desc("level"))) - F.col("n")).alias("above"),
+        F.sum("n").over(Window.partitionBy()).alias("total"),
+    )
+    lowest = totals.where(F.col("above") <= share * F.col("total")).agg(F.min("level")).first()[0]
+    return LEVELS if lowest is None else lowest
+
+
+def hold_suspicious(annotated: DataFrame, scores: DataFrame, passing: int) -> DataFrame:
+    """Add ``score``, and let the fraud stage reject rows above the level ``passing`` as held.
+
+    ``annotated`` comes from :func:`stages.annotate`.  Rows that an earlier
+    stage rejects never reach the fraud stage, and a null id has no score;
+    neither is held.
+    """
+    fraud = stages.stage_named("fraud")
+    reached = F.col(stages.REASON).isNull() | (F.col(stages.REJECT_SEQ) >= fraud.seq)
+    held = reached & F.coalesce(_level(F.col("score")) > passing, F.lit(False))
+    scored = annotated.join(scores.select("id", "score"), "id", "left").select(*annotated.columns, "score", held.alias("_held"))
+    verdict = {stages.REJECT_SEQ: fraud.seq, stages.STAGE: fraud.name, stages.REASON: HELD}
+    changed = {name: F.when(F.col("_held"), F.lit(value)).otherwise(F.col(name)) for name, value in verdict.items()}
+    return scored.withColumns(changed).drop("_held")
