@@ -276,6 +276,19 @@ def decode_order(v: Column, raw: Column, lists: Column) -> Column:
     )
 
 
+def with_exact_names(raw: Column) -> Column:
+    """The text with states and payment types that differ from a known name
+    only in case or surrounding spaces replaced by that name.
+
+    A quoted word before a colon is always a key in valid JSON: inside a
+    string its quotes would be escaped.
+    """
+    for field, names in (("state", STATES), ("type", PAYMENT_TYPES)):
+        for name in names:
+            raw = F.regexp_replace(raw, rf'(?<!\\)("{field}"\s*:\s*)" *(?i:{name}) *"', f'$1"{name}"')
+    return raw
+
+
 def duplicate_keys(raw: Column) -> Column:
     """True when the top-level object or any list element object repeats a key.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.codec import encode_order, with_exact_names
 from orderflow.functions.partitioner import key_partition
 from orderflow.operators import stages
+from orderflow.operators.codec import DECODED, decode_records
 from orderflow.operators.feed_lifecycle import INGEST, OUTCOME
-from orderflow.schema import WIRE_POSITION
+from orderflow.schema import ORDER_FIELDS, WIRE_POSITION
 
 PART = ["topic", "topic_part"]
 
@@ -67,6 +69,28 @@ def unresolved_rejections(results: DataFrame, successes: DataFrame) -> DataFrame
     return open_.select("topic_part", "record_offset", "record_ts", "key", "stage", "reason")
 
 
+def repair_form(records: DataFrame) -> DataFrame:
+    """Add ``repaired``: the order as wire text if only its form was at fault, else null.
+
+    Keys that the format lacks are left out, and names of states and payment
+    types are put into their exact form.  Nothing else is mended.
+    """
+    decoded = decode_records(records.withColumn("_mended", with_exact_names(F.col("value"))), "_mended")
+    found = F.col(DECODED)
+    # Unknown keys never reach the decoded order, so they need no repair of their own.
+    sound = ~(found["null_payload"] | found["malformed"] | found["bad_enum"] | found["bad_value"])
+    order = encode_order(*[found["order"][name] for name in ORDER_FIELDS])
+    return decoded.select(*records.columns, F.when(sound, order).alias("repaired"))
+
+
+def last_repaired(repaired: DataFrame) -> DataFrame:
+    """Repaired records to send: per partition and key the last one, and all without a key."""
+    apart = F.when(F.col("key").isNull(), F.col("record_offset"))
+    latest = F.max(F.struct("record_offset", F.col("repaired").alias("value"))).alias("_last")
+    sent = repaired.where(F.col("repaired").isNotNull()).groupBy("topic_part", "key", apart.alias("_apart")).agg(latest)
+    return sent.select("topic_part", "_last.record_offset", "key", "_last.value")
+
+
 def change_partitions(records: DataFrame, partitions: int, block: int = 100_000) -> DataFrame:
     """Every record once, with the partition its key has among ``partitions``
     and a new offset there.

@@ -10,10 +10,10 @@ from orderflow.functions.wire_dates import parse_wire_date
 from orderflow.operators import codec, feed, feed_audits, feed_lifecycle, feed_repair, stages
 from orderflow.schema import CHANNELS
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
-from orderflow.sources.channels import replace_channel
+from orderflow.sources.channels import append_channel, read_channel_folder, replace_channel
 from orderflow.sources.lookup import extend_lookup, find_records
 from orderflow.sources.tables import channel_records, read_table
-from orderflow.sources.versions import committed, stored_once
+from orderflow.sources.versions import committed, ensure_folder, stored_once
 
 
 def _wire(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,6 +245,33 @@ def unresolved_rejections(spark: SparkSession, folder: str, out: str | None = No
     return feed_repair.unresolved_rejections(results, successes)
 
 
+def resubmit_repaired_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Repair open rejected records whose only fault is their form, and send them again.
+
+    Appends them to the channel ``out/channels/orders``, each with the
+    position of the record it repairs, and returns all that were ever sent
+    there.  The channel itself tells what was sent, so a run into the same
+    ``out`` sends nothing twice, also after one that stopped half-way.
+    Records that could not be repaired are listed in ``out/unrepaired``.
+    """
+    configure_session(spark)
+    run = out or new_run_folder(spark, "resubmitted")
+    position = ["topic_part", "record_offset"]
+    rejected = unresolved_rejections(spark, folder, f"{run}/rejections").where(F.col("stage") == feed_lifecycle.INGEST)
+    rejected = stored_once(rejected.select(*position, "reason"), f"{run}/rejected")
+    values = channel_records(spark, folder, "orders").select(*position, "key", "value")
+    records = values.join(rejected, position).dropDuplicates(position)
+    repaired = stored_once(feed_repair.repair_form(records), f"{run}/repaired")
+    repaired.where("repaired is null").drop("repaired").write.mode("overwrite").parquet(f"{run}/unrepaired")
+
+    channel = f"{run}/channels/orders"
+    to_send = feed_repair.last_repaired(repaired)
+    ensure_folder(spark, channel)
+    sent = read_channel_folder(spark, channel, to_send.schema)
+    append_channel(to_send.join(sent.select(*position), position, "left_anti").select(*to_send.columns), channel)
+    return read_channel_folder(spark, channel, to_send.schema)
+
+
 def change_partition_count(spark: SparkSession, folder: str, partitions: int = 2, out: str | None = None) -> DataFrame:
     """Copy every channel into one of ``partitions`` partitions and return the
     records as read back.
