@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.codec import only_value, parse_listed
 from orderflow.functions.wire_dates import parse_wire_date
-from orderflow.operators import codec, feed, feed_audits, feed_lifecycle, feed_repair, stages
+from orderflow.operators import codec, feed, feed_audits, feed_lifecycle, feed_repair, parity, stages
 from orderflow.schema import CHANNELS
 from orderflow.session import ClockLike, clock_column, configure_session, new_run_folder
 from orderflow.sources.channels import append_channel, read_channel_folder, replace_channel
@@ -245,6 +245,18 @@ def unresolved_rejections(spark: SparkSession, folder: str, out: str | None = No
     return feed_repair.unresolved_rejections(results, successes)
 
 
+def service_parity_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Where the channels differ from what the stages make of the records before them.
+
+    ``MISSING`` records should be in their channel by the stages' rules,
+    ``UNEXPECTED`` ones are there without a record that leads to them.  What
+    the stages emit is kept under ``out``.
+    """
+    emitted = lifecycle_channels_from_feed(spark, folder, out=out).withColumnRenamed("out_topic", "topic")
+    written = _wire(spark, folder).where(F.col("topic").isin(*CHANNELS[1:]))
+    return parity.channel_differences(emitted, codec.decoded_orders(codec.decode_records(written), extra=["topic"]))
+
+
 def resubmit_repaired_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Repair open rejected records whose only fault is their form, and send them again.
 
