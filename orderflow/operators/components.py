@@ -3,17 +3,16 @@
 Components are found by iterated minimum-label propagation with pointer
 jumping, entirely as DataFrame joins and aggregations:
 
-1. every vertex starts with its own id as label;
-2. *propagate*: each vertex takes the smallest label among itself and its
-   neighbours (a join of the edge list with the labels, then a grouped
-   minimum, pre-aggregated map-side);
-3. *jump*: each vertex takes the label of its label, which halves the
-   remaining distance on long chains;
-4. repeat until no label changes.
+1. every vertex starts with the smallest id among itself and its neighbours;
+2. in each round it takes the smallest label among itself, its neighbours and
+   the vertex that its label names; the last halves the remaining distance on
+   long chains.  Labels are followed like edges, so a round is one join with
+   the labels and one grouped minimum, pre-aggregated map-side;
+3. rounds go on until no label changes.
 
-The labels of each step are checkpointed (reliable checkpoint in
+The labels of each round are checkpointed (reliable checkpoint in
 ``spark.checkpoint.dir``), so lineage stays short and a lost executor costs
-at most one step.  It also means that both sides of every join are plain
+at most one round.  It also means that both sides of every join are plain
 tables, not aggregates: a hub order that many payments name, or the label of
 a giant component, is a skewed join key that adaptive execution can split.
 """
@@ -49,17 +48,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nearest = both.groupBy("src").agg(F.min("dst").alias("dst"))
     labels = nearest.select(F.col("src").alias("id"), F.least("src", "dst").alias("label")).checkpoint()
     while True:
-        offers = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
+        named = labels.where("label != id").select(F.col("id").alias("src"), F.col("label").alias("dst"))
+        offers = both.unionByName(named).join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
         own = labels.withColumn("old", F.col("label"))
         spread = offers.unionByName(own, allowMissingColumns=True).groupBy("id")
         spread = spread.agg(F.min("label").alias("label"), F.max("old").alias("old")).checkpoint()
-        jumped = (
-            spread.alias("v")
-            .join(spread.alias("l"), F.col("v.label") == F.col("l.id"))
-            .select(F.col("v.id").alias("id"), F.least("v.label", "l.label").alias("label"), F.col("v.old").alias("old"))
-        ).checkpoint()
-        labels = jumped.select("id", "label")
-        if jumped.where("label != old").isEmpty():
+        labels = spread.select("id", "label")
+        if spread.where("label != old").isEmpty():
             return labels.withColumnRenamed("label", "component")
 
 
