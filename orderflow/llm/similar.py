@@ -42,9 +42,12 @@ GROUPS = 128
 LEAF = 16
 """Points in a leaf of the tree."""
 
-SAMPLE_DOCUMENTS, SAMPLE_FINDS, MOST_FREQUENT = 5000, 4, 200_000
-"""Documents, about, in which frequent shingles are looked for; how many must
-have one; how many are used.  The choice affects speed only, not links."""
+FREQUENT_SHARE, MOST_FREQUENT = 0.0004, 200_000
+"""Share of the documents that have a frequent shingle; how many are used.
+The choice affects speed only, not links."""
+
+COUNTED_SHINGLES = 2_000_000
+"""Shingles that are counted together before those found rarely are left out."""
 
 TILE_SHINGLES = 1_000_000
 """Shingles of the documents in a tile, about."""
@@ -259,16 +262,35 @@ def _points(docs: DataFrame, like: Likeness) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, point long")
 
 
+def _often_found(codes: list[np.ndarray]) -> pa.RecordBatch:
+    """Shingles of several documents' sets that a frequent share of these have, and how many do."""
+    code, count = np.unique(np.concatenate(codes), return_counts=True)
+    often = count >= max(2, FREQUENT_SHARE * len(codes))
+    return pa.record_batch([code[often].astype(np.int64), count[often]], names=["code", "found"])
+
+
 def frequent_shingles(docs: DataFrame, total: int, like: Likeness) -> np.ndarray:
-    """Sorted codes of shingles that several documents of a sample have."""
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1))) < SAMPLE_DOCUMENTS)
+    """Sorted codes of shingles that a frequent share of all ``total`` documents have.
 
-    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield pa.record_batch([shingle_sets(batch["text"], like.size).codes.astype(np.int64)], names=["code"])
+    Every document is counted.  Blocks of documents leave out what is rare in
+    them, so a shingle only counts where it is frequent; one that twice the
+    share have is found for certain when blocks are large.
+    """
 
-    counts = chosen.select("text").mapInArrow(list_shingles, "code long").groupBy("code").count()
-    most = counts.where(F.col("count") >= SAMPLE_FINDS).orderBy(F.desc("count"), "code").limit(MOST_FREQUENT)
+    def count_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = [], 0
+        for batch in slices(batches):
+            sets = shingle_sets(batch["text"], like.size)
+            block += np.split(sets.codes, sets.begin[1:-1])
+            held += len(sets.codes)
+            if held >= COUNTED_SHINGLES:
+                yield _often_found(block)
+                block, held = [], 0
+        if block:
+            yield _often_found(block)
+
+    counts = docs.select("text").mapInArrow(count_shingles, "code long, found long").groupBy("code").agg(F.sum("found").alias("found"))
+    most = counts.where(F.col("found") >= max(2, FREQUENT_SHARE * total)).orderBy(F.desc("found"), "code").limit(MOST_FREQUENT)
     return np.sort(most.select("code").toArrow()["code"].to_numpy().astype(np.uint64))
 
 

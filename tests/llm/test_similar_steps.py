@@ -1,8 +1,19 @@
 """Steps of the similarity join, on texts made up for the tests."""
 
+from pyspark.sql import functions as F
+
+from orderflow.llm import similar
 from orderflow.operators.components import connected_components
 
 
+def test_frequent_shingles_are_counted_in_all_documents(spark):
+    docs = spark.range(0, 12000, 1, 1).select(
+        F.when(F.col("id") < 500, F.concat(F.lit("shared"), F.col("id") % 50)).otherwise(F.concat(F.lit("alone"), "id")).alias("text"),
+        F.col("id").alias("doc_id"),
+    )
+    assert len(similar.frequent_shingles(docs, 12000, similar.Likeness(4, 85))) == 50
+
+
 def test_a_round_of_components_stores_its_labels_once(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 2), (2, 3), (7, 9)], "a long, b long")
     kind, stored = type(edges), []
