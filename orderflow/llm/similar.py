@@ -115,6 +115,12 @@ def shingle_sets(texts: pa.Array, size: int) -> Sets:
     return Sets(np.concatenate([*sets, codes[:0]]), begin)
 
 
+def sets_in_slices(rows: pa.Table, size: int) -> Sets:
+    """Shingle sets of a table's texts.  Words are found in one slice after another, as they need many times the text's memory."""
+    parts = [shingle_sets(part["text"], size) for part in slices(rows.select(["text"]).to_batches())]
+    return Sets(np.concatenate([part.codes for part in parts]), np.concatenate([[0], np.cumsum(np.concatenate([part.sizes for part in parts]))]))
+
+
 def _part(sets: Sets, chosen: np.ndarray) -> Sets:
     """The sets with the chosen shingles only."""
     return Sets(sets.codes[chosen], np.concatenate([[0], np.cumsum(chosen)])[sets.begin])
@@ -362,7 +368,7 @@ def _linked_points(docs: DataFrame, points: DataFrame, like: Likeness) -> DataFr
         pairs = [np.zeros((2, 0), np.int64)]
         cuts = [0, *(np.flatnonzero(np.diff(family)) + 1), len(family)]
         for start, end in zip(cuts, cuts[1:]):
-            sets = shingle_sets(rows["text"].slice(start, end - start).combine_chunks(), like.size)
+            sets = sets_in_slices(rows.slice(start, end - start), like.size)
             pairs.append(_to_smallest(linked_groups(sets, tiles[start:end], like), point[start:end]))
         ends = np.concatenate(pairs, axis=1)
         return pa.table({"a": ends[0], "b": ends[1]})

@@ -1,8 +1,10 @@
 """Steps of the similarity join, on texts made up for the tests."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderflow.llm import similar
+from orderflow.llm.words import SLICE_BYTES
 from orderflow.operators.components import connected_components
 
 
@@ -14,6 +16,21 @@ def test_frequent_shingles_are_counted_in_all_documents(spark):
     assert len(similar.frequent_shingles(docs, 12000, similar.Likeness(4, 85))) == 50
 
 
+def test_words_of_a_large_family_are_found_in_slices(monkeypatch):
+    texts = [f"text {i} " + f"w{i} x{i} y " * 100_000 for i in range(12)]
+    found, sizes = similar.shingle_sets, []
+
+    def watched(part, size):
+        sizes.append(part.nbytes)
+        return found(part, size)
+
+    monkeypatch.setattr(similar, "shingle_sets", watched)
+    sets = similar.sets_in_slices(pa.table({"text": texts}), 4)
+    whole = found(pa.array(texts), 4)
+    assert sets.codes.tolist() == whole.codes.tolist() and sets.begin.tolist() == whole.begin.tolist()
+    assert max(sizes) < 2 * SLICE_BYTES < sum(sizes)
+
+
 def test_a_round_of_components_stores_its_labels_once(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 2), (2, 3), (7, 9)], "a long, b long")
     kind, stored = type(edges), []
