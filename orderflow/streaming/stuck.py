@@ -1,8 +1,9 @@
 """Alerts for orders that stay in one channel longer than a limit.
 
-Records may arrive in any order, so the state of an order holds when and where
-it was seen; its stays follow from that.  A timer in event time raises the alert
-of an order that stands still without any new record.  What a late record proves
+Records may arrive in any order, so the state holds when and where each order
+was seen; its stays follow from that.  Orders are watched in groups, as a call and
+a timer for each order would cost far more than the work on it.  A group's timer,
+in event time, raises the alerts of orders that stand still without any new record.  What a late record proves
 wrong is corrected by a further event, so the latest event of each stay holds.
 
 Event-time operators drop rows behind the watermark.  Late records must count
@@ -24,100 +25,113 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderflow.operators import codec
 from orderflow.schema import CHANNELS
 from orderflow.session import use_disk_state_store
+from orderflow.streaming.groups import in_groups, pack, unpack
 from orderflow.streaming.runner import event_clock, with_trigger
 
 RAISED, LEFT, CORRECTED, WITHDRAWN = "raised", "left", "corrected", "withdrawn"
 
-SEEN = np.dtype([("at", "<i8"), ("channel", "<i4"), ("part", "<i4"), ("offset", "<i8")])
+SEEN = np.dtype([("order", "<i4"), ("at", "<i8"), ("channel", "<i4"), ("part", "<i4"), ("offset", "<i8")])
 """When (microseconds) and where an order was seen.  Of equal times the greatest place counts."""
 
-ALERT = np.dtype([("since", "<i8"), ("channel", "<i4"), ("left", "<i8")])
+ALERT = np.dtype([("order", "<i4"), ("since", "<i8"), ("channel", "<i4"), ("left", "<i8")])
 """A raised alert; ``left`` is -1 while the order still stands there."""
 
-STATE = "seen binary, alerts binary, events long"
+STATE = "ids binary, seen binary, alerts binary, events long"
 EVENTS = "id string, event long, kind string, topic string, since long, left_at long"
 
-TICKS = 64
-"""Groups that the ticks are dealt to."""
 
-
-def merge_seen(*parts: np.ndarray) -> np.ndarray:
-    """All sightings in order, one for each time."""
-    every = np.sort(np.concatenate(parts))
-    return every[np.append(every["at"][1:] != every["at"][:-1], True)[: len(every)]]
+def merge_seen(every: np.ndarray) -> np.ndarray:
+    """Sightings by order and time, one for each time."""
+    every = every[np.lexsort([every[name] for name in reversed(SEEN.names)])]
+    last = (every["order"][1:] != every["order"][:-1]) | (every["at"][1:] != every["at"][:-1])
+    return every[np.append(last, True)[: len(every)]]
 
 
 def find_alerts(seen: np.ndarray, limit: int, now: int) -> tuple[np.ndarray, int | None]:
-    """Stays longer than ``limit``, and when the last one will be (None if it never is, or is already)."""
-    first = np.flatnonzero(np.append(True, seen["channel"][1:] != seen["channel"][:-1]))
+    """Stays longer than ``limit``, and when the next one will be (None if none will)."""
+    moved = (seen["order"][1:] != seen["order"][:-1]) | (seen["channel"][1:] != seen["channel"][:-1])
+    first = seen[np.append(True, moved)[: len(seen)]]
     stays = np.empty(len(first), ALERT)
-    stays["since"], stays["channel"] = seen["at"][first], seen["channel"][first]
-    stays["left"] = np.append(stays["since"][1:], -1)
-    ends = np.append(stays["since"][1:], max(now, int(stays["since"][-1])))
+    stays["order"], stays["since"], stays["channel"] = first["order"], first["at"], first["channel"]
+    stands = np.append(first["order"][1:] != first["order"][:-1], True)[: len(first)]
+    after = np.append(first["at"][1:], 0)[: len(first)]
+    stays["left"] = np.where(stands, -1, after)
+    ends = np.where(stands, np.maximum(now, stays["since"]), after)
     watched = stays["channel"] < len(CHANNELS) - 1
     long = watched & (ends - stays["since"] > limit)
-    waits = watched[-1] and not long[-1]
-    return stays[long], int(stays["since"][-1]) + limit if waits else None
-
-
-def alert_events(before: np.ndarray, after: np.ndarray) -> Iterator[tuple[str, np.void]]:
-    """What changed between two lists of alerts."""
-    old = {int(alert["since"]): alert for alert in before}
-    for alert in after:
-        known = old.pop(int(alert["since"]), None)
-        if known is None:
-            yield RAISED, alert
-        elif known != alert:
-            yield LEFT if known["left"] < 0 and known["channel"] == alert["channel"] else CORRECTED, alert
-    for alert in old.values():
-        yield WITHDRAWN, alert
+    waiting = stays["since"][stands & watched & ~long]
+    return stays[long], int(waiting.min()) + limit if len(waiting) else None
+
+
+def alert_events(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What changed between two lists of alerts: kinds of events and their alerts."""
+    every = np.concatenate([before, after])
+    new = np.arange(len(every)) >= len(before)
+    order = np.lexsort([new, every["since"], every["order"]])
+    every, new = every[order], new[order]
+    # An alert in both lists stands right behind its former self.
+    again = (every["order"][1:] == every["order"][:-1]) & (every["since"][1:] == every["since"][:-1])
+    known, kept = np.append(False, again)[: len(every)], np.append(again, False)[: len(every)]
+    former = np.roll(every, 1)
+    same_channel = former["channel"] == every["channel"]
+    left = same_channel & (former["left"] < 0)
+    kinds = np.select([~new, ~known, left], [WITHDRAWN, RAISED, LEFT], CORRECTED)
+    changed = np.where(new, ~known | ~same_channel | (former["left"] != every["left"]), ~kept)
+    return kinds[changed], every[changed]
 
 
 def _watch(limit: int):
+    """Follow all orders of a group; the state has their ids once and numbers them."""
+
     def watch(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen, alerts, events = state.get if state.exists else (b"", b"", 0)
-        parts = [np.frombuffer(seen, SEEN)]
+        packed, seen, alerts, events = state.get if state.exists else (None, b"", b"", 0)
+        ids, parts = [unpack(packed)["id"].to_numpy(object)] if packed else [], [np.frombuffer(seen, SEEN)]
+        known = sum(map(len, ids))
         for frame in frames:
-            if key[0] is not None:
-                part = np.empty(len(frame), SEEN)
-                for name in SEEN.names:
-                    part[name] = frame[name]
-                parts.append(merge_seen(part))
-        if key[0] is None:
-            return
-        merged, before = merge_seen(*parts), np.frombuffer(alerts, ALERT)
+            part = np.empty(len(frame), SEEN)
+            for name in SEEN.names[1:]:
+                part[name] = frame[name]
+            ids.append(frame["id"].to_numpy(object))
+            parts.append(part)
+        number, names = pd.factorize(np.concatenate(ids))
+        every = np.concatenate(parts)
+        every["order"][len(parts[0]) :] = number[known:]
+        merged, before = merge_seen(every), np.frombuffer(alerts, ALERT)
         after, due = find_alerts(merged, limit, state.getCurrentWatermarkMs() * 1000)
-        changes = list(alert_events(before, after))
-        state.update((merged.tobytes(), after.tobytes(), events + len(changes)))
+        kinds, changes = alert_events(before, after)
+        packed = pack(pd.DataFrame({"id": names})) if len(names) > known else packed
+        state.update((packed, merged.tobytes(), after.tobytes(), events + len(changes)))
         if due is not None:
             state.setTimeoutTimestamp(-(-due // 1000))
-        if changes:
-            rows = [
-                (key[0], events + i, kind, CHANNELS[alert["channel"]], int(alert["since"]), int(alert["left"]) if alert["left"] >= 0 else None)
-                for i, (kind, alert) in enumerate(changes)
-            ]
-            frame = pd.DataFrame(rows, columns=[field.split()[0] for field in EVENTS.split(", ")])
-            yield frame.astype({"left_at": "Int64"})
+        if len(changes):
+            yield pd.DataFrame(
+                {
+                    "id": names[changes["order"]],
+                    "event": events + np.arange(len(changes)),
+                    "kind": kinds.astype(object),
+                    "topic": np.array(CHANNELS, object)[changes["channel"]],
+                    "since": changes["since"],
+                    "left_at": pd.Series(changes["left"], dtype="Int64").mask(changes["left"] < 0),
+                }
+            )
 
     return watch
 
 
 def sightings(records: DataFrame) -> DataFrame:
-    """A row for every record that decodes, and a tick for every record.
-
-    Ticks have a ``clock`` and no id; they are dealt to ``tick`` groups.
-    """
+    """A row for every record that decodes, and a tick with a ``clock`` for every record with a usable time."""
     decoded = codec.decode_records(records)
     found, channel = F.col(codec.DECODED), F.array_position(F.array(*map(F.lit, CHANNELS)), F.col("topic"))
     counts = found["reason"].isNull() & found["order"]["id"].isNotNull() & (channel > 0)
 
-    def row(id_, tick, clock):
+    def row(id_, clock):
         place = [(channel - 1).cast("int").alias("channel"), F.col("topic_part").alias("part"), F.col("record_offset").alias("offset")]
-        return F.struct(id_.alias("id"), tick.alias("tick"), clock.alias("clock"), F.unix_micros("record_ts").alias("at"), *place)
+        return F.struct(id_.alias("id"), clock.alias("clock"), F.unix_micros("record_ts").alias("at"), *place)
 
-    tick = row(F.lit(None).cast("string"), F.pmod("record_offset", F.lit(TICKS)).cast("int"), event_clock(F.col("record_ts")))
-    seen = row(found["order"]["id"], F.lit(None).cast("int"), F.lit(None).cast("timestamp"))
-    return decoded.select(F.inline(F.filter(F.array(tick, F.when(counts, seen)), lambda entry: entry.isNotNull())))
+    clock = event_clock(F.col("record_ts"))
+    tick = F.when(clock.isNotNull(), row(F.lit(None).cast("string"), clock))
+    seen = F.when(counts, row(found["order"]["id"], F.lit(None).cast("timestamp")))
+    return decoded.select(F.inline(F.filter(F.array(tick, seen), lambda entry: entry.isNotNull())))
 
 
 def start_stuck_alerts(
@@ -130,9 +144,7 @@ def start_stuck_alerts(
     """
     use_disk_state_store(records.sparkSession)
     events = (
-        sightings(records)
-        .withWatermark("clock", "0 seconds")
-        .groupBy("id", "tick")
+        in_groups(sightings(records).withWatermark("clock", "0 seconds"))
         .applyInPandasWithState(_watch(limit // timedelta(microseconds=1)), EVENTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
         .withColumns({"since": F.timestamp_micros("since"), "left_at": F.timestamp_micros("left_at")})
     )

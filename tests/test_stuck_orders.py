@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from orderflow.operators import codec
 from orderflow.plans import streams
 from orderflow.schema import CHANNELS, ORDER_WIRE
-from orderflow.sources.tables import read_table
-from orderflow.streaming import stuck
+from orderflow.sources.tables import read_table, read_table_stream
+from orderflow.streaming import groups, stuck
+from orderflow.streaming.runner import finish
 
 
 def plain_alerts(records, limit):
@@ -75,3 +76,15 @@ def test_alert_is_raised_while_the_order_stands_still(spark, scratch):
     assert arrive("b", 2, 24) == set()
     assert arrive("b", 3, 25) == {("a", None)}
     assert [row["kind"] for row in spark.read.parquet(f"{scratch}/run/events").collect()] == [stuck.RAISED]
+
+
+def test_orders_share_state_in_groups(spark, scratch, monkeypatch):
+    # Made-up records: twenty orders, the last one a month after the others.
+    monkeypatch.setattr(groups, "GROUPS", 3)
+    documents = [(day, f'{{"id":"o{i}","amount":1,"orderDate":null,"trackings":[],"payments":[]}}') for i, day in enumerate([1] * 19 + [30])]
+    rows = [("orders", 0, i, datetime(2024, 9, day), f"o{i}", document) for i, (day, document) in enumerate(documents)]
+    spark.createDataFrame(rows, ORDER_WIRE).write.parquet(f"{scratch}/order_wire.parquet")
+    records = read_table_stream(spark, scratch, "order_wire")
+    query = finish(stuck.start_stuck_alerts(records, f"{scratch}/events", f"{scratch}/checkpoint"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    assert {row["id"] for row in stuck.read_stuck_alerts(spark, f"{scratch}/events").collect()} == {f"o{i}" for i in range(19)}
