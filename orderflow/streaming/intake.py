@@ -2,7 +2,8 @@
 
 Headers and lines arrive as two streams.  An order waits for its lines until
 both streams have moved past its date by a given time, which is Spark's
-watermark over two sources; a timer per order then publishes it.  (After a
+watermark over two sources; a timer then publishes it.  Orders share state and
+timer in groups, as a call for each would cost far more than the work on it.  (After a
 restart the clock goes on once both streams have brought rows again.)  Lines that
 come later are listed as late, and when the input ends for good, the orders
 still waiting are published and lines without a header are listed.
@@ -13,7 +14,6 @@ lost, so rows carry no event time; separate *ticks* move the clock instead.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta, timezone
 
@@ -30,6 +30,7 @@ from orderflow.schema import AMOUNT, KEYED_ORDER, KEYED_ORDER_COLUMNS, ORDER_PAY
 from orderflow.session import use_disk_state_store
 from orderflow.sources.channels import start_channel_stream
 from orderflow.sources.versions import ensure_folder
+from orderflow.streaming.groups import in_groups, pack, unpack
 from orderflow.streaming.runner import event_clock, with_trigger
 
 ORDER, LATE, ORPHAN = "order", "late", "orphan"
@@ -38,10 +39,7 @@ END = datetime(2200, 1, 1, tzinfo=timezone.utc)
 """What the clock shows once the input has ended for good."""
 END_MS = int(END.timestamp()) * 1000
 
-TICKS = 64
-"""Groups that the ticks are dealt to."""
-
-STATE = "headers string, lines string, published boolean"
+STATE = "headers binary, lines binary, published binary"
 RELEASED = "kind string, header string, lines string"
 HEADER = "order_id string, amount string, order_date long, initial_state string"
 LINE = "order_id string, pay_seq int, paid_at long, amount string, pay_type string"
@@ -49,54 +47,54 @@ LINE = "order_id string, pay_seq int, paid_at long, amount string, pay_type stri
 RESULTS = StructType([*KEYED_ORDER.fields, StructField("line", ORDER_PAYMENTS), StructField("kind", StringType())])
 
 
-def _timed_rows(rows: DataFrame, time: str, amount: str, kind: str, closing: DataFrame) -> DataFrame:
-    """Every row as JSON in the column ``kind``, and a tick with its time."""
+ROWS = {"id": object, "due": "int64", "header": object, "line": object}
+
+
+def _timed_rows(rows: DataFrame, time: str, amount: str, kind: str, closing: DataFrame, wait: int) -> DataFrame:
+    """Every row as JSON in the column ``kind``, ``due`` once ``wait`` microseconds have passed, and a tick with its time."""
     text = F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c == time else F.col(c).cast("string").alias(c) if c == amount else F.col(c) for c in rows.columns]))
 
-    def entry(id_: Column, tick: Column, clock: Column, value: Column) -> Column:
-        columns = {"id": id_, "tick": tick, "clock": clock, "header": F.lit(None).cast("string"), "line": F.lit(None).cast("string")}
-        return F.struct(*[column.alias(name) for name, column in (columns | {kind: value}).items()])
-
-    none = F.lit(None)
-    row = entry(F.col("order_id"), none.cast("int"), none.cast("timestamp"), text)
-    tick = entry(none.cast("string"), F.pmod(F.xxhash64("order_id", time), F.lit(TICKS)).cast("int"), event_clock(F.col(time)), none.cast("string"))
-    ends = closing.select(F.inline(F.array(entry(none.cast("string"), F.lit(0), F.col("clock"), none.cast("string")))))
-    return rows.select(F.inline(F.array(row, tick))).unionByName(ends).withWatermark("clock", "0 seconds")
-
-
-def _release(wait: int):
-    """Publish an order once the clock is past its date by ``wait`` microseconds."""
-
-    def release(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        headers, lines, published = state.get if state.exists else ("", "", False)
-        waiting, known, new = headers.split("\n") if headers else [], [lines] if lines else [], []
-        for frame in frames:
-            if key[0] is not None:
-                waiting += frame["header"].dropna().tolist()
-                new += frame["line"].dropna().tolist()
-        if key[0] is None:
-            return
-        now = state.getCurrentWatermarkMs()
-        ended = now >= END_MS
-        lines = ",".join(known + new)
-        due = {header: json.loads(header).get("order_date") for header in waiting}
-        ready = [header for header in waiting if ended or (due[header] is not None and now * 1000 > due[header] + wait)]
-        waiting = [header for header in waiting if header not in ready]
-        released = [(ORDER, header, lines) for header in ready]
-        if published:
-            released += [(LATE, None, line) for line in new]
-        published = published or bool(ready)
-        if ended and not published:
-            released.append((ORPHAN, None, lines))
-            lines = ""
-        state.update(("\n".join(waiting), lines, published))
-        if waiting or (lines and not published):
-            dates = [due[header] + wait for header in waiting if due[header] is not None]
-            state.setTimeoutTimestamp(min([-(-date // 1000) for date in dates] + [END_MS - 1]))
-        if released:
-            yield pd.DataFrame(released, columns=["kind", "header", "lines"])
-
-    return release
+    def entry(**filled: Column) -> Column:
+        kinds = {"id": "string", "clock": "timestamp", "due": "long", "header": "string", "line": "string"}
+        return F.struct(*[filled.get(name, F.lit(None).cast(type_)).alias(name) for name, type_ in kinds.items()])
+
+    end = F.lit(END_MS * 1000)
+    due = F.least(F.coalesce(F.unix_micros(time), end), end) + wait
+    row, clock = entry(id=F.col("order_id"), due=due, **{kind: text}), event_clock(F.col(time))
+    both = F.when(clock.isNull(), F.array(row)).otherwise(F.array(row, entry(clock=clock)))
+    ends = closing.select(F.inline(F.array(entry(clock=F.col("clock")))))
+    return rows.select(F.inline(both)).unionByName(ends).withWatermark("clock", "0 seconds")
+
+
+def _release(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Publish the orders of a group that are due by the clock.
+
+    The state has the headers that wait, all lines and the ids of published orders.
+    """
+    none = pd.DataFrame({name: pd.Series(dtype=kind) for name, kind in ROWS.items()})
+    new = pd.concat([none, *[frame[list(ROWS)].astype(ROWS) for frame in frames if len(frame)]])
+    new_headers, new_lines = new.loc[new["header"].notna(), ["id", "due", "header"]], new.loc[new["line"].notna(), ["id", "line"]]
+    headers, lines, published = map(unpack, state.get) if state.exists else (new_headers[:0], new_lines[:0], none[["id"]])
+    late = new_lines.loc[new_lines["id"].isin(published["id"]), "line"]
+    headers, lines = pd.concat([headers, new_headers]), pd.concat([lines, new_lines])
+    now = state.getCurrentWatermarkMs()
+    ended = now >= END_MS
+    is_ready = (headers["due"] < now * 1000) | ended
+    ready, headers = headers[is_ready], headers[~is_ready]
+    own = lines[lines["id"].isin(ready["id"])].groupby("id")["line"].agg(",".join)
+    published = pd.concat([published, ready[["id"]].dropna()]).drop_duplicates()
+    waits = ~lines["id"].isin(published["id"])
+    orphans = lines.loc[waits & ended, "line"]
+    if ended:
+        lines = lines[~waits]
+    state.update((pack(headers), pack(lines), pack(published)))
+    if len(headers) or (waits.any() and not ended):
+        state.setTimeoutTimestamp(min(-(-int(headers["due"].min()) // 1000) if len(headers) else END_MS, END_MS - 1))
+    documents = pd.DataFrame({"kind": ORDER, "header": ready["header"], "lines": ready["id"].map(own).fillna("")})
+    apart = [pd.DataFrame({"kind": kind, "header": None, "lines": found}) for kind, found in ((LATE, late), (ORPHAN, orphans))]
+    for released in (documents, *apart):
+        if len(released):
+            yield released
 
 
 def _results(released: DataFrame) -> DataFrame:
@@ -139,11 +137,12 @@ def start_intake(
     use_disk_state_store(spark)
     ensure_folder(spark, closing)
     ends = spark.readStream.schema("clock timestamp").parquet(closing)
+    micros = wait // timedelta(microseconds=1)
+    rows = _timed_rows(headers, "order_date", "amount", "header", ends, micros)
+    rows = rows.unionByName(_timed_rows(lines, "paid_at", "amount", "line", ends, micros))
     released = (
-        _timed_rows(headers, "order_date", "amount", "header", ends)
-        .unionByName(_timed_rows(lines, "paid_at", "amount", "line", ends))
-        .groupBy("id", "tick")
-        .applyInPandasWithState(_release(wait // timedelta(microseconds=1)), RELEASED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        in_groups(rows)
+        .applyInPandasWithState(_release, RELEASED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     writer = _results(released).writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return with_trigger(writer.partitionBy("kind").outputMode("append"), available_now).start()

@@ -11,7 +11,9 @@ from orderflow.operators.codec import export_orders
 from orderflow.plans import assembly, streams
 from orderflow.schema import KEYED_RECORD, ORDER_HEADERS, ORDER_PAYMENTS
 from orderflow.sources.channels import read_channel_folder
-from orderflow.streaming import intake
+from orderflow.sources.tables import read_table_stream
+from orderflow.streaming import groups, intake
+from orderflow.streaming.runner import finish
 from tests.duckdb_compare import normalise
 
 
@@ -50,3 +52,18 @@ def test_orders_wait_for_both_streams_and_late_lines_are_listed(spark, scratch):
     assert [(row["order_id"], row["pay_seq"]) for row in late] == [("a", 3)]
     assert [(row["order_id"], row["amount"]) for row in orphans] == [("x", Decimal(3))]
     assert read_channel_folder(spark, f"{run}/channels/orders", KEYED_RECORD).count() == len(everything)
+
+
+def test_orders_share_state_in_groups(spark, scratch, monkeypatch):
+    # Made-up orders; rows without an id match nothing, but none is lost.
+    monkeypatch.setattr(groups, "GROUPS", 3)
+    day, names = datetime(2024, 9, 1), [None, *[f"o{i}" for i in range(20)]]
+    spark.createDataFrame([(name, Decimal(9), day, None) for name in names], ORDER_HEADERS).write.parquet(f"{scratch}/order_headers.parquet")
+    spark.createDataFrame([(name, 1, day, Decimal(3), "PIX") for name in names], ORDER_PAYMENTS).write.parquet(f"{scratch}/order_payments.parquet")
+    intake.end_input(spark, f"{scratch}/closing")
+    arriving = [read_table_stream(spark, scratch, name) for name in ("order_headers", "order_payments")]
+    query = finish(intake.start_intake(*arriving, f"{scratch}/closing", f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    found = {row["id"]: len(row["payments"]) for row in intake.read_intake(spark, f"{scratch}/out").collect()}
+    assert found == {name: int(name is not None) for name in names}
+    assert [row["order_id"] for row in intake.read_intake(spark, f"{scratch}/out", intake.ORPHAN).collect()] == [None]
