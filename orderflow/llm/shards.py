@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from orderflow.llm.stored import stored, stored_in_buckets
 from orderflow.llm.words import slices
 
+SHARD_BYTES = 4 << 20
+"""Text in a shard, about."""
+
 BUCKET_BYTES = 8 << 20
 """Text of all documents over the number of buckets."""
 
@@ -37,7 +40,7 @@ def make_shards(docs: DataFrame, stay: bool = False) -> DataFrame:
     """
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SHARD_BYTES):
             batch = pa.record_batch([batch["doc_id"], batch["text"].cast(pa.large_string())], names=["doc_id", "text"])
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as file:

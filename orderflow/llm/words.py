@@ -20,7 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+"""Text whose words are found at once, which takes some forty times its memory."""
+
+MOST_POWERS = 8 << 20
+"""The longest list of powers that is kept."""
 
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 """Bytes that end a word: blank, tab, line feed, vertical tab, form feed, return."""
@@ -47,7 +51,7 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
         factors = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         factors[0] = 1
         kept = np.cumprod(factors)
-        if n <= 2 * SLICE_BYTES:
+        if n <= MOST_POWERS:
             _powers[int(base)] = kept
     return kept[:n]
 
