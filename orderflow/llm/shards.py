@@ -23,8 +23,8 @@ from orderflow.llm.words import slices
 SHARD_BYTES = 4 << 20
 """Text in a shard, about."""
 
-BUCKET_BYTES = 8 << 20
-"""Text of all documents over the number of buckets."""
+BUCKET_BYTES = 16 << 20
+"""Text of all documents over the number of buckets.  Every shard sends a row to each bucket, so few large ones are better."""
 
 PLACE_BYTES, MOST_PLACES = 32 << 20, 100_000
 """Text of the shards that are kept together, and the most such places a table can have."""

@@ -2,14 +2,15 @@
 
 Suffixes are sorted in shards: the ranks of suffixes by their first bytes are
 refined, doubling the length they hold for, until every suffix has its place
-(Larsson and Sadakane).  Common prefixes of neighbours follow in text order,
-each at most one byte shorter than the last (Kasai).  Neighbours that share
-enough bytes hold the same string.
+(Larsson and Sadakane).  Neighbours that share enough bytes hold the same
+string; only that many bytes are compared.
 
 Only text that can repeat at all is sorted.  Every string of the given length
 holds a seed; shards merge their sorted seeds by binary search, and the text
 around seeds found in several places goes to the shard of suffixes for that
-seed, so equal strings always meet.
+seed, so equal strings always meet.  A task gets several such shards together
+and sorts one after another: what documents send to a task stays large, and
+what is sorted at once stays small.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ from orderflow.llm.words import buffers, byte_codes, mix, ranges, run_codes, win
 
 SEED_BYTES = 16
 
-BUCKETS = 8
-"""Shards of suffixes for each bucket of seeds."""
+PARTS = 16
+"""Shards of suffixes in a bucket, sorted one after another."""
 
 PLACE_BITS = 21
 """Up to this size, places travel in the low bits of what is sorted."""
 
-EXCERPTS = "bucket int, shard string, text binary, sizes binary, excerpt binary, doc_ids binary, places binary"
+EXCERPTS = "bucket int, shard string, text binary, sizes binary, parts binary, excerpt binary, doc_ids binary, places binary"
 
 _PACKING = pa.Codec("zstd")
 
@@ -49,16 +50,22 @@ def _order(keys: np.ndarray) -> np.ndarray:
     return np.argsort(keys, kind="stable")
 
 
+def _eight_bytes(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, the first byte lowest; zeros follow the text."""
+    padded = np.append(text, np.zeros(8, np.uint8))
+    return np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(text)].copy().view("<u8")[:, 0]
+
+
 def suffix_array(text: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Order of the suffixes ``text[i:end[i]]``; equal ones stand by place."""
     n = len(text)
     place = np.arange(n)
-    keys = np.zeros(n, np.uint64)
-    for k in range(5):
-        byte = np.zeros(n, np.uint64)
-        byte[: max(n - k, 0)] = text[k:]
-        keys = keys << np.uint64(8) | np.where(place + k < end, byte, np.uint64(0))
-    keys = keys << np.uint64(3) | np.minimum(end - place, 6).astype(np.uint64)
+    left = np.minimum(end - place, 6).astype(np.uint64)
+    keys = _eight_bytes(text).byteswap() >> np.uint64(24)
+    short = np.flatnonzero(left < 5)
+    beyond = np.uint64(8) * (np.uint64(5) - left[short])
+    keys[short] = keys[short] >> beyond << beyond
+    keys = keys << np.uint64(3) | left
     order = _order(keys)
     first = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
     rank = np.empty(n, np.int64)
@@ -82,40 +89,16 @@ def suffix_array(text: np.ndarray, end: np.ndarray) -> np.ndarray:
         length *= 2
 
 
-def common_prefixes(text: np.ndarray, end: np.ndarray, order: np.ndarray, most: int, lane: int = 24) -> np.ndarray:
-    """Bytes, up to ``most``, that each suffix in ``order`` shares with the one before it.
-
-    Goes through the text in lanes of ``lane`` places side by side; in each,
-    a suffix starts from its predecessor's prefix less one byte.
-    """
-    n = len(text)
-    before = np.full(n, -1, np.int64)
-    before[order[1:]] = order[:-1]
-    shared = np.zeros(n, np.int64)
-    padded = np.append(text, np.zeros(8, np.uint8))
-    eight = np.lib.stride_tricks.sliding_window_view(padded, 8)[:n].copy().view(np.uint64)[:, 0]
-    lanes = np.arange(0, n, lane)
-    for step in range(lane):
-        at = lanes[lanes + step < n] + step
-        if step:
-            same_text = end[at] == end[at - 1]
-            shared[at] = np.where(same_text, np.maximum(shared[at - 1] - 1, 0), 0)
-        open_ = at[before[at] >= 0]
-        long = open_
-        while len(long):
-            a, b = long + shared[long], before[long] + shared[long]
-            fits = (shared[long] + 8 <= most) & (a + 8 <= end[long]) & (b + 8 <= end[before[long]])
-            long, a, b = long[fits], a[fits], b[fits]
-            long = long[eight[a] == eight[b]]
-            shared[long] += 8
-        while len(open_):
-            a, b = open_ + shared[open_], before[open_] + shared[open_]
-            fits = (shared[open_] < most) & (a < end[open_]) & (b < end[before[open_]])
-            open_, a, b = open_[fits], a[fits], b[fits]
-            open_ = open_[text[a] == text[b]]
-            shared[open_] += 1
-    shared[before < 0] = 0
-    return shared[order]
+def same_strings(text: np.ndarray, end: np.ndarray, order: np.ndarray, size: int) -> np.ndarray:
+    """Which suffixes in ``order`` share their first ``size`` bytes with the one before."""
+    words, step = (_eight_bytes(text), 8) if size >= 8 else (text, 1)
+    long = end[order] - order >= size
+    at = np.flatnonzero(long[1:] & long[:-1]) + 1
+    for shift in [*range(0, size - step, step), size - step]:
+        at = at[words[order[at] + shift] == words[order[at - 1] + shift]]
+    same = np.zeros(len(order), bool)
+    same[at] = True
+    return same
 
 
 class _Strings:
@@ -133,7 +116,7 @@ class _Strings:
         )
 
     def excerpts(self, shard: str, elsewhere: np.ndarray, count: int) -> pa.RecordBatch:
-        """Text around repeated seeds, by bucket: equal excerpts once, with all their places."""
+        """Text around repeated seeds, by bucket: equal excerpts of a part once, with all their places."""
         again = (elsewhere | (self.seed_counts > 1))[self.seed_number]
         starts, seed = seeds_of(self.runs, self.seeds, self.begin, self.length, self.size)
         chosen = again[seed]
@@ -141,11 +124,12 @@ class _Strings:
         new = (np.diff(seed, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1)
         first = starts[new]
         last = starts[np.append(np.flatnonzero(new)[1:], len(starts)) - 1] if len(starts) else first
-        bucket = buckets(self.seed_codes[self.seed_number[seed[new]]], count)
+        part = buckets(self.seed_codes[self.seed_number[seed[new]]], PARTS * count)
         codes = run_codes(self.bytes, first, last + self.size)
-        order = np.lexsort((codes, bucket))
-        first, last, bucket, codes = first[order], last[order], bucket[order], codes[order]
-        fresh = (np.diff(codes, prepend=~codes[:1]) != 0) | (np.diff(bucket, prepend=-1) != 0)
+        order = np.lexsort((codes, part))
+        first, last, part, codes = first[order], last[order], part[order], codes[order]
+        fresh = (np.diff(codes, prepend=~codes[:1]) != 0) | (np.diff(part, prepend=-1) != 0)
+        bucket = part // PARTS
         doc_ids = self.doc_ids[np.searchsorted(self.begin, first, "right") - 1]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
         rows = []
@@ -158,6 +142,7 @@ class _Strings:
                     "shard": shard,
                     "text": _PACKING.compress(self.data[ranges(first[own], sizes)].tobytes(), asbytes=True),
                     "sizes": sizes.astype("<u2").tobytes(),
+                    "parts": (part[own] % PARTS).astype("u1").tobytes(),
                     "excerpt": (np.cumsum(fresh[a:b]) - 1).astype("<u4").tobytes(),
                     "doc_ids": _PACKING.compress(doc_ids[a:b].astype("<i8").tobytes(), asbytes=True),
                     "places": first[a:b].astype("<u4").tobytes(),
@@ -179,23 +164,19 @@ def _unpacked(rows: pa.Table, column: str, kind: str, sizes: list[int]) -> np.nd
     return np.frombuffer(b"".join([_PACKING.decompress(part, size, asbytes=True) for part, size in parts]), kind)
 
 
-def repeated_spans(rows: pa.Table, size: int) -> pa.Table:
-    """For each row of excerpts, the spans of its shard that an earlier document has."""
-    sizes, in_row = _joined(rows, "sizes", "<u2")
-    sizes = sizes.astype(np.int64)
-    ends = np.cumsum(sizes)[np.cumsum(in_row) - 1]
-    text = _unpacked(rows, "text", np.uint8, np.diff(ends, prepend=0).tolist())
-    excerpt, places_in_row = _joined(rows, "excerpt", "<u4")
-    excerpt = excerpt + np.repeat(np.cumsum(in_row) - in_row, places_in_row)
+def _repeated(text: np.ndarray, sizes: np.ndarray, excerpt: np.ndarray, doc_ids: np.ndarray, size: int) -> np.ndarray:
+    """Place, first byte and byte after it, of every span in an excerpt that an earlier document has.
+
+    ``text`` holds excerpts of the given sizes; ``excerpt`` and ``doc_ids``
+    tell for each place which of them stands there, in which document.
+    """
     begin = np.cumsum(sizes) - sizes
     _, one, same = np.unique(run_codes(byte_codes(text), begin, begin + sizes), return_index=True, return_inverse=True)
     text, sizes, excerpt = text[ranges(begin[one], sizes[one])], sizes[one], same[excerpt]
-    doc_ids = _unpacked(rows, "doc_ids", "<i8", (8 * places_in_row).tolist())
-    places, _ = _joined(rows, "places", "<u4")
     begin = np.cumsum(sizes) - sizes
     end = np.repeat(begin + sizes, sizes)
     order = suffix_array(text, end)
-    group = np.cumsum(common_prefixes(text, end, order, size) < size) - 1
+    group = np.cumsum(~same_strings(text, end, order, size)) - 1
     earliest = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(earliest, excerpt, doc_ids)
     holder = np.repeat(np.arange(len(sizes)), sizes)[order]
@@ -210,11 +191,34 @@ def repeated_spans(rows: pa.Table, size: int) -> pa.Table:
     owner, at = owner[gone], at[gone]
     start = (np.diff(owner, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1)
     last = np.append(np.flatnonzero(start)[1:], len(at)) - 1 if len(at) else np.zeros(0, np.int64)
-    shift = places[owner].astype(np.int64) - begin[excerpt[owner]]
-    spans = np.stack([(at + shift)[start], (at + shift)[last] + size], 1).astype("<u4")
-    row = np.repeat(np.arange(rows.num_rows), places_in_row)[owner[start]]
-    cuts = np.searchsorted(row, np.arange(1, rows.num_rows))
-    return pa.table({"shard": rows["shard"], "spans": pa.array([part.tobytes() for part in np.split(spans, cuts)], pa.binary())})
+    owner, shift = owner[start], begin[excerpt[owner[start]]]
+    return np.stack([owner, at[start] - shift, at[last] - shift + size])
+
+
+def repeated_spans(rows: pa.Table, size: int) -> pa.Table:
+    """For each row of excerpts, the spans of its shard that an earlier document has."""
+    sizes, in_row = _joined(rows, "sizes", "<u2")
+    sizes = sizes.astype(np.int64)
+    begin = np.cumsum(sizes) - sizes
+    ends = np.cumsum(sizes)[np.cumsum(in_row) - 1]
+    text = _unpacked(rows, "text", np.uint8, np.diff(ends, prepend=0).tolist())
+    part, _ = _joined(rows, "parts", "u1")
+    excerpt, places_in_row = _joined(rows, "excerpt", "<u4")
+    excerpt = excerpt + np.repeat(np.cumsum(in_row) - in_row, places_in_row)
+    doc_ids = _unpacked(rows, "doc_ids", "<i8", (8 * places_in_row).tolist())
+    places, _ = _joined(rows, "places", "<u4")
+    row = np.repeat(np.arange(rows.num_rows), places_in_row)
+    in_rows, spans = [], []
+    for number in np.unique(part).tolist():
+        own, at = np.flatnonzero(part == number), np.flatnonzero(part[excerpt] == number)
+        own_text = text[ranges(begin[own], sizes[own])]
+        owner, *span = _repeated(own_text, sizes[own], np.searchsorted(own, excerpt[at]), doc_ids[at], size)
+        in_rows.append(row[at[owner]])
+        spans.append((np.stack(span, 1) + places[at[owner], None]).astype("<u4"))
+    order = np.argsort(np.concatenate(in_rows), kind="stable")
+    cuts = np.searchsorted(np.concatenate(in_rows)[order], np.arange(1, rows.num_rows))
+    found = [part.tobytes() for part in np.split(np.concatenate(spans)[order], cuts)]
+    return pa.table({"shard": rows["shard"], "spans": pa.array(found, pa.binary())})
 
 
 def _results(docs: pa.RecordBatch, spans: list[bytes]) -> pa.RecordBatch:
@@ -247,7 +251,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int) -> DataFrame:
     may begin or end inside a character.  A null text is empty; rows with one
     ``doc_id`` do not remove each other's text.
     """
-    shards = make_shards(docs)
+    shards = make_shards(docs, stay=True)
     count = bucket_count(shards)
 
     def ask_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,9 +266,10 @@ def remove_repeated_bytes(docs: DataFrame, size: int) -> DataFrame:
             for row in batch.to_pylist():
                 found = _Strings(open_shard(row["docs"]), size)
                 elsewhere = answered(found.seed_codes, row["bits"], count)
-                yield found.excerpts(row["shard"], elsewhere, BUCKETS * count)
+                yield found.excerpts(row["shard"], elsewhere, count)
 
-    excerpts = shards.join(seeds, "shard", "left").mapInArrow(cut, EXCERPTS)
+    # As answers are small beside the texts, they are hashed, and the texts neither moved nor sorted.
+    excerpts = shards.join(seeds.hint("shuffle_hash"), "shard", "left").mapInArrow(cut, EXCERPTS)
     spans = excerpts.groupBy("bucket").applyInArrow(lambda rows: repeated_spans(rows, size), "shard string, spans binary")
     spans = stored(spans.groupBy("shard").agg(F.collect_list("spans").alias("spans")), "spans")
 
@@ -273,4 +278,4 @@ def remove_repeated_bytes(docs: DataFrame, size: int) -> DataFrame:
             for row in batch.to_pylist():
                 yield _results(open_shard(row["docs"]), row["spans"] or [])
 
-    return shards.join(spans, "shard", "left").mapInArrow(remove, KEPT)
+    return shards.join(spans.hint("shuffle_hash"), "shard", "left").mapInArrow(remove, KEPT)
