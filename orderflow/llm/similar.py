@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.shards import questions
 from orderflow.llm.stored import stored
 from orderflow.llm.words import among, bit_table, find_words, mix, ranges, run_codes, slices
 from orderflow.operators.components import connected_components
@@ -42,12 +43,16 @@ GROUPS = 128
 LEAF = 16
 """Points in a leaf of the tree."""
 
-FREQUENT_SHARE, MOST_FREQUENT = 0.0004, 200_000
-"""Share of the documents that have a frequent shingle; how many are used.
-The choice affects speed only, not links."""
+FREQUENT_SHARE, FREQUENT_DOCUMENTS = 0.0004, 16
+"""A shingle is frequent if this share of the documents has it, or this many documents.
+A share alone would let text that a few dozen documents have in common connect
+ever more unrelated ones as their number grows."""
+
+MOST_FREQUENT = 8_000_000
+"""Frequent shingles that are used.  The choice affects speed only, not links."""
 
 COUNTED_SHINGLES = 2_000_000
-"""Shingles that are counted together before those found rarely are left out."""
+"""Shingles that a task sends to be counted at once, and about as many as are counted together."""
 
 TILE_SHINGLES = 1_000_000
 """Shingles of the documents in a tile, about."""
@@ -146,12 +151,17 @@ def _slice_codes(sets: Sets, level: np.ndarray, salt: int, like: Likeness) -> tu
     return mix(sums + mix(part[starts] + salts[holder])), holder
 
 
-def _entries_at(sets: Sets, level: np.ndarray, frequent: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
-    """Entries of every set for one size class each, as many kinds as are needed."""
+def _without(sets: Sets, frequent: np.ndarray, bits: np.ndarray) -> Sets:
+    """The sets without shingles whose short codes are among the sorted ``frequent``."""
     rare = np.ones(len(sets.codes), bool)
-    rare[among(sets.codes, frequent, bit_table(frequent))] = False
+    rare[among(_short(sets.codes), frequent, bits)] = False
+    return _part(sets, rare)
+
+
+def _entries_at(sets: Sets, rare: Sets, level: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """Entries of every set for one size class each, as many kinds as are needed."""
     which, found, holders = np.arange(len(level)), [], []
-    for salt, chosen in enumerate((_part(sets, rare), sets)):
+    for salt, chosen in enumerate((rare, sets)):
         codes, holder = _slice_codes(_some(chosen, which), level[which], salt, like)
         found.append(codes)
         holders.append(which[holder])
@@ -164,19 +174,19 @@ def _entries_at(sets: Sets, level: np.ndarray, frequent: np.ndarray, like: Liken
     )
 
 
-def slice_entries(sets: Sets, frequent: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
+def slice_entries(sets: Sets, rare: Sets, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
     """``(entry, set)``: entries under which linked sets meet.
 
     A set is cut for its own size class, and for the next one if a set it
-    links with can be in that.  ``frequent`` are sorted codes to leave out
-    at first.
+    links with can be in that.  ``rare`` are the sets without frequent
+    shingles, which are left out at first.
     """
     n = np.maximum(sets.sizes, 1)
     level = np.floor(np.log(n + 1e-9) / math.log(CLASS_RATIO)).astype(np.int64)
     larger = np.floor(np.log(100 * n // like.percent + 1e-9) / math.log(CLASS_RATIO)).astype(np.int64)
-    codes, owner = _entries_at(sets, level, frequent, like)
+    codes, owner = _entries_at(sets, rare, level, like)
     also = np.flatnonzero(larger > level)
-    more, holder = _entries_at(_some(sets, also), larger[also], frequent, like)
+    more, holder = _entries_at(_some(sets, also), _some(rare, also), larger[also], like)
     return np.concatenate([codes, more]), np.concatenate([owner, also[holder]])
 
 
@@ -268,36 +278,49 @@ def _points(docs: DataFrame, like: Likeness) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, point long")
 
 
-def _often_found(codes: list[np.ndarray]) -> pa.RecordBatch:
-    """Shingles of several documents' sets that a frequent share of these have, and how many do."""
-    code, count = np.unique(np.concatenate(codes), return_counts=True)
-    often = count >= max(2, FREQUENT_SHARE * len(codes))
-    return pa.record_batch([code[often].astype(np.int64), count[often]], names=["code", "found"])
+def _short(codes: np.ndarray) -> np.ndarray:
+    """The codes' lower halves, by which shingles are counted.
+
+    Different shingles may share one; a rare shingle that is taken for a
+    frequent one is so in every document.
+    """
+    return codes & np.uint64(0xFFFFFFFF)
 
 
 def frequent_shingles(docs: DataFrame, total: int, like: Likeness) -> np.ndarray:
-    """Sorted codes of shingles that a frequent share of all ``total`` documents have.
+    """Sorted short codes of the shingles that are frequent in all ``total`` documents.
 
-    Every document is counted.  Blocks of documents leave out what is rare in
-    them, so a shingle only counts where it is frequent; one that twice the
-    share have is found for certain when blocks are large.
+    Every shingle of every document is counted.  Codes travel in packed rows,
+    dealt to buckets by their upper bits.
     """
+    least = max(2, min(FREQUENT_SHARE * total, FREQUENT_DOCUMENTS))
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = held // (4 * COUNTED_SHINGLES) + 1
+
+    def send(codes: list[np.ndarray]) -> pa.RecordBatch:
+        short = np.sort(_short(np.concatenate(codes)))
+        return questions("", short << np.uint64(32) | short, count, "<u4").select(["bucket", "codes"])
 
-    def count_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = [], 0
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
         for batch in slices(batches):
-            sets = shingle_sets(batch["text"], like.size)
-            block += np.split(sets.codes, sets.begin[1:-1])
-            held += len(sets.codes)
-            if held >= COUNTED_SHINGLES:
-                yield _often_found(block)
-                block, held = [], 0
-        if block:
-            yield _often_found(block)
+            block.append(shingle_sets(batch["text"], like.size).codes)
+            size += len(block[-1])
+            if size >= COUNTED_SHINGLES:
+                yield send(block)
+                block, size = [], 0
+        if size:
+            yield send(block)
+
+    def often_found(rows: pa.Table) -> pa.Table:
+        codes, found = np.unique(np.frombuffer(b"".join(rows["codes"].to_pylist()), "<u4"), return_counts=True)
+        codes, found = codes[found >= least], found[found >= least]
+        most = np.sort(np.argsort(-found, kind="stable")[: MOST_FREQUENT // count + 1])
+        return pa.table({"codes": pa.array([codes[most].tobytes()], pa.binary())})
 
-    counts = docs.select("text").mapInArrow(count_shingles, "code long, found long").groupBy("code").agg(F.sum("found").alias("found"))
-    most = counts.where(F.col("found") >= max(2, FREQUENT_SHARE * total)).orderBy(F.desc("found"), "code").limit(MOST_FREQUENT)
-    return np.sort(most.select("code").toArrow()["code"].to_numpy().astype(np.uint64))
+    dealt = docs.select("text").mapInArrow(deal, "bucket int, codes binary")
+    parts = dealt.groupBy("bucket").applyInArrow(often_found, "codes binary").toArrow()["codes"].to_pylist()
+    return np.sort(np.frombuffer(b"".join(parts), "<u4"))
 
 
 def _families(docs: DataFrame, total: int, like: Likeness) -> DataFrame:
@@ -305,13 +328,16 @@ def _families(docs: DataFrame, total: int, like: Likeness) -> DataFrame:
     frequent = frequent_shingles(docs, total, like)
 
     def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent.astype(np.uint64)
+        bits = bit_table(known)
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], like.size)
             points = sets.points()
             once = np.unique(points, return_index=True)[1]
             # Sets that can only link with equal ones need no entry.
             once = np.sort(once[like.most_different(sets.sizes[once]) > 0])
-            codes, owner = slice_entries(_some(sets, once), frequent, like)
+            chosen = _some(sets, once)
+            codes, owner = slice_entries(chosen, _without(chosen, known, bits), like)
             yield pa.record_batch([codes.astype(np.int64), points[once][owner]], names=["entry", "point"])
 
     def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,11 @@ def test_frequent_shingles_are_counted_in_all_documents(spark):
     assert len(similar.frequent_shingles(docs, 12000, similar.Likeness(4, 85))) == 50
 
 
+def test_text_of_a_few_dozen_documents_is_frequent_among_any_number(spark):
+    docs = spark.range(2000).select("id", F.concat(F.lit("shared"), F.col("id") % 50).alias("text"))
+    assert len(similar.frequent_shingles(docs, 1_000_000, similar.Likeness(5, 80))) == 50
+
+
 def test_words_of_a_large_family_are_found_in_slices(monkeypatch):
     texts = [f"text {i} " + f"w{i} x{i} y " * 100_000 for i in range(12)]
     found, sizes = similar.shingle_sets, []
