@@ -4,8 +4,8 @@ Two decoders give the same result wherever both apply:
 
 * the *canonical* decoder recognises, by one regular expression on the text,
   a compact document with every key once in declaration order, no nulls,
-  enum names, plain numbers and wire dates, and reads it with a typed
-  ``from_json`` (see ``canonical_parts`` / ``canonical_order``);
+  enum names, plain numbers and valid wire dates, and reads it with one
+  typed ``from_json`` (see ``canonical_order``);
 * the *full* decoder parses any other record once into a VARIANT
   (``try_parse_json``) and reads every field from it, so that an *absent*
   key (which takes the wire default) can be told from an explicit ``null``
@@ -36,15 +36,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderflow.functions.wire_dates import format_wire_date, parse_wire_date, strict_wire_date
+from orderflow.functions.wire_dates import parse_wire_date
 from orderflow.schema import (
     DEFAULT_PAYMENT_TYPE,
     DEFAULT_STATE,
+    ORDER,
     ORDER_KEYS,
     PAYMENT_KEYS,
     PAYMENT_TYPES,
     STATES,
     TRACKING_KEYS,
+    WIRE_DATE_PATTERN,
 )
 
 AMOUNT_TYPE = "decimal(38,18)"
@@ -308,45 +310,49 @@ def duplicate_keys(raw: Column) -> Column:
     )
 
 
+def _plain_numbers(value: Column, kind: str) -> Column:
+    """``value`` with its amounts as variants, which JSON writes without trailing zeros.
+
+    ``kind`` is its type with ``{}`` for that of amounts.  Amounts in whole cents
+    go through a short decimal: stripping the zeros of a long one takes a
+    division per digit.
+    """
+    cents = value.try_cast(kind.format("decimal(18,2)"))
+    in_cents = cents.cast(kind.format(AMOUNT_TYPE)) == value
+    return F.when(in_cents, cents.cast(kind.format("variant"))).otherwise(value.cast(kind.format("variant")))
+
+
 def encode_order(id_: Column, amount: Column, order_date: Column, trackings: Column, payments: Column) -> Column:
-    """Compact wire JSON of an order (nulls written, dates as wire text)."""
-
-    def tracking(t):
-        return F.when(t.isNotNull(), F.struct(
-            t["orderId"].alias("orderId"),
-            format_wire_date(t["time"]).alias("time"),
-            t["state"].alias("state"),
-        ))
-
-    def payment(p):
-        return F.when(p.isNotNull(), F.struct(
-            p["orderId"].alias("orderId"),
-            format_wire_date(p["time"]).alias("time"),
-            p["amount"].cast("variant").alias("amount"),
-            p["type"].alias("type"),
-        ))
+    """Compact wire JSON of an order (nulls written, dates as wire text).
 
+    History entries and payments hold the fields of ``schema.TRACKING`` and
+    ``schema.PAYMENT`` in that order.
+    """
     doc = F.struct(
         id_.alias("id"),
-        amount.cast("variant").alias("amount"),
-        format_wire_date(order_date).alias("orderDate"),
-        F.transform(trackings, tracking).alias("trackings"),
-        F.transform(payments, payment).alias("payments"),
+        _plain_numbers(amount, "{}").alias("amount"),
+        order_date.alias("orderDate"),
+        trackings.alias("trackings"),
+        _plain_numbers(payments, "array<struct<orderId:string,time:timestamp,amount:{},type:string>>").alias("payments"),
     )
-    return F.to_json(doc, {"ignoreNullFields": "false"})
+    return F.to_json(doc, {"ignoreNullFields": "false", "timestampFormat": WIRE_DATE_PATTERN})
 
 
 # The canonical decoder: compact JSON as the channel writers
 # emit it, every key present once in declaration order, strings without
 # escapes or control characters, plain numbers with at most 20 integer
-# digits and 18 decimals, enum names, dates in the wire pattern.  Such a text
-# is a valid document whose typed reading needs no default, ordinal or
-# rounding, so a typed ``from_json`` decodes it; its dates must still pass
-# the strict reading.  Longer texts (many payments) take the full decoder,
-# which keeps the regular expression's work per record bounded.
+# digits and 18 decimals, enum names, dates in the wire pattern that exist in
+# the calendar with hours from 01 to 12.  Such a text is a valid document whose
+# typed reading needs no default, ordinal, rounding or rolled-over date, so one
+# typed ``from_json`` decodes it, dates included.
 _STR = r'"[^"\\\x00-\x1f]*"'
 _NUM = r"-?(?:0|[1-9][0-9]{0,19})(?:\.[0-9]{1,18})?"
-_DATE = r'"[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}"'
+_FOURTHS = "0[48]|[2468][048]|[13579][26]"
+_LEAP_YEAR = f"(?:[0-9]{{2}}(?:{_FOURTHS})|(?:{_FOURTHS})00)"
+_DATE = (
+    r'"(?:(?:(?:0[1-9]|1[0-9]|2[0-8])-(?:0[1-9]|1[0-2])|(?:29|30)-(?:0[13-9]|1[0-2])|31-(?:0[13578]|1[02]))'
+    r"-(?!0000)[0-9]{4}|29-02-" + _LEAP_YEAR + r') (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9]"'
+)
 _STATE = '"(?:' + "|".join(STATES) + ')"'
 _TYPE = '"(?:' + "|".join(PAYMENT_TYPES) + ')"'
 _TRACKING = r'\{"orderId":' + _STR + r',"time":' + _DATE + r',"state":' + _STATE + r"\}"
@@ -358,61 +364,15 @@ CANONICAL_TEXT = (
     + r',"trackings":\[(?:' + _TRACKING + r"(?:," + _TRACKING + r")*+)?\]"
     + r',"payments":\[(?:' + _PAYMENT + r"(?:," + _PAYMENT + r")*+)?\]\}\z"
 )
-CANONICAL_TYPE = (
-    f"struct<id:string,amount:{AMOUNT_TYPE},orderDate:string,"
-    "trackings:array<struct<orderId:string,time:string,state:string>>,"
-    f"payments:array<struct<orderId:string,time:string,amount:{AMOUNT_TYPE},type:string>>>"
-)
 
 
-def canonical_parts(raw: Column) -> Column:
-    """For a canonical text: its typed fields with every date read by the
-    strict wire pattern; null for any other text."""
-    typed = F.from_json(raw, CANONICAL_TYPE)
-    parts = F.struct(
-        typed.alias("t"),
-        strict_wire_date(typed["orderDate"]).alias("order_date"),
-        F.transform(typed["trackings"]["time"], strict_wire_date).alias("tracking_times"),
-        F.transform(typed["payments"]["time"], strict_wire_date).alias("payment_times"),
-    )
-    return F.when(raw.rlike(CANONICAL_TEXT), parts)
+def canonical_order(raw: Column) -> Column:
+    """The typed order of a canonical text; null for any other text.
 
-
-def canonical_order(parts: Column) -> Column:
-    """The typed order of a canonical text; null when the typed read failed
-    or a date is not valid in the strict reading (such as 31-02 or hour 00),
-    which leaves the record to the full decoder.  Presence, non-null values
-    and enum names are guaranteed by the text pattern."""
-    t = parts["t"]
-    trackings, payments = t["trackings"], t["payments"]
-
-    def complete(values, n):
-        return F.size(F.array_compact(values)) == n
-
-    clean = (
-        t["amount"].isNotNull()
-        & parts["order_date"].isNotNull()
-        & complete(parts["tracking_times"], F.size(trackings))
-        & complete(parts["payment_times"], F.size(payments))
-    )
-    order = F.struct(
-        t["id"].alias("id"),
-        t["amount"].alias("amount"),
-        parts["order_date"].alias("orderDate"),
-        F.zip_with(
-            trackings,
-            parts["tracking_times"],
-            lambda e, ts: F.struct(e["orderId"].alias("orderId"), ts.alias("time"), e["state"].alias("state")),
-        ).alias("trackings"),
-        F.zip_with(
-            payments,
-            parts["payment_times"],
-            lambda e, ts: F.struct(
-                e["orderId"].alias("orderId"), ts.alias("time"), e["amount"].alias("amount"), e["type"].alias("type")
-            ),
-        ).alias("payments"),
-    )
-    return F.when(parts.isNotNull() & F.coalesce(clean, F.lit(False)), order)
+    Presence, non-null values, enum names and valid dates are guaranteed by
+    the text pattern.
+    """
+    return F.when(raw.rlike(CANONICAL_TEXT), F.from_json(raw, ORDER, {"timestampFormat": WIRE_DATE_PATTERN}))
 
 
 def decoded_canonical(order: Column) -> Column:

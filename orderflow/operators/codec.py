@@ -1,11 +1,11 @@
 """Decoding channel records into typed orders, and encoding them back.
 
 Most records are canonical documents (compact, every key once in order, no
-nulls, enum names, plain numbers, wire dates).  A regular expression on the
-text recognises them and a typed ``from_json`` reads them; every other
-record is parsed into a VARIANT and takes the full field-by-field decoder,
-which applies defaults, ordinals, lenient dates and all checks.  Both give
-the same result for a canonical document, and each record is parsed once.
+nulls, enum names, plain numbers, valid wire dates).  A regular expression on
+the text recognises them and a typed ``from_json`` reads them, dates included;
+every other record is parsed into a VARIANT and takes the full field-by-field
+decoder, which applies defaults, ordinals, lenient dates and all checks.  Both
+give the same result for a canonical document, and each record is parsed once.
 
 Each parse sits in a
 generator (``explode`` of a one-element array), which Catalyst neither
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.codec import (
     canonical_order,
-    canonical_parts,
     decode_lists,
     decode_order,
     decoded_canonical,
@@ -45,8 +44,8 @@ def _decode_expressions(value: str):
     key = (id(context), value)
     if key not in _BUILT:
         raw, v = F.col(value), F.col("_v")
-        fast = canonical_order(F.col("_parts")).alias("_fast")
-        slow = F.col("_fast").isNull()
+        fast = canonical_order(raw)
+        slow = F.col("_fast")["payments"].isNull()  # the last field, so the whole text was read
         parse = F.when(slow, parse_listed(raw))
         lists = F.when(slow, decode_lists(v, raw)).alias("_lists")
         order = (
@@ -54,7 +53,7 @@ def _decode_expressions(value: str):
             .otherwise(decoded_canonical(F.col("_fast")))
             .alias("_d")
         )
-        _BUILT[key] = (canonical_parts(raw), fast, parse, lists, order)
+        _BUILT[key] = (fast, parse, lists, order)
     return _BUILT[key]
 
 
@@ -67,11 +66,9 @@ def decode_records(records: DataFrame, value: str = "value", partitions: int | N
     if partitions:
         records = records.repartition(partitions)
     cols = records.columns
-    parts, fast, parse, lists, order = _decode_expressions(value)
-    typed = records.select(*cols, F.explode(F.array(parts)).alias("_parts"))
-    checked = typed.select(*cols, fast)
-    listed = checked.select(*cols, "_fast", F.explode(F.array(parse)).alias("_listed"))
-    parsed = listed.select(*cols, "_fast", F.explode(F.array(only_value(F.col("_listed")))).alias("_v"))
+    fast, parse, lists, order = _decode_expressions(value)
+    typed = records.select(*cols, F.explode(F.array(fast)).alias("_fast"))
+    parsed = typed.select(*cols, "_fast", F.explode(F.transform(F.array(parse), only_value)).alias("_v"))
     listed = parsed.select(*cols, "_v", "_fast", lists)
     decoded = listed.select(*cols, order)
     return decoded.select(*cols, F.explode(F.array("_d")).alias(DECODED))

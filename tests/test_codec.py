@@ -2,13 +2,16 @@
 encoding, round trips and the single parse per record."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.functions.codec import encode_order
 from orderflow.functions.wire_dates import format_wire_date, parse_wire_date
 from orderflow.operators import codec
+from orderflow.schema import ORDER_FIELDS
 
 # A made-up order document; the cases below corrupt it on purpose.
 BASE = (
@@ -170,3 +173,33 @@ def test_decoding_parses_each_record_once(spark):
     typed = codec.ingest_orders(df)
     plan = typed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parse_json") + plan.count("parseJson") == 1
+
+
+def test_a_canonical_text_is_read_once_with_its_dates(spark):
+    df = spark.createDataFrame([("k", BASE)], "key string, value string")
+    plan = codec.decode_records(df)._jdf.queryExecution().optimizedPlan().toString()
+    reader = [line for line in plan.splitlines() if "Generate" in line and "RLIKE" in line]
+    assert len(reader) == 1 and reader[0].count("from_json") == 1
+
+
+def test_both_decoders_agree(spark):
+    dates = ["29-02-2024", "29-02-2023", "29-02-1900", "29-02-2000", "30-02-2024", "31-04-2024", "31-12-9999", "01-01-0001", "01-01-0000"]
+    times = ["12:00:00", "00:10:00", "01:59:59", "13:00:00", "11:60:00"]
+    amounts = ["0", "-0", "1.50", "-12.34", "0.123456789012345678", "99999999999999999999.99", "12345678901234567890"]
+    texts = [BASE.replace("05-10-2024 09:00:00", f"{date} {time}") for date in dates for time in times]
+    texts += [re.sub(r'"amount":[0-9.]+', f'"amount":{amount}', BASE) for amount in amounts]
+    # a space after the first colon makes a text take the full decoder
+    rows = [(str(i), text, text.replace(":", ": ", 1)) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "key string, compact string, spaced string")
+
+    def results(column):
+        decoded = codec.decode_records(df.select("key", F.col(column).alias("value")))
+        encoded = encode_order(*[F.col(f"decoded.order.{name}") for name in ORDER_FIELDS])
+        order = F.col("decoded.order").cast("string")
+        found = decoded.select("key", order, "decoded.reason", encoded.alias("text"), "decoded.canonical").collect()
+        return {r["key"]: tuple(r)[:4] for r in found}, sum(r["canonical"] for r in found)
+
+    (compact, fast), (spaced, none) = results("compact"), results("spaced")
+    assert compact == spaced and fast > len(amounts) and none == 0
+    numbers = [re.search(r'"amount":([^,]+)', compact[str(len(texts) - len(amounts) + i)][3])[1] for i in range(len(amounts))]
+    assert numbers == ["0", "0", "1.5", *amounts[3:]]
