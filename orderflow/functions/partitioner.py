change_partition_count: hash each key with one library call

Symptom: Copying the channels to another number of partitions took 2352 CPU seconds per GB of records, nearly all of it in the two scans that work out a key's partition.
Evidence: Over 450,000 records each of these scans took 42 to 44 s of JVM CPU: the murmur2 hash was an interpreted expression that wrote the whole key as hex digits again for every byte it took, once in a filter on the partition and once more in the result.
Fix: murmur2 now calls the same hash in Apache Commons Codec, which ships with Spark, through the built-in function reflect; partitions, offsets and null keys are as before, only a key that is not valid UTF-8 may go to another partition.
Effect: at 1 GB of input CPU 1248 -> 298 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 6134 -> 840 s, shuffle 8.10 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 7.16 GB, longest task 98 -> 37 s, peak JVM execution memory of a task 353 -> 353 MB; with hot keys, at 1 GB of input CPU 1213 -> 326 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 55 -> 7 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -1,7 +1,7 @@
 """The partition a message producer gives a key: its 32-bit murmur2 hash.
 
-Hashes are held as LONG values below 2**32, where no product of a hash and
-the multiplier overflows, and cut back to 32 bits after every step.
+Spark has no such function of its own, but Apache Commons Codec, which ships
+with Spark, has one: ``reflect`` calls it once per key.
 """
 
 from __future__ import annotations
@@ -9,48 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEED = 0x9747B28C
-MULTIPLIER = 0x5BD1E995
+HASHES = "org.apache.commons.codec.digest.MurmurHash2"
 LOW_32_BITS = 0xFFFFFFFF
 
 
-def _times(value: Column) -> Column:
-    return (value * F.lit(MULTIPLIER).cast("long")).bitwiseAND(F.lit(LOW_32_BITS))
-
-
-def _fold(value: Column, bits: int) -> Column:
-    return value.bitwiseXOR(F.shiftrightunsigned(value, bits))
-
-
-def _little_endian(digits: Column, first: Column, count: int) -> Column:
-    """``count`` bytes from byte ``first`` (from 0) of the hex text as one number."""
-    pairs = [F.substr(digits, 2 * (first + i) + 1, F.lit(2)) for i in reversed(range(count))]
-    return F.conv(F.concat(*pairs), 16, 10).cast("long")
-
-
 def murmur2(text: Column) -> Column:
-    """The unsigned 32-bit hash of the text's UTF-8 bytes."""
-    length = F.octet_length(text)
-    digits = F.hex(F.encode(text, "UTF-8"))
-    words = F.floor(length / 4).cast("int")
-    starts = F.transform(F.slice(F.sequence(F.lit(0), words), F.lit(1), words), lambda i: i * 4)
-
-    def mix(state: Column, start: Column) -> Column:
-        word = _times(_fold(_times(_little_endian(digits, start, 4)), 24))
-        return _times(state).bitwiseXOR(word)
-
-    state = F.aggregate(starts, F.lit(SEED).bitwiseXOR(length.cast("long")), mix)
-    rest, tail = length % 4, words * 4
-    tails = F.when(rest == 0, F.lit(None).cast("long"))
-    for count in (1, 2, 3):
-        tails = tails.when(rest == count, _little_endian(digits, tail, count))
-    # One array element per step keeps the long expression from being copied.
-    with_tail = F.transform(
-        F.array(F.struct(state.alias("state"), tails.alias("tail"))),
-        lambda s: F.when(s["tail"].isNull(), s["state"]).otherwise(_times(s["state"].bitwiseXOR(s["tail"]))),
-    )
-    mixed = F.transform(with_tail, lambda h: _times(_fold(h, 13)))
-    return F.transform(mixed, lambda h: _fold(h, 15))[0]
+    """The unsigned 32-bit hash of the text's UTF-8 bytes, with the producer's seed (0x9747b28c).
+
+    Spark cannot know that a reflected method always gives the same result, so
+    select the hash as a column before an aggregate uses it.
+    """
+    signed = F.reflect(F.lit(HASHES), F.lit("hash32"), text).cast("long")
+    return F.when(text.isNotNull(), signed.bitwiseAND(F.lit(LOW_32_BITS)))
 
 
 def key_partition(key: Column, partitions: int) -> Column:

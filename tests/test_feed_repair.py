@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.partitioner import key_partition, murmur2
 from orderflow.operators import feed_lifecycle, stages
+from orderflow.operators.feed_repair import change_partitions
 from orderflow.plans import feed, status, streams
 from orderflow.schema import CHANNELS
 from orderflow.session import clock_column
@@ -76,12 +77,28 @@ def test_new_partitions_hold_every_record_in_order(spark, folder):
 
 
 def test_blocks_do_not_change_the_order(spark, folder):
-    from orderflow.operators.feed_repair import change_partitions
-
     records = read_table(spark, folder, "order_wire")
     assert bag(change_partitions(records, 2, block=7)) == bag(change_partitions(records, 2))
 
 
+def test_copies_and_records_without_a_key_find_a_partition(spark):
+    rows = [("orders", 0, 0, None), ("orders", 0, 1, ""), ("orders", 0, 1, ""), ("orders", 0, 3, None), ("orders", 1, 0, "ab")]
+    records = spark.createDataFrame(rows, "topic string, topic_part int, record_offset long, key string").select(
+        "*", F.lit(0).cast("timestamp").alias("record_ts"), F.lit("{}").alias("value")
+    )
+    moved = change_partitions(records, 2).select("old_part", "old_offset", "key", "new_part", "new_offset")
+    of_empty, of_ab = ((plain_murmur2(key) & 0x7FFFFFFF) % 2 for key in (b"", b"ab"))
+    assert (of_empty, of_ab) == (1, 0)
+    assert bag(moved) == collections.Counter([(0, 0, None, 0, 0), (1, 0, "ab", 0, 1), (0, 1, "", 1, 0), (0, 3, None, 1, 1)])
+
+
+def test_keys_are_hashed_once_in_each_scan(spark, folder):
+    moved = change_partitions(read_table(spark, folder, "order_wire"), 2)
+    plan = moved._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("hash32") == plan.count("Relation [") == 2
+    assert "lambdafunction" not in plan
+
+
 def outcomes_of(spark, folder, topics):
     records = read_table(spark, folder, "order_wire").where(F.col("topic").isin(*topics))
     entry = stages.entry_seq_of(F.col("topic"))
